@@ -26,7 +26,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return round(value, 6)
+        return value
     if hasattr(value, "tolist"):
         value = value.tolist()
     if isinstance(value, (list, tuple)):
@@ -36,15 +36,37 @@ def _norm(value):
     return value
 
 
+def _sort_key(row: tuple) -> tuple:
+    # Exact values first, so rows line up by their keys; doubles last, rounded.
+    exact = tuple((v is None, str(v)) for v in row if not isinstance(v, float))
+    approx = tuple(round(v, 5) for v in row if isinstance(v, float))
+    return exact + approx
+
+
 def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = [tuple(_norm(v) for v in row) for row in df[columns].itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
+    return sorted(out, key=_sort_key)
 
 
 def spark_rows(sdf, columns: list[str] | None = None) -> list[tuple]:
     columns = columns or sdf.columns
     rows = [tuple(_norm(r[c]) for c in columns) for r in sdf.collect()]
-    return sorted(rows, key=lambda r: tuple((v is None, str(v)) for v in r))
+    return sorted(rows, key=_sort_key)
+
+
+def same_row(a: tuple, b: tuple, tol: float = 1e-6) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) or isinstance(y, float):
+            if x is None or y is None:
+                if x is not y:
+                    return False
+            elif not math.isclose(float(x), float(y), rel_tol=tol, abs_tol=tol):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def assert_matches(sdf, sql: str, data_dir: str) -> None:
@@ -55,5 +77,5 @@ def assert_matches(sdf, sql: str, data_dir: str) -> None:
     got = spark_rows(sdf, columns)
     want = rows_of(expected, columns)
     assert len(got) == len(want), (len(got), len(want))
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want) if not same_row(g, w)]
     assert not mismatches, mismatches[:5]

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblex.operators import wordmodels as M
-from weblex.operators.samples import post_tokens, profile_table, word_samples
-from weblex.operators.split import dense_index, split_train_test
+from weblex.operators.samples import WORD_SAMPLES_SQL, post_tokens, profile_table, word_samples
+from weblex.operators.split import dense_index, split_sql, split_train_test
 from weblex.session import new_run_dir, store_table
 from weblex.sources.tables import read_table
 
@@ -282,3 +282,222 @@ def run_emotion_word_classifier_benchmark(spark: SparkSession, data_dir: str) ->
     return emotion_word_classifier_benchmark(
         *_inputs(spark, data_dir), new_run_dir(spark, "emotion-word-classifier-benchmark")
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the same results, used by the tests as an independent check.
+# The models are computed there by brute force over the full label x word table, and the
+# SVM intercepts by evaluating the piecewise-linear equation at its breakpoints.
+# ---------------------------------------------------------------------------------------
+
+TRAIN_TEST_SPLIT_SQL = split_sql(WORD_SAMPLES_SQL)
+
+_COUNTS_CTES = f"""
+split AS ({TRAIN_TEST_SPLIT_SQL}),
+cnt AS (SELECT label, word, count(*) AS n FROM split WHERE is_train GROUP BY label, word),
+lab AS (SELECT label, sum(n) AS nc FROM cnt GROUP BY label),
+vocab AS (SELECT DISTINCT word FROM cnt),
+g AS (SELECT sum(nc) AS big_n, count(*) AS k, (SELECT count(*) FROM vocab) AS v FROM lab),
+maj AS (SELECT label FROM lab ORDER BY nc DESC, label DESC LIMIT 1),
+test AS (SELECT * FROM split WHERE NOT is_train)
+"""
+
+LABEL_SAMPLE_COUNTS_SQL = f"""
+WITH {_COUNTS_CTES}
+SELECT label, (count(*) FILTER (WHERE is_train))::BIGINT AS train_samples,
+       (count(*) FILTER (WHERE NOT is_train))::BIGINT AS test_samples
+FROM split GROUP BY label
+"""
+
+KNOWN_LABELS_SQL = f"WITH {_COUNTS_CTES} SELECT label FROM lab"
+
+LABEL_WORD_COUNTS_SQL = f"WITH {_COUNTS_CTES} SELECT label, word, n::BIGINT AS n FROM cnt"
+
+UNSEEN_WORD_RATE_SQL = f"""
+WITH {_COUNTS_CTES}
+SELECT count(*)::BIGINT AS test_samples,
+       (count(*) FILTER (WHERE word NOT IN (SELECT word FROM vocab)))::BIGINT AS unseen_samples,
+       CASE WHEN count(*) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE word NOT IN (SELECT word FROM vocab)))::DOUBLE / count(*) END AS unseen_share
+FROM test
+"""
+
+MAJORITY_LABEL_BASELINE_SQL = f"""
+WITH {_COUNTS_CTES}
+SELECT (SELECT label FROM maj) AS label,
+       (count(*) FILTER (WHERE label = (SELECT label FROM maj)))::BIGINT AS correct,
+       count(*)::BIGINT AS total,
+       CASE WHEN count(*) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE label = (SELECT label FROM maj)))::DOUBLE / count(*) END AS accuracy
+FROM test
+"""
+
+_FULL_TABLE = """
+full_t AS (
+  SELECT l.label, w.word, l.nc, coalesce(c.n, 0) AS n
+  FROM lab l CROSS JOIN vocab w LEFT JOIN cnt c ON c.label = l.label AND c.word = w.word)
+"""
+
+NAIVE_BAYES_MODEL_SQL = f"""
+WITH {_COUNTS_CTES}, {_FULL_TABLE}
+SELECT label, word, (nc + 0.5) / (g.big_n + 0.5 * g.k) AS prior, (n + 0.5) / (nc + 0.5 * g.v) AS likelihood
+FROM full_t, g
+"""
+
+BERNOULLI_NB_MODEL_SQL = f"""
+WITH {_COUNTS_CTES}, {_FULL_TABLE}
+SELECT label, word, (n + 1.0) / (nc + 2) AS theta, ln(nc / g.big_n) AS log_prior,
+       sum(ln(1 - (n + 1.0) / (nc + 2))) OVER (PARTITION BY label) AS absent_sum
+FROM full_t, g
+"""
+
+DECISION_TREE_MODEL_SQL = f"""
+WITH {_COUNTS_CTES}
+SELECT word, label AS leaf_label FROM (
+  SELECT word, label, row_number() OVER (PARTITION BY word ORDER BY n DESC, label DESC) AS rn FROM cnt)
+WHERE rn = 1
+UNION ALL SELECT NULL, (SELECT label FROM maj)
+"""
+
+# Per test word and label: the word's count (0 if unseen) and whether training saw the word.
+_TEST_WORD_LABELS = """
+tw AS (SELECT DISTINCT word FROM test),
+twl AS (
+  SELECT tw.word, l.label, l.nc, coalesce(c.n, 0) AS n, tw.word IN (SELECT word FROM vocab) AS seen
+  FROM tw CROSS JOIN lab l LEFT JOIN cnt c ON c.word = tw.word AND c.label = l.label)
+"""
+
+_NB_BEST = """
+nb_s AS (SELECT word, label, ((nc + 0.5) / (g.big_n + 0.5 * g.k)) * ((n + 0.5) / (nc + 0.5 * g.v)) AS s FROM twl, g),
+nb_p AS (SELECT word, label, s / sum(s) OVER (PARTITION BY word) AS p FROM nb_s),
+nb AS (SELECT word, label AS prediction, p AS posterior FROM (
+  SELECT *, row_number() OVER (PARTITION BY word ORDER BY round(p, 9) DESC, label DESC) AS rn FROM nb_p) WHERE rn = 1)
+"""
+
+NAIVE_BAYES_PREDICTIONS_SQL = f"""
+WITH {_COUNTS_CTES}, {_TEST_WORD_LABELS}, {_NB_BEST}
+SELECT t.doc_id, t.pos, t.word, t.label, nb.prediction, nb.posterior FROM test t JOIN nb USING (word)
+"""
+
+_ABSENT = f"""
+{_FULL_TABLE},
+absent AS (SELECT label, sum(ln(1 - (n + 1.0) / (nc + 2))) AS a FROM full_t GROUP BY label)
+"""
+
+_BNB_BEST = """
+bnb_s AS (
+  SELECT twl.word, twl.label,
+         ln(twl.nc / g.big_n) + absent.a
+           + CASE WHEN seen THEN ln(((n + 1.0) / (twl.nc + 2)) / (1 - (n + 1.0) / (twl.nc + 2))) ELSE 0 END AS s
+  FROM twl JOIN absent USING (label), g),
+bnb_e AS (SELECT word, label, exp(s - max(s) OVER (PARTITION BY word)) AS e FROM bnb_s),
+bnb_p AS (SELECT word, label, e / sum(e) OVER (PARTITION BY word) AS p FROM bnb_e),
+bnb AS (SELECT word, label AS prediction, p AS posterior FROM (
+  SELECT *, row_number() OVER (PARTITION BY word ORDER BY round(p, 9) DESC, label DESC) AS rn FROM bnb_p) WHERE rn = 1)
+"""
+
+BERNOULLI_NB_PREDICTIONS_SQL = f"""
+WITH {_COUNTS_CTES}, {_ABSENT}, {_TEST_WORD_LABELS}, {_BNB_BEST}
+SELECT t.doc_id, t.pos, t.word, t.label, bnb.prediction, bnb.posterior FROM test t JOIN bnb USING (word)
+"""
+
+_TREE_BEST = """
+leaf AS (SELECT word, label AS leaf_label FROM (
+  SELECT word, label, row_number() OVER (PARTITION BY word ORDER BY n DESC, label DESC) AS rn FROM cnt) WHERE rn = 1)
+"""
+
+DECISION_TREE_PREDICTIONS_SQL = f"""
+WITH {_COUNTS_CTES}, {_TREE_BEST}
+SELECT t.doc_id, t.pos, t.word, t.label, coalesce(leaf.leaf_label, (SELECT label FROM maj)) AS prediction
+FROM test t LEFT JOIN leaf USING (word)
+"""
+
+# SVM: S(b) = sum_w clip(C' d(w), -1 - b, 1 - b) is piecewise linear between the breakpoints
+# -1 - C'd and 1 - C'd; evaluate it there, then take the midpoint of the zero breakpoints or
+# interpolate across the sign change.
+_SVM_INTERCEPTS = """
+pairs AS (SELECT a.label AS p, b.label AS q FROM lab a JOIN lab b ON a.label < b.label),
+hist AS (
+  SELECT pairs.p, pairs.q, fp.n - fq.n AS d, count(*) AS m
+  FROM pairs JOIN full_t fp ON fp.label = pairs.p JOIN full_t fq ON fq.label = pairs.q AND fq.word = fp.word
+  WHERE fp.n <> fq.n GROUP BY ALL),
+cp AS (SELECT 1 - exp(-2.0 / v) AS c FROM g),
+bp AS (
+  SELECT DISTINCT p, q, b FROM (
+    SELECT p, q, unnest([-1 - c * d, 1 - c * d]) AS b FROM hist, cp
+    UNION ALL SELECT p, q, -1.0 FROM pairs UNION ALL SELECT p, q, 1.0 FROM pairs)
+  WHERE b BETWEEN -1 AND 1),
+sv AS (
+  SELECT bp.p, bp.q, bp.b, coalesce(sum(hist.m * least(greatest(cp.c * hist.d, -1 - bp.b), 1 - bp.b)), 0) AS s
+  FROM bp CROSS JOIN cp LEFT JOIN hist ON hist.p = bp.p AND hist.q = bp.q GROUP BY bp.p, bp.q, bp.b),
+zero AS (SELECT p, q, (min(b) + max(b)) / 2 AS root FROM sv WHERE abs(s) <= 1e-9 GROUP BY p, q),
+seg AS (SELECT p, q, b, s, lead(b) OVER w AS b2, lead(s) OVER w AS s2 FROM sv WINDOW w AS (PARTITION BY p, q ORDER BY b)),
+crossing AS (SELECT p, q, min(b - s * (b2 - b) / (s2 - s)) AS root FROM seg WHERE s > 1e-9 AND s2 < -1e-9 GROUP BY p, q),
+intercepts AS (
+  SELECT pairs.p AS label_p, pairs.q AS label_q, coalesce(zero.root, crossing.root) AS intercept
+  FROM pairs LEFT JOIN zero USING (p, q) LEFT JOIN crossing USING (p, q))
+"""
+
+SVM_PAIR_INTERCEPTS_SQL = f"WITH {_COUNTS_CTES}, {_FULL_TABLE}, {_SVM_INTERCEPTS} SELECT label_p, label_q, intercept FROM intercepts"
+
+_SVM_BEST = """
+votes AS (
+  SELECT tw.word, CASE WHEN least(greatest(i.intercept + cp.c * (coalesce(cp_.n, 0) - coalesce(cq_.n, 0)), -1), 1) > 0
+                       THEN i.label_p ELSE i.label_q END AS winner
+  FROM tw CROSS JOIN intercepts i CROSS JOIN cp
+  LEFT JOIN cnt cp_ ON cp_.word = tw.word AND cp_.label = i.label_p
+  LEFT JOIN cnt cq_ ON cq_.word = tw.word AND cq_.label = i.label_q),
+tally AS (
+  SELECT tw.word, lab.label, count(votes.winner) AS n
+  FROM tw CROSS JOIN lab LEFT JOIN votes ON votes.word = tw.word AND votes.winner = lab.label GROUP BY ALL),
+svm AS (SELECT word, label AS prediction FROM (
+  SELECT *, row_number() OVER (PARTITION BY word ORDER BY n DESC, label ASC) AS rn FROM tally) WHERE rn = 1)
+"""
+
+SVM_PREDICTIONS_SQL = f"""
+WITH {_COUNTS_CTES}, {_FULL_TABLE}, {_SVM_INTERCEPTS}, tw AS (SELECT DISTINCT word FROM test), {_SVM_BEST}
+SELECT t.doc_id, t.pos, t.word, t.label, svm.prediction FROM test t JOIN svm USING (word)
+"""
+
+INFORMATIVE_WORDS_SQL = f"""
+WITH {_COUNTS_CTES},
+pw AS (SELECT word, label, (n + 0.5) / (nc + 0.5 * g.v) AS p FROM cnt JOIN lab USING (label), g),
+agg AS (
+  SELECT word, count(*) AS labels, arg_max(label, (p, label)) AS top_label, arg_min(label, (p, label)) AS bottom_label,
+         max(p) / min(p) AS ratio
+  FROM pw GROUP BY word HAVING count(*) >= 2)
+SELECT (row_number() OVER (ORDER BY round(ratio, 9) DESC, word ASC))::INTEGER AS rank, word, top_label, bottom_label, ratio
+FROM agg ORDER BY round(ratio, 9) DESC, word ASC LIMIT 10
+"""
+
+# Every model scored on both splits: predictions per distinct word of the whole split.
+MODEL_ACCURACY_SQL = f"""
+WITH {_COUNTS_CTES}, {_ABSENT}, {_SVM_INTERCEPTS},
+tw AS (SELECT DISTINCT word FROM split),
+twl AS (
+  SELECT tw.word, l.label, l.nc, coalesce(c.n, 0) AS n, tw.word IN (SELECT word FROM vocab) AS seen
+  FROM tw CROSS JOIN lab l LEFT JOIN cnt c ON c.word = tw.word AND c.label = l.label),
+{_NB_BEST}, {_BNB_BEST}, {_TREE_BEST}, {_SVM_BEST},
+scored AS (
+  SELECT s.is_train, s.label, nb.prediction AS naive_bayes,
+         coalesce(leaf.leaf_label, (SELECT label FROM maj)) AS decision_tree,
+         bnb.prediction AS bernoulli_nb, svm.prediction AS svm
+  FROM split s JOIN nb USING (word) JOIN bnb USING (word) JOIN svm USING (word) LEFT JOIN leaf USING (word)),
+long AS (
+  SELECT 'naive_bayes' AS model, is_train, naive_bayes = label AS ok FROM scored
+  UNION ALL SELECT 'decision_tree', is_train, decision_tree = label FROM scored
+  UNION ALL SELECT 'bernoulli_nb', is_train, bernoulli_nb = label FROM scored
+  UNION ALL SELECT 'svm', is_train, svm = label FROM scored),
+grid AS (SELECT * FROM (VALUES ('naive_bayes'), ('decision_tree'), ('bernoulli_nb'), ('svm')) m(model),
+                       (VALUES ('train', true), ('test', false)) s(split, flag))
+SELECT grid.model, grid.split, (count(long.ok) FILTER (WHERE long.ok))::BIGINT AS correct,
+       count(long.ok)::BIGINT AS total,
+       CASE WHEN count(long.ok) = 0 THEN NULL
+            ELSE (count(long.ok) FILTER (WHERE long.ok))::DOUBLE / count(long.ok) END AS accuracy
+FROM grid LEFT JOIN long ON long.model = grid.model AND long.is_train = grid.flag
+GROUP BY grid.model, grid.split
+"""
+
+EMOTION_WORD_CLASSIFIER_BENCHMARK_SQL = f"""
+SELECT model, correct, total, accuracy FROM ({MODEL_ACCURACY_SQL}) WHERE split = 'test'
+"""
