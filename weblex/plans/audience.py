@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblex.operators import audience as A
+from weblex.operators import sketches as S
 from weblex.operators.visits import parse_visits, quarantine_lines, valid_lines
 from weblex.session import new_run_dir, store_table
 
@@ -136,3 +137,22 @@ def run_user_site_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_top_site_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_site_users(_visits(spark, data_dir), k=20)
+
+
+# ------------------------------------------------------------------- approximate figures
+
+
+def run_approx_site_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.approx_site_distinct_users(_visits(spark, data_dir))
+
+
+def run_approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.approx_audience_overlap(_visits(spark, data_dir), "com", "tv")
+
+
+def run_approx_user_visit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.approx_user_visit_quantiles(A.user_visits(_visits(spark, data_dir)))
+
+
+def run_approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.approx_heavy_users(_visits(spark, data_dir))
