@@ -76,7 +76,7 @@ def test_placeholder_and_null_rows_give_no_samples(spark):
 def test_split_is_exact_and_independent_of_partitioning(spark, sf01):
     samples = P.word_samples(*P._inputs(spark, sf01)).cache()
     n = samples.count()
-    a = split_train_test(samples.repartition(3), rows_per_bucket=500)
+    a = split_train_test(samples.repartition(3), rows_per_bucket=5)
     b = split_train_test(samples.repartition(11))
     assert a.where("is_train").count() == (3 * n) // 4
     key = ["doc_id", "pos", "word", "label", "shuffle_key", "is_train"]

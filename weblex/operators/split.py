@@ -33,6 +33,30 @@ def bucket_digits(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     return min(8, max(1, math.ceil(math.log(n_rows / rows_per_bucket, 16))))
 
 
+# Hex digits added per refinement level of the split: at most 16**4 buckets are counted
+# (and collected) at a time.
+SPLIT_LEVEL_DIGITS = 4
+
+
+def _bucket_counts(scope: DataFrame, digits: int) -> list[tuple[str, int]]:
+    """Rows per ``digits``-long key prefix, in key order (at most 16**4 entries)."""
+    rows = collect_bounded(
+        scope.groupBy(F.substring("shuffle_key", 1, digits).alias("bucket")).agg(F.count(F.lit(1)).alias("n")),
+        max_rows=16**SPLIT_LEVEL_DIGITS,
+        what="bucket counts",
+    )
+    return sorted((r["bucket"], int(r["n"])) for r in rows)
+
+
+def _locate(counts: list[tuple[str, int]], cut: int, before: int) -> tuple[str, int, int]:
+    """The bucket holding the cut-th row: (prefix, rows before it, rows in it)."""
+    for bucket, n in counts:
+        if before + n >= cut:
+            return bucket, before, n
+        before += n
+    raise ValueError("cut lies beyond the counted rows")
+
+
 def split_train_test(
     samples: DataFrame,
     train_num: int = 3,
@@ -44,38 +68,34 @@ def split_train_test(
     """Add ``shuffle_key`` and ``is_train``: the first ``floor(N*num/den)`` rows in
     ``(shuffle_key, doc_id, pos)`` order are training rows, the rest test rows.
 
-    Only the one bucket that holds the cut is ranked row by row; every other bucket is
-    entirely before or after it. ``samples`` should be a stored table, as it is read three
-    times (row count, bucket counts, output).
+    Rows are bucketed by key prefix. One aggregate counts the rows per 4-hex-digit prefix
+    (at most 65,536 counts), which also gives N; the bucket holding the cut is refined with
+    4 more digits, one aggregate over that bucket's rows per level, while it holds more than
+    ``rows_per_bucket`` rows. Only that final bucket is ranked row by row (one task); every
+    other bucket lies wholly before or after the cut. ``samples`` should be a stored table,
+    as it is read more than once.
     """
     keyed = samples.withColumn("shuffle_key", shuffle_key(*order_cols, seed=seed))
-    n_rows = keyed.count()
+    digits = SPLIT_LEVEL_DIGITS
+    counts = _bucket_counts(keyed, digits)
+    n_rows = sum(n for _, n in counts)
     cut = (n_rows * train_num) // train_den
-    digits = bucket_digits(n_rows, rows_per_bucket)
-    bucket = F.substring("shuffle_key", 1, digits)
     if cut == 0:
         return keyed.withColumn("is_train", F.lit(False))
     if cut == n_rows:
         return keyed.withColumn("is_train", F.lit(True))
 
-    counts = keyed.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    # The bucket holding the cut-th row (1-based) in the global order: at most 16**digits rows.
-    (boundary,) = collect_bounded(
-        offsets.where((F.col("before") < cut) & (F.col("before") + F.col("n") >= cut)).select("bucket", "before"),
-        max_rows=1,
-        what="boundary buckets",
-    )
-    cut_bucket, cut_before = boundary["bucket"], boundary["before"]
+    prefix, before, size = _locate(counts, cut, 0)
+    while size > rows_per_bucket and digits < 32:
+        digits = min(32, digits + SPLIT_LEVEL_DIGITS)
+        scope = keyed.where(F.substring("shuffle_key", 1, len(prefix)) == prefix)
+        prefix, before, size = _locate(_bucket_counts(scope, digits), cut, before)
 
-    outside = keyed.where(bucket != cut_bucket).withColumn("is_train", bucket < cut_bucket)
+    bucket = F.substring("shuffle_key", 1, len(prefix))
+    outside = keyed.where(bucket != prefix).withColumn("is_train", bucket < prefix)
     order = [F.col("shuffle_key")] + [F.col(c) for c in order_cols]
     rank = F.row_number().over(Window.partitionBy(bucket).orderBy(*order))
-    inside = (
-        keyed.where(bucket == cut_bucket)
-        .withColumn("is_train", (F.lit(cut_before) + rank) <= cut)
-    )
+    inside = keyed.where(bucket == prefix).withColumn("is_train", (F.lit(before) + rank) <= cut)
     return outside.unionByName(inside)
 
 
