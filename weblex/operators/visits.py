@@ -15,6 +15,7 @@ from weblex.functions.logline import (
     split_fields,
     visit_columns,
 )
+from weblex.operators.frames import union_all
 
 VISIT_COLUMNS = ["ts_raw", "ip", "user_id", "url"]
 
@@ -53,6 +54,33 @@ def quarantine_lines(
     )
 
 
+def classify_lines(
+    lines: DataFrame,
+    line_col: str = "line",
+    keep: Sequence[str] = ("line_id", "site", "server"),
+) -> DataFrame:
+    """Every row once, with ``reason`` (null for a visit, else ``invalid`` or ``unparsed``),
+    the visit columns (null unless a visit) and the raw line (null for a visit).
+
+    One pass decides each row's fate, so a job that stores both the visits and the
+    quarantine validates and splits every line only once.
+    """
+    keep = [c for c in keep if c in lines.columns and c != line_col]
+    reason = rejection_reason(line_col)
+    fields = split_fields(line_col)
+    return lines.select(
+        *keep,
+        reason.alias("reason"),
+        *[F.when(reason.isNull(), c).alias(name) for c, name in zip(visit_columns(fields), VISIT_COLUMNS)],
+        F.when(reason.isNotNull(), F.col(line_col)).alias(line_col),
+    )
+
+
+def union_visits(*visits: DataFrame) -> DataFrame:
+    """Concatenate visits of several servers or sites, keeping duplicates (``UNION ALL``)."""
+    return union_all(*visits)
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the same results, used by the tests as an independent check.
 # ---------------------------------------------------------------------------------------

@@ -445,9 +445,17 @@ def svm_predict(word_maps: DataFrame, stats: LabelStats, intercepts: dict[tuple[
 # --------------------------------------------------------------------------- applying models
 
 
+def strip_labels(rows: DataFrame, label_col: str = "label") -> DataFrame:
+    """The rows a model is asked to label: ``label`` removed, the row key and word kept."""
+    return rows.drop(label_col)
+
+
 def words_with_maps(rows: DataFrame, word_maps: DataFrame) -> DataFrame:
-    """Distinct words of ``rows`` with their training count maps (null for unseen words)."""
-    return rows.select("word").distinct().join(word_maps, "word", "left")
+    """Distinct words of ``rows`` with their training count maps (null for unseen words).
+
+    Predictions are made from the word alone, never from the row's label.
+    """
+    return strip_labels(rows).select("word").distinct().join(word_maps, "word", "left")
 
 
 def attach_predictions(rows: DataFrame, per_word: DataFrame) -> DataFrame:

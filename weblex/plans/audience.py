@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from weblex.operators import audience as A
 from weblex.operators import sketches as S
-from weblex.operators.visits import parse_visits, quarantine_lines, valid_lines
+from weblex.operators.frames import cached
+from weblex.operators.visits import VISIT_COLUMNS, classify_lines, parse_visits, valid_lines
 from weblex.session import new_run_dir, store_table
-
 from weblex.sources.tables import read_table
 
 
@@ -85,20 +85,24 @@ def run_parse_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_job(lines: DataFrame, out_dir: str) -> DataFrame:
     """Split rows into stored visits and a stored quarantine of rejected rows with reasons.
 
-    Also stores a per-source report of rows read, accepted and rejected. Returns the
+    Each row is classified once; the classified rows are kept (spilling to disk if needed)
+    while three tables are written from them: the visits (partitioned by site), the
+    quarantine, and a per-source report of rows read, accepted and rejected. Returns the
     quarantine table.
     """
-    store_table(parse_visits(lines), f"{out_dir}/visits", partition_by=["site"])
-    rejected = store_table(quarantine_lines(lines), f"{out_dir}/quarantine")
-    summary = A.line_user_summary(lines)
-    report = A.source_counts(summary).select(
-        "site",
-        "server",
-        F.col("raw_lines").alias("rows_read"),
-        F.col("visits").alias("accepted"),
-        (F.col("raw_lines") - F.col("visits")).alias("rejected"),
-    )
-    store_table(report, f"{out_dir}/source_report")
+    visit_cols = ["line_id", "site", "server", *VISIT_COLUMNS]
+    with cached(classify_lines(lines)) as rows:
+        accepted = F.col("reason").isNull()
+        store_table(rows.where(accepted).select(*visit_cols), f"{out_dir}/visits", partition_by=["site"])
+        rejected = store_table(
+            rows.where(~accepted).select("line_id", "site", "server", "line", "reason"), f"{out_dir}/quarantine"
+        )
+        report = rows.groupBy("site", "server").agg(
+            F.count(F.lit(1)).alias("rows_read"),
+            F.count_if(accepted).alias("accepted"),
+            F.count_if(~accepted).alias("rejected"),
+        )
+        store_table(report, f"{out_dir}/source_report")
     return rejected
 
 

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weblex.operators.frames import union_all
 from weblex.session import collect_bounded
 
 # Most log sources a single job reads; the source list is configuration, not data.
@@ -34,7 +33,7 @@ def read_log_folders(spark: SparkSession, sources: DataFrame, root: str, line_se
     ]
     if not scans:
         return spark.createDataFrame([], "site string, server string, line string")
-    return reduce(DataFrame.unionByName, scans)
+    return union_all(*scans)
 
 
 def read_log_stream(spark: SparkSession, sources: DataFrame, root: str, line_sep: str = "\n",
@@ -51,4 +50,4 @@ def read_log_stream(spark: SparkSession, sources: DataFrame, root: str, line_sep
                 F.lit(site).alias("site"), F.lit(server).alias("server"), F.col("value").alias("line")
             )
         )
-    return reduce(DataFrame.unionByName, streams)
+    return union_all(*streams)

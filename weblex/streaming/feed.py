@@ -127,6 +127,35 @@ def run_append(result: DataFrame, table_dir: str, checkpoint_dir: str) -> Stream
     return query
 
 
+def stream_lines(spark: SparkSession, source_format: str = "socket", **options: str) -> DataFrame:
+    """A stream of text lines, one ``value`` column per line, from any line source.
+
+    ``socket`` with ``host`` and ``port`` reads a plain TCP feed (for trials only: it keeps no
+    offsets, so it cannot replay after a failure); ``text`` with ``path`` reads files landing
+    in a folder and is replayable, which makes it the source for production jobs; ``kafka``
+    works the same way once its value is cast to a string.
+    """
+    stream = spark.readStream.format(source_format).options(**options).load()
+    if "value" not in stream.columns:
+        raise ValueError(f"the {source_format} source gives no value column")
+    return stream.select(F.col("value").cast("string").alias("value"))
+
+
+def write_complete(
+    result: DataFrame, sink_format: str = "console", checkpoint_dir: str | None = None, **options: str
+) -> StreamingQuery:
+    """Start a complete-mode query that re-emits the whole result on every trigger.
+
+    The caller decides how long it runs: ``awaitTermination()`` blocks until it stops,
+    ``stop()`` ends it. Give a ``checkpoint_dir`` in the shared folder so a restarted query
+    resumes from its saved state.
+    """
+    writer = result.writeStream.outputMode("complete").format(sink_format).options(**options)
+    if checkpoint_dir:
+        writer = writer.option("checkpointLocation", checkpoint_dir)
+    return writer.start()
+
+
 def read_feed_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = 1) -> DataFrame:
     """A Parquet folder of feed rows as a stream, oldest file first, ``files_per_trigger``
     files per micro-batch."""
