@@ -23,6 +23,9 @@ CASES = [
     (P.run_top_site_users, A.TOP_SITE_USERS_SQL),
     (P.run_source_line_counts, A.SOURCE_LINE_COUNTS_SQL),
     (P.run_site_audience_report, A.SITE_AUDIENCE_REPORT_SQL),
+    (P.run_visit_arrival_delays, A.VISIT_ARRIVAL_DELAYS_SQL),
+    (P.run_hourly_site_visits, A.HOURLY_SITE_VISITS_SQL),
+    (P.run_source_line_copies, A.SOURCE_LINE_COPIES_SQL),
 ]
 
 
@@ -73,3 +76,17 @@ def test_top_users_do_not_depend_on_partitioning(spark, sf01):
     a = spark_rows(A.top_site_users(visits.repartition(1), 20))
     b = spark_rows(A.top_site_users(visits.repartition(13), 20))
     assert a == b
+
+
+def test_copies_and_hours_agree_with_the_report(spark, sf01):
+    report = {r["site"]: r for r in P.run_site_audience_report(spark, sf01).collect()}
+    copies = P.run_source_line_copies(spark, sf01).collect()
+    for site in ("com", "tv"):
+        mine = [r for r in copies if r["site"] == site]
+        assert sum(r["rows"] for r in mine) == report[site]["raw_lines"]
+        assert sum(r["visits"] for r in mine) == report[site]["visits"]
+        assert all(r["rows"] == r["distinct_lines"] + r["copies"] for r in mine)
+        assert all(r["distinct_visits"] <= r["visits"] for r in mine)
+    hours = P.run_hourly_site_visits(spark, sf01).collect()
+    for site in ("com", "tv"):
+        assert sum(r["visits"] for r in hours if r["site"] == site) == report[site]["visits"]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from weblex.functions.logline import event_time_utc
 from weblex.operators.frames import cached, preview, union_all
 from weblex.operators.visits import classify_lines, parse_visits, quarantine_lines, union_visits, valid_lines
 from weblex.sources.tables import ACCESS_LINES_SCHEMA
@@ -90,3 +93,18 @@ def test_cached_gives_the_same_rows(lines):
         first = sorted(map(tuple, kept.collect()))
         assert first == sorted(map(tuple, parse_visits(lines).collect()))
     assert not kept.is_cached
+
+
+def test_event_time_is_utc_and_null_when_unreal(spark):
+    raw = [
+        ("2026-03-04T09:15:02+08:00", dt.datetime(2026, 3, 4, 1, 15, 2)),
+        ("2026-03-01T02:00:00+08:00", dt.datetime(2026, 2, 28, 18, 0, 0)),
+        ("2026-03-04T09:15:02+00:00", dt.datetime(2026, 3, 4, 9, 15, 2)),
+        ("2026-13-04T09:15:02+08:00", None),
+        ("2026-04-31T09:15:02+08:00", None),
+        ("2026-03-04T09:15:60+08:00", None),
+        ("2026-03-04T25:15:02+08:00", None),
+    ]
+    df = spark.createDataFrame([(t,) for t, _ in raw], "ts_raw string")
+    got = [r["u"] for r in df.select(event_time_utc("ts_raw").alias("u")).collect()]
+    assert got == [want for _, want in raw]

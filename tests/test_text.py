@@ -30,6 +30,7 @@ CASES = [
     (P.run_svm_predictions, P.SVM_PREDICTIONS_SQL),
     (P.run_informative_words, P.INFORMATIVE_WORDS_SQL),
     (P.run_model_accuracy, P.MODEL_ACCURACY_SQL),
+    (P.run_model_confusion_matrix, P.MODEL_CONFUSION_MATRIX_SQL),
     (P.run_emotion_word_classifier_benchmark, P.EMOTION_WORD_CLASSIFIER_BENCHMARK_SQL),
 ]
 
@@ -96,3 +97,12 @@ def test_profile_types(spark, sf01):
     rows = {r["column_name"]: r for r in P.run_profile_posts(spark, sf01).collect()}
     assert rows["tweet_id"]["data_type"] == "bigint"
     assert rows["content"]["data_type"] == "string"
+
+
+def test_confusion_matrix_adds_up_to_accuracy(spark, sf001):
+    matrix = P.run_model_confusion_matrix(spark, sf001).collect()
+    accuracy = {r["model"]: r for r in P.run_model_accuracy(spark, sf001).collect() if r["split"] == "test"}
+    for model, row in accuracy.items():
+        cells = [r for r in matrix if r["model"] == model]
+        assert sum(r["samples"] for r in cells) == row["total"]
+        assert sum(r["samples"] for r in cells if r["label"] == r["prediction"]) == row["correct"]

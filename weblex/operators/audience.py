@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weblex.functions.logline import is_valid_line, visit_user
+from weblex.functions.logline import LATE_AFTER_MICROS, event_time_utc, is_valid_line, visit_user
 from weblex.operators.visits import classified_lines_sql, visits_sql
 from weblex.session import checked_broadcast
 
@@ -184,6 +184,61 @@ def top_site_users(visits: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+# --------------------------------------------------------------------------- time and copies
+
+
+def visit_arrival_delays(visits: DataFrame, late_after_micros: int = LATE_AFTER_MICROS) -> DataFrame:
+    """Per ``(site, server)``: how long after their own time the visits were stored.
+
+    ``visits`` must carry ``received_at`` (UTC). ``timed_visits`` counts visits whose raw time
+    is a real time; ``late_visits`` those stored more than ``late_after_micros`` after it;
+    ``early_visits`` those stored before it (a clock or offset problem on the server);
+    ``max_delay_seconds`` the longest delay.
+    """
+    delay = F.timestamp_diff("MICROSECOND", event_time_utc("ts_raw"), F.col("received_at"))
+    return visits.select("site", "server", delay.alias("_delay")).groupBy("site", "server").agg(
+        F.count(F.lit(1)).cast("bigint").alias("visits"),
+        F.count("_delay").cast("bigint").alias("timed_visits"),
+        F.count_if(F.col("_delay") > late_after_micros).cast("bigint").alias("late_visits"),
+        F.count_if(F.col("_delay") < 0).cast("bigint").alias("early_visits"),
+        (F.max("_delay") / 1e6).alias("max_delay_seconds"),
+    )
+
+
+def hourly_site_visits(visits: DataFrame) -> DataFrame:
+    """Visits and distinct users per site and UTC hour of the visit's own time.
+
+    Visits whose raw time is not a real time fall under ``hour`` null. Distinct users come
+    from grouping on ``(site, hour, user_id)`` first, so a heavy user is one row per task
+    and hour before the shuffle.
+    """
+    event = event_time_utc("ts_raw")
+    hour = F.timestamp_add("SECOND", -(F.minute(event) * 60 + F.second(event)), event)
+    per_user = visits.groupBy("site", hour.alias("hour"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("site", "hour").agg(
+        F.sum("n").cast("bigint").alias("visits"), F.count(F.lit(1)).cast("bigint").alias("users")
+    )
+
+
+def source_line_copies(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Per ``(site, server)``: stored rows, distinct lines (by ``line_id``) and re-shipped
+    copies, with visits counted per row and once per line.
+
+    Rows sharing a ``line_id`` are copies of one line. The first aggregate groups by line id
+    (a shuffle spread evenly by the id's hash); the second is one row per source.
+    """
+    per_line = lines.groupBy("site", "server", "line_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max(visit_user(line_col).isNotNull()).alias("is_visit")
+    )
+    return per_line.groupBy("site", "server").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_lines"),
+        F.sum(F.col("n") - 1).cast("bigint").alias("copies"),
+        F.sum(F.when(F.col("is_visit"), F.col("n")).otherwise(0)).cast("bigint").alias("visits"),
+        F.count_if(F.col("is_visit")).cast("bigint").alias("distinct_visits"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the same results, used by the tests as an independent check.
 # ---------------------------------------------------------------------------------------
@@ -262,3 +317,40 @@ SELECT NULL, count(*)::BIGINT, (count(*) FILTER (WHERE ok))::BIGINT, count(user_
        count(DISTINCT user_id)::BIGINT
 FROM c
 """
+
+
+def event_time_sql(ts_raw: str = "ts_raw") -> str:
+    """DuckDB expression: the visit's own time in UTC, null when not a real time."""
+    return f"""(CASE WHEN substr({ts_raw}, 18, 2)::INT < 60 AND substr({ts_raw}, 21, 2)::INT < 24
+                  AND substr({ts_raw}, 24, 2)::INT < 60
+             THEN try_strptime(substr({ts_raw}, 1, 19), '%Y-%m-%dT%H:%M:%S')
+                  - to_minutes((CASE WHEN substr({ts_raw}, 20, 1) = '-' THEN -1 ELSE 1 END)
+                               * (substr({ts_raw}, 21, 2)::INT * 60 + substr({ts_raw}, 24, 2)::INT)) END)"""
+
+
+VISIT_ARRIVAL_DELAYS_SQL = f"""
+WITH v AS (
+  SELECT site, server, epoch_us(received_at) - epoch_us({event_time_sql()}) AS delay
+  FROM ({visits_sql(keep="line_id, site, server, received_at")}))
+SELECT site, server, count(*)::BIGINT AS visits, count(delay)::BIGINT AS timed_visits,
+       (count(*) FILTER (WHERE delay > {LATE_AFTER_MICROS}))::BIGINT AS late_visits,
+       (count(*) FILTER (WHERE delay < 0))::BIGINT AS early_visits,
+       max(delay) / 1e6 AS max_delay_seconds
+FROM v GROUP BY site, server
+"""
+
+HOURLY_SITE_VISITS_SQL = f"""
+SELECT site, date_trunc('hour', {event_time_sql()}) AS hour, count(*)::BIGINT AS visits,
+       count(DISTINCT user_id)::BIGINT AS users
+FROM ({_VISITS}) GROUP BY ALL
+"""
+
+SOURCE_LINE_COPIES_SQL = f"""
+WITH l AS (
+  SELECT site, server, line_id, count(*) AS n, bool_or(parsed) AS is_visit
+  FROM ({classified_lines_sql()}) GROUP BY site, server, line_id)
+SELECT site, server, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_lines, sum(n - 1)::BIGINT AS copies,
+       sum(CASE WHEN is_visit THEN n ELSE 0 END)::BIGINT AS visits,
+       (count(*) FILTER (WHERE is_visit))::BIGINT AS distinct_visits
+FROM l GROUP BY site, server
+"""

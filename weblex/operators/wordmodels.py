@@ -522,3 +522,16 @@ def accuracy_by_split(predictions: DataFrame, models: tuple[str, ...] = MODEL_NA
         F.col("total").cast("bigint"),
         F.try_divide(F.col("correct").cast("double"), F.col("total").cast("double")).alias("accuracy"),
     )
+
+
+def confusion_matrix(predictions: DataFrame, models: tuple[str, ...] = MODEL_NAMES) -> DataFrame:
+    """``model, label, prediction, samples``: how often each true label got each prediction.
+
+    The model columns are unpivoted with ``stack`` and counted in one hash aggregate; the
+    partial aggregate leaves at most models x labels x labels rows per task before the shuffle.
+    """
+    entries = ", ".join(f"'{m}', {m}" for m in models)
+    unpivoted = predictions.selectExpr("label", f"stack({len(models)}, {entries}) AS (model, prediction)")
+    return unpivoted.groupBy("model", "label", "prediction").agg(
+        F.count(F.lit(1)).cast("bigint").alias("samples")
+    )

@@ -160,3 +160,19 @@ def run_approx_user_visit_quantiles(spark: SparkSession, data_dir: str) -> DataF
 
 def run_approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.approx_heavy_users(_visits(spark, data_dir))
+
+
+# ------------------------------------------------------------------- time and copies
+
+
+def run_visit_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    visits = parse_visits(_lines(spark, data_dir), keep=("line_id", "site", "server", "received_at"))
+    return A.visit_arrival_delays(visits)
+
+
+def run_hourly_site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.hourly_site_visits(_visits(spark, data_dir))
+
+
+def run_source_line_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.source_line_copies(_lines(spark, data_dir))

@@ -244,6 +244,16 @@ def run_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_accuracy(_fitted(spark, data_dir, "model-accuracy"))
 
 
+def model_confusion_matrix(fitted: FittedCounts) -> DataFrame:
+    """Per model, test samples by true label and predicted label (only pairs that occur)."""
+    per_word, _, _ = with_all_models(M.words_with_maps(fitted.test, fitted.word_maps), fitted)
+    return M.confusion_matrix(M.attach_predictions(fitted.test, per_word))
+
+
+def run_model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_confusion_matrix(_fitted(spark, data_dir, "model-confusion-matrix"))
+
+
 def emotion_word_classifier_benchmark(posts: DataFrame, stop_words: DataFrame, out_dir: str) -> DataFrame:
     """Whole text job. Stores, under ``out_dir``: the word samples and the split, the count
     table, each model's parameters, the per-model test predictions, the most informative
@@ -501,3 +511,19 @@ GROUP BY grid.model, grid.split
 EMOTION_WORD_CLASSIFIER_BENCHMARK_SQL = f"""
 SELECT model, correct, total, accuracy FROM ({MODEL_ACCURACY_SQL}) WHERE split = 'test'
 """
+
+MODEL_CONFUSION_MATRIX_SQL = f"""
+WITH {_COUNTS_CTES}, {_ABSENT}, {_SVM_INTERCEPTS}, {_TEST_WORD_LABELS},
+{_NB_BEST}, {_BNB_BEST}, {_TREE_BEST}, {_SVM_BEST},
+scored AS (
+  SELECT t.label, nb.prediction AS naive_bayes,
+         coalesce(leaf.leaf_label, (SELECT label FROM maj)) AS decision_tree,
+         bnb.prediction AS bernoulli_nb, svm.prediction AS svm
+  FROM test t JOIN nb USING (word) JOIN bnb USING (word) JOIN svm USING (word) LEFT JOIN leaf USING (word)),
+long AS (
+  SELECT 'naive_bayes' AS model, label, naive_bayes AS prediction FROM scored
+  UNION ALL SELECT 'decision_tree', label, decision_tree FROM scored
+  UNION ALL SELECT 'bernoulli_nb', label, bernoulli_nb FROM scored
+  UNION ALL SELECT 'svm', label, svm FROM scored)
+SELECT model, label, prediction, count(*)::BIGINT AS samples FROM long GROUP BY model, label, prediction
+"""
