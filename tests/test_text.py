@@ -6,7 +6,8 @@ import pytest
 
 from tests.oracle import assert_matches, duckdb_result
 from weblex.operators import samples as S
-from weblex.operators.split import split_train_test
+from weblex.operators.split import dense_index, split_train_test
+from weblex.operators.wordmodels import encode_features
 from weblex.plans import text as P
 from weblex.sources.tables import POSTS_SCHEMA, STOP_WORDS_SCHEMA
 
@@ -106,3 +107,13 @@ def test_confusion_matrix_adds_up_to_accuracy(spark, sf001):
         cells = [r for r in matrix if r["model"] == model]
         assert sum(r["samples"] for r in cells) == row["total"]
         assert sum(r["samples"] for r in cells if r["label"] == r["prediction"]) == row["correct"]
+
+
+def test_encoded_features_follow_the_vocabulary(spark, sf001):
+    split = P.run_train_test_split(spark, sf001)
+    vocab = dense_index(split.where("is_train").select("word").distinct(), "word", "feature_index")
+    encoded = encode_features(split, vocab)
+    assert encoded.count() == split.count()
+    assert encoded.where("is_train AND feature_index IS NULL").count() == 0
+    unseen = P.run_unseen_word_rate(spark, sf001).first()["unseen_samples"]
+    assert encoded.where("NOT is_train AND feature_index IS NULL").count() == unseen

@@ -442,6 +442,22 @@ def svm_predict(word_maps: DataFrame, stats: LabelStats, intercepts: dict[tuple[
     return df.select("word", "prediction")
 
 
+# --------------------------------------------------------------------------- one-hot encoding
+
+
+def encode_features(samples: DataFrame, vocabulary: DataFrame, index_col: str = "feature_index") -> DataFrame:
+    """Add the one-hot feature index of each sample's word, null for a word outside the
+    training vocabulary.
+
+    Each sample has exactly one feature, so its one-hot vector is fully described by the
+    position of its single 1; ``vocabulary`` (``word, feature_index``) comes from
+    ``dense_index`` over the training words, which assigns indexes in parallel with no cap on
+    the vocabulary size. The lookup is an equi-join that AQE broadcasts when the vocabulary
+    is small and shuffles otherwise.
+    """
+    return samples.join(vocabulary.select("word", index_col), "word", "left").select(*samples.columns, index_col)
+
+
 # --------------------------------------------------------------------------- applying models
 
 

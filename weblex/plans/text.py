@@ -17,7 +17,7 @@ from weblex.operators import wordmodels as M
 from weblex.operators.samples import WORD_SAMPLES_SQL, post_tokens, profile_table, word_samples
 from weblex.operators.split import dense_index, split_sql, split_train_test
 from weblex.session import new_run_dir, store_table
-from weblex.sources.tables import read_table
+from weblex.sources.tables import read_table, spread_scan
 
 SAMPLE_COLUMNS = ["doc_id", "pos", "word", "label"]
 
@@ -53,8 +53,14 @@ def fit_counts(split: DataFrame, out_dir: str) -> FittedCounts:
     return FittedCounts(out_dir, split, counts, word_maps, M.label_stats(counts))
 
 
+def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts, spread over the cluster when stored as too few row groups: tokenizing
+    long texts is the CPU-heavy step of every text job."""
+    return spread_scan(read_table(spark, data_dir, "posts"))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "stop_words")
+    return _posts(spark, data_dir), read_table(spark, data_dir, "stop_words")
 
 
 def _split(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, str]:
@@ -75,7 +81,7 @@ def run_profile_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return post_tokens(read_table(spark, data_dir, "posts"))
+    return post_tokens(_posts(spark, data_dir))
 
 
 def run_word_samples(spark: SparkSession, data_dir: str) -> DataFrame:
