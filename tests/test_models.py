@@ -115,14 +115,24 @@ def test_models_match_brute_force(spark, seed):
         assert g[1] == pytest.approx(row[1], abs=1e-12) and g[4] == pytest.approx(row[4], abs=1e-12)
 
 
-@pytest.mark.parametrize("seed", range(20))
-def test_intercept_solver_matches_breakpoint_search(seed):
-    rng = np.random.default_rng(seed)
-    d = rng.integers(-6, 7, size=rng.integers(1, 12))
-    c_prime = float(rng.choice([0.01, 0.2, 0.7, 3.0]))
-    values, counts = np.unique(d[d != 0], return_counts=True)
-    got = M.solve_intercept(values, counts, c_prime)
-    assert got == pytest.approx(brute_intercept(list(d), c_prime), abs=1e-9)
+@pytest.mark.parametrize("c_prime", [0.01, 0.2, 0.7, 3.0])
+def test_intercepts_match_breakpoint_search(spark, c_prime):
+    rng = np.random.default_rng(int(c_prime * 100))
+    problems = {f"p{i:02d}": rng.integers(-6, 7, size=rng.integers(1, 12)) for i in range(25)}
+    # Flat at zero: the root is the midpoint of the flat interval.
+    problems["p90"] = np.array([1, -1, 2, -2])
+    problems["p91"] = np.array([-3, -1])
+    problems["p92"] = np.array([4, 1])
+    rows = []
+    for p, d in problems.items():
+        values, counts = np.unique(d[d != 0], return_counts=True)
+        rows += [(p, "q", int(v), int(n)) for v, n in zip(values, counts)]
+    histogram = spark.createDataFrame(rows, "label_p string, label_q string, d long, words long")
+    pairs = spark.createDataFrame([(p, "q") for p in [*problems, "p99"]], "label_p string, label_q string")
+    got = {r["label_p"]: r["intercept"] for r in M.solve_pair_intercepts(histogram, pairs, c_prime).collect()}
+    assert got.pop("p99") == 0.0
+    for p, d in problems.items():
+        assert got[p] == pytest.approx(brute_intercept(list(d), c_prime), abs=1e-9), (p, list(d))
 
 
 def test_decision_tree_model_ties_and_fallback(spark):

@@ -22,11 +22,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from weblex.session import collect_bounded
 
@@ -346,63 +343,83 @@ def svm_difference_histogram(word_maps: DataFrame, stats: LabelStats) -> DataFra
     )
 
 
-def solve_intercept(d: np.ndarray, words: np.ndarray, c_prime: float, iterations: int = 200) -> float:
-    """Root b in [-1, 1] of sum_i words_i * clip(c' d_i, -1 - b, 1 - b); the midpoint when
-    the roots form an interval."""
-    if d.size == 0:
-        return 0.0
-    x = c_prime * d.astype(float)
-    w = words.astype(float)
-    # The sum is flat only where no term is clipped; there it equals c' * sum(words * d).
-    lo_flat, hi_flat = -1.0 - x.min(), 1.0 - x.max()
-    if int(np.sum(words.astype(np.int64) * d.astype(np.int64))) == 0 and lo_flat <= hi_flat:
-        return (max(lo_flat, -1.0) + min(hi_flat, 1.0)) / 2.0
-
-    def s(b: float) -> float:
-        return float(np.sum(w * np.clip(x, -1.0 - b, 1.0 - b)))
-
-    lo, hi = -1.0, 1.0
-    for _ in range(iterations):
-        mid = (lo + hi) / 2.0
-        if s(mid) > 0:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo < 1e-15:
-            break
-    return (lo + hi) / 2.0
-
-
-SVM_INTERCEPT_SCHEMA = T.StructType(
-    [
-        T.StructField("label_p", T.StringType()),
-        T.StructField("label_q", T.StringType()),
-        T.StructField("intercept", T.DoubleType()),
-    ]
-)
+def solve_pair_intercepts(histogram: DataFrame, pairs: DataFrame, c_prime: float) -> DataFrame:
+    """``label_p, label_q, intercept``: for each pair, the root b in [-1, 1] of
+    ``S(b) = sum words * clip(c' d, -1 - b, 1 - b)`` over its histogram rows ``(d, words)``.
 
+    ``S`` is continuous, piecewise linear and never rises. A term is clipped at its low bound
+    while ``b < -1 - c'd`` and at its high bound once ``b > 1 - c'd``. Each term contributes
+    those two breakpoints; one window per pair, ordered by breakpoint, keeps running totals
+    of the clipped words and of ``words * d``. Those totals are exact integers, and they give
+    ``S`` at every breakpoint. The root lies on the segment where ``S`` changes sign, found
+    with ``lead`` and solved by linear interpolation. ``S`` is flat (no term clipped) only
+    between ``-1 - c' d_min`` and ``1 - c' d_max``; if it is zero there, the root is the
+    midpoint of that interval within [-1, 1]. A pair whose histogram is empty has ``S = 0``
+    everywhere and gets 0.
 
-def svm_pair_intercepts(word_maps: DataFrame, stats: LabelStats, c: float = SVM_C, gamma: float | None = None) -> DataFrame:
-    """``label_p, label_q, intercept`` for every pair of training labels p < q.
-
-    The per-pair histograms are small (one row per distinct count difference); each pair is
-    solved in its own pandas group.
+    Every step is a built-in aggregate or window; a pair's rows meet in one window
+    partition, and that window holds two rows per distinct count difference.
     """
-    c_prime = svm_c_prime(stats, c, gamma)
+    key = ["label_p", "label_q"]
+    c = F.lit(float(c_prime))
+    zero = F.lit(0).cast("long")
+    words, md = F.col("words").cast("long"), (F.col("words") * F.col("d")).cast("long")
+    low = histogram.select(*key, (F.lit(-1.0) - c * F.col("d")).alias("b"),
+                           words.alias("low_n"), md.alias("low_md"), zero.alias("high_n"), zero.alias("high_md"))
+    high = histogram.select(*key, (F.lit(1.0) - c * F.col("d")).alias("b"),
+                            zero.alias("low_n"), zero.alias("low_md"), words.alias("high_n"), md.alias("high_md"))
+    ends = pairs.select(*key, F.explode(F.array(F.lit(-1.0), F.lit(1.0))).alias("b"),
+                        zero.alias("low_n"), zero.alias("low_md"), zero.alias("high_n"), zero.alias("high_md"))
+
+    upto = Window.partitionBy(*key).orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*key)
+    b = F.col("b")
+    # Terms still clipped low (breakpoint -1 - c'd above b) and already clipped high.
+    low_n = F.sum("low_n").over(whole) - F.sum("low_n").over(upto)
+    low_md = F.sum("low_md").over(whole) - F.sum("low_md").over(upto)
+    high_n, high_md = F.sum("high_n").over(upto), F.sum("high_md").over(upto)
+    free_md = F.sum("low_md").over(whole) - low_md - high_md
+    value = -(F.lit(1.0) + b) * low_n + (F.lit(1.0) - b) * high_n + c * free_md
+    points = low.unionByName(high).unionByName(ends).select(*key, "b", value.alias("s"))
+
+    order = Window.partitionBy(*key).orderBy("b")
+    segments = points.where(b.between(-1.0, 1.0)).select(
+        *key, "b", "s", F.lead("b").over(order).alias("b2"), F.lead("s").over(order).alias("s2")
+    )
+    crossing = (
+        segments.where((F.col("s") > 0) & (F.col("s2") <= 0))
+        .groupBy(*key)
+        .agg(F.min(F.struct("b", "s", "b2", "s2")).alias("g"))
+        .select(*key, (F.col("g.b") + F.col("g.s") * (F.col("g.b2") - F.col("g.b")) / (F.col("g.s") - F.col("g.s2")))
+                .alias("crossing_root"))
+    )
+    flat = histogram.groupBy(*key).agg(
+        F.sum(md).alias("md"),
+        (F.lit(-1.0) - c * F.min("d")).alias("lo"),
+        (F.lit(1.0) - c * F.max("d")).alias("hi"),
+    ).select(
+        *key,
+        F.when((F.col("md") == 0) & (F.col("lo") <= F.col("hi")),
+               (F.greatest("lo", F.lit(-1.0)) + F.least("hi", F.lit(1.0))) / 2).alias("flat_root"),
+        F.lit(True).alias("has_terms"),
+    )
+    return pairs.join(flat, key, "left").join(crossing, key, "left").select(
+        *key,
+        F.coalesce(
+            "flat_root",
+            "crossing_root",
+            # S(-1) = 0 with no positive term: S < 0 on (-1, 1], so the root is -1.
+            F.when(F.col("has_terms"), F.lit(-1.0)),
+            F.lit(0.0),
+        ).alias("intercept"),
+    )
 
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        b = solve_intercept(pdf["d"].to_numpy(), pdf["words"].to_numpy(), c_prime)
-        return pd.DataFrame({"label_p": [pdf["label_p"].iloc[0]], "label_q": [pdf["label_q"].iloc[0]], "intercept": [b]})
 
-    solved = svm_difference_histogram(word_maps, stats).groupBy("label_p", "label_q").applyInPandas(
-        solve, SVM_INTERCEPT_SCHEMA
-    )
+def svm_pair_intercepts(word_maps: DataFrame, stats: LabelStats, c: float = SVM_C, gamma: float | None = None) -> DataFrame:
+    """``label_p, label_q, intercept`` for every pair of training labels p < q."""
     spark = word_maps.sparkSession
     pairs = spark.createDataFrame(label_pairs(stats), "label_p string, label_q string")
-    # Pairs whose words all have d = 0 solve to the midpoint of [-1, 1].
-    return pairs.join(solved, ["label_p", "label_q"], "left").select(
-        "label_p", "label_q", F.coalesce(F.col("intercept"), F.lit(0.0)).alias("intercept")
-    )
+    return solve_pair_intercepts(svm_difference_histogram(word_maps, stats), pairs, svm_c_prime(stats, c, gamma))
 
 
 def collect_intercepts(intercepts: DataFrame) -> dict[tuple[str, str], float]:
