@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from weblex.session import store_table
 from weblex.streaming import feed as S
 from weblex.streaming import jobs
+from weblex.streaming.sinks import append_batch, read_batches, read_latest_batch
 
 # Made-up feed lines for the test: visits, a repeated line, an empty user and rejects.
 LINES = [
@@ -86,3 +89,25 @@ def test_dedup_counts_each_position_once(spark, scratch):
     jobs.keep_dedup_user_visit_counts(S.read_feed_stream(spark, landing, schema), out)
     got = sorted(map(tuple, jobs.read_dedup_user_visit_counts(spark, out).collect()))
     assert got == _expected(spark)
+
+
+def test_rerun_batches_are_counted_once(spark, scratch):
+    table = f"{scratch}/table"
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+    second = spark.createDataFrame([("a", 5)], "k string, v long")
+    append_batch(first, table, 0)
+    append_batch(first, table, 0)  # the same batch run again after a failure
+    append_batch(second, table, 1)
+    append_batch(second, table, 1)
+    rows = sorted(map(tuple, read_batches(spark, table, "k string, v long").collect()))
+    assert rows == [("a", 1), ("a", 5), ("b", 2)]
+    assert sorted(map(tuple, read_latest_batch(spark, table).collect())) == [("a", 5)]
+    assert read_batches(spark, f"{scratch}/missing", "k string, v long").count() == 0
+
+
+def test_stored_tables_never_replace_data(spark, scratch):
+    df = spark.createDataFrame([("a", 1)], "k string, v long")
+    store_table(df, f"{scratch}/t")
+    with pytest.raises(Exception):
+        store_table(df, f"{scratch}/t")
+    assert spark.read.parquet(f"{scratch}/t").count() == 1

@@ -3,23 +3,30 @@
 ``ingest_landed_logs`` is a Structured Streaming query run with an ``availableNow`` trigger:
 each run picks up the files landed since the last run, and the query's checkpoint records
 which files were processed, so a stop or crash at any point neither loses nor repeats a file.
-Every micro-batch writes its visits and its quarantine into folders named by the batch id,
-overwriting them when a failed batch is re-run, which makes the writes idempotent.
+Every micro-batch appends its visits and its quarantine as one attempt of that batch
+(``weblex.streaming.sinks``); readers count one attempt per batch, so a batch re-run after a
+failure is neither lost nor doubled, and no file is ever removed.
 
 ``merge_daily_user_visits`` folds one day's per-user visit counts into a totals table keyed
-by user. Each merge writes a new version of the table and records the day in a log; a day
-already in the log is skipped, so re-running a day changes nothing.
+by user. Each merge writes a new version of the table into a folder of its own and then records the
+day, the version and that folder in a log; a day already in the log is skipped, so re-running
+a day changes nothing. Versions are never overwritten: a merge cut short before its log entry
+leaves an unreferenced folder, and the re-run writes a fresh one.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblex.operators.audience import user_visits
+from weblex.operators.frames import cached
 from weblex.operators.visits import parse_visits, quarantine_lines
 from weblex.session import collect_bounded
 from weblex.sources.logs import read_log_stream
+from weblex.streaming.sinks import append_batch, read_batches
 
 VISIT_TABLE_COLUMNS = ["site", "server", "ts_raw", "ip", "user_id", "url"]
 VISITS_SCHEMA = "site string, server string, ts_raw string, ip string, user_id string, url string"
@@ -46,14 +53,9 @@ def ingest_landed_logs(
     lines = read_log_stream(spark, sources, root, files_per_trigger=files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        parse_visits(batch, keep=("site", "server")).write.mode("overwrite").parquet(
-            f"{out_dir}/visits/batch_id={batch_id}"
-        )
-        quarantine_lines(batch, keep=("site", "server")).write.mode("overwrite").parquet(
-            f"{out_dir}/quarantine/batch_id={batch_id}"
-        )
-        batch.unpersist()
+        with cached(batch) as rows:
+            append_batch(parse_visits(rows, keep=("site", "server")), f"{out_dir}/visits", batch_id)
+            append_batch(quarantine_lines(rows, keep=("site", "server")), f"{out_dir}/quarantine", batch_id)
 
     query = (
         lines.writeStream.foreachBatch(write_batch)
@@ -65,18 +67,18 @@ def ingest_landed_logs(
 
 
 def read_ingested_visits(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_or_empty(spark, f"{out_dir}/visits", VISITS_SCHEMA).select(*VISIT_TABLE_COLUMNS)
+    return read_batches(spark, f"{out_dir}/visits", VISITS_SCHEMA).select(*VISIT_TABLE_COLUMNS)
 
 
 def read_ingested_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_or_empty(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA).select(
+    return read_batches(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA).select(
         "site", "server", "line", "reason"
     )
 
 
 # --------------------------------------------------------------------------- daily totals
 
-APPLIED_SCHEMA = "batch_date string, version bigint"
+APPLIED_SCHEMA = "batch_date string, version bigint, folder string"
 TOTALS_SCHEMA = "user_id string, visits bigint"
 # Most applied days the log may hold before it is compacted (one row per day).
 MAX_APPLIED_DAYS = 1_000_000
@@ -95,7 +97,10 @@ def read_totals(spark: SparkSession, store_dir: str, version: int | None = None)
     version = current_version(spark, store_dir) if version is None else version
     if version == 0:
         return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.parquet(f"{store_dir}/totals/version={version}").select("user_id", "visits")
+    (entry,) = collect_bounded(
+        _applied(spark, store_dir).where(F.col("version") == version).select("folder"), 1, "versions"
+    )
+    return spark.read.parquet(entry["folder"]).select("user_id", "visits")
 
 
 def merge_daily_user_visits(spark: SparkSession, store_dir: str, batch_date: str, lines: DataFrame) -> bool:
@@ -114,10 +119,11 @@ def merge_daily_user_visits(spark: SparkSession, store_dir: str, batch_date: str
         "user_id",
         (F.coalesce(F.col("visits"), F.lit(0)) + F.coalesce(F.col("day_visits"), F.lit(0))).cast("bigint").alias("visits"),
     )
-    # A new version is written before the day is logged: a crash in between leaves the log
-    # unchanged, and the re-run overwrites the half-written version.
-    merged.write.mode("overwrite").parquet(f"{store_dir}/totals/version={version + 1}")
-    spark.createDataFrame([(batch_date, version + 1)], APPLIED_SCHEMA).write.mode("append").parquet(
+    # The new version is written before the day is logged: a crash in between leaves the log
+    # unchanged, and the re-run writes another fresh folder.
+    folder = f"{store_dir}/totals/version={version + 1}-{uuid.uuid4().hex[:12]}"
+    merged.write.parquet(folder)
+    spark.createDataFrame([(batch_date, version + 1, folder)], APPLIED_SCHEMA).write.mode("append").parquet(
         f"{store_dir}/applied"
     )
     return True

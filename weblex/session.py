@@ -93,8 +93,10 @@ def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
     Reading the written table back cuts the lineage, so later stages restart from stored
     files instead of recomputing, and a lost executor costs only the tasks of one stage.
+    The write fails if ``path`` already exists: stored stages go to fresh folders
+    (``new_run_dir``), and existing data is never replaced.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

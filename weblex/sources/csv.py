@@ -32,9 +32,9 @@ def read_labeled_csv(
 
 def write_labeled_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV in the same dialect: header, ``"`` quoting with doubled quotes,
-    null as an empty unquoted field, spaces kept, ``\\n`` line ends."""
+    null as an empty unquoted field, spaces kept, ``\\n`` line ends. Fails if ``path`` exists."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -8,9 +8,10 @@ allows, and then stops; running again resumes from the checkpoint.
 
 Sinks:
 
-* complete-mode results are written after every micro-batch as a snapshot folder named by
-  the batch id (``batch_id=N``); a re-run batch overwrites its own snapshot, and readers take
-  the newest one;
+* complete-mode results are appended after every micro-batch as a snapshot of that batch
+  (``weblex.streaming.sinks``); a re-run batch adds a second attempt instead of replacing the
+  first, and readers take one attempt of the newest batch. Old snapshots are kept; how long
+  to retain them is up to the table's owner;
 * append-mode results go to a Parquet file sink, whose metadata log makes the output
   exactly-once.
 
@@ -29,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weblex.functions.logline import is_valid_line, rejection_reason, visit_user
 from weblex.operators.visits import parse_visits
+from weblex.streaming.sinks import append_batch, read_latest_batch
 
 # --------------------------------------------------------------------------- operators
 
@@ -92,8 +94,7 @@ def run_complete_snapshots(
     whole result (optionally reduced by ``finish``) after every micro-batch."""
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        append_batch(finish(batch) if finish else batch, table_dir, batch_id)
 
     query = (
         result.writeStream.outputMode("complete")
@@ -108,9 +109,7 @@ def run_complete_snapshots(
 
 def read_latest_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest snapshot written by ``run_complete_snapshots``."""
-    snapshots = spark.read.parquet(table_dir)
-    (latest,) = snapshots.agg(F.max("batch_id").alias("b")).collect()
-    return snapshots.where(F.col("batch_id") == latest["b"]).drop("batch_id")
+    return read_latest_batch(spark, table_dir)
 
 
 def run_append(result: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
