@@ -32,6 +32,7 @@ CASES = [
     (P.run_informative_words, P.INFORMATIVE_WORDS_SQL),
     (P.run_model_accuracy, P.MODEL_ACCURACY_SQL),
     (P.run_model_confusion_matrix, P.MODEL_CONFUSION_MATRIX_SQL),
+    (P.run_label_precision_recall, P.LABEL_PRECISION_RECALL_SQL),
     (P.run_emotion_word_classifier_benchmark, P.EMOTION_WORD_CLASSIFIER_BENCHMARK_SQL),
 ]
 

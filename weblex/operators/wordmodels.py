@@ -568,3 +568,30 @@ def confusion_matrix(predictions: DataFrame, models: tuple[str, ...] = MODEL_NAM
     return unpivoted.groupBy("model", "label", "prediction").agg(
         F.count(F.lit(1)).cast("bigint").alias("samples")
     )
+
+
+def label_precision_recall(matrix: DataFrame) -> DataFrame:
+    """``model, label, true_positives, predicted, actual, precision, recall, f1`` per model and
+    label, from a ``confusion_matrix``.
+
+    A label counts if it occurs as a true label or as a prediction. ``predicted`` and
+    ``actual`` are the label's column and row totals; a ratio with a zero denominator is
+    null. The matrix holds at most models x labels x labels rows, so this is a small
+    aggregate.
+    """
+    as_label = matrix.select("model", F.col("label"), F.col("samples").alias("actual_n"),
+                             F.lit(0).cast("bigint").alias("predicted_n"),
+                             F.when(F.col("label") == F.col("prediction"), F.col("samples")).otherwise(0).alias("tp"))
+    as_prediction = matrix.select("model", F.col("prediction").alias("label"), F.lit(0).cast("bigint").alias("actual_n"),
+                                  F.col("samples").alias("predicted_n"), F.lit(0).cast("bigint").alias("tp"))
+    totals = as_label.unionByName(as_prediction).groupBy("model", "label").agg(
+        F.sum("tp").cast("bigint").alias("true_positives"),
+        F.sum("predicted_n").cast("bigint").alias("predicted"),
+        F.sum("actual_n").cast("bigint").alias("actual"),
+    )
+    precision = F.try_divide(F.col("true_positives").cast("double"), F.col("predicted").cast("double"))
+    recall = F.try_divide(F.col("true_positives").cast("double"), F.col("actual").cast("double"))
+    with_ratios = totals.select("*", precision.alias("precision"), recall.alias("recall"))
+    f1 = F.try_divide(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
+    return with_ratios.select("*", F.when(F.col("true_positives") > 0, f1).otherwise(
+        F.when(F.col("precision").isNotNull() & F.col("recall").isNotNull(), F.lit(0.0))).alias("f1"))

@@ -260,6 +260,11 @@ def run_model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_confusion_matrix(_fitted(spark, data_dir, "model-confusion-matrix"))
 
 
+def run_label_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per classifier and label: precision, recall and F1 on the held-out samples."""
+    return M.label_precision_recall(model_confusion_matrix(_fitted(spark, data_dir, "label-precision-recall")))
+
+
 def emotion_word_classifier_benchmark(posts: DataFrame, stop_words: DataFrame, out_dir: str) -> DataFrame:
     """Whole text job. Stores, under ``out_dir``: the word samples and the split, the count
     table, each model's parameters, the per-model test predictions, the most informative
@@ -533,3 +538,22 @@ long AS (
   UNION ALL SELECT 'svm', label, svm FROM scored)
 SELECT model, label, prediction, count(*)::BIGINT AS samples FROM long GROUP BY model, label, prediction
 """
+
+LABEL_PRECISION_RECALL_SQL = f"""
+WITH m AS ({MODEL_CONFUSION_MATRIX_SQL}),
+t AS (
+  SELECT model, label, sum(CASE WHEN label = prediction THEN samples ELSE 0 END) AS tp,
+         sum(samples) AS actual, 0 AS predicted FROM m GROUP BY model, label
+  UNION ALL
+  SELECT model, prediction, 0, 0, sum(samples) FROM m GROUP BY model, prediction),
+g AS (
+  SELECT model, label, sum(tp)::BIGINT AS true_positives, sum(predicted)::BIGINT AS predicted,
+         sum(actual)::BIGINT AS actual FROM t GROUP BY model, label),
+r AS (
+  SELECT *, CASE WHEN predicted = 0 THEN NULL ELSE true_positives::DOUBLE / predicted END AS precision,
+            CASE WHEN actual = 0 THEN NULL ELSE true_positives::DOUBLE / actual END AS recall FROM g)
+SELECT model, label, true_positives, predicted, actual, precision, recall,
+       CASE WHEN true_positives > 0 THEN 2 * precision * recall / (precision + recall)
+            WHEN precision IS NOT NULL AND recall IS NOT NULL THEN 0.0 END AS f1
+FROM r
+"""
