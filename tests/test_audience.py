@@ -26,6 +26,7 @@ CASES = [
     (P.run_visit_arrival_delays, A.VISIT_ARRIVAL_DELAYS_SQL),
     (P.run_hourly_site_visits, A.HOURLY_SITE_VISITS_SQL),
     (P.run_source_line_copies, A.SOURCE_LINE_COPIES_SQL),
+    (P.run_server_offset_check, A.SERVER_OFFSET_CHECK_SQL),
 ]
 
 

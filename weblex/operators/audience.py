@@ -239,6 +239,26 @@ def source_line_copies(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def server_offset_check(visits: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per listed source: visits, and visits whose written UTC offset (the last six characters
+    of ``ts_raw``) differs from the source's listed ``utc_offset``.
+
+    A server logging in the wrong zone shifts every time derived from its lines. Visits are
+    counted per ``(site, server, offset)`` first, a handful of rows per source, and only that
+    small table meets the source list. Sources without visits report zeros.
+    """
+    per_offset = visits.groupBy("site", "server", F.substring("ts_raw", 20, 6).alias("offset")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    listed = checked_broadcast(sources.select("source_id", "site", "server", "utc_offset"))
+    joined = listed.join(per_offset, ["site", "server"], "left")
+    return joined.groupBy("source_id", "site", "server", "utc_offset").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("visits"),
+        F.coalesce(F.sum(F.when(F.col("offset") != F.col("utc_offset"), F.col("n"))), F.lit(0))
+        .cast("bigint").alias("offset_mismatches"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the same results, used by the tests as an independent check.
 # ---------------------------------------------------------------------------------------
@@ -354,3 +374,11 @@ SELECT site, server, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_lines,
        (count(*) FILTER (WHERE is_visit))::BIGINT AS distinct_visits
 FROM l GROUP BY site, server
 """
+
+SERVER_OFFSET_CHECK_SQL = f"""
+WITH v AS (SELECT site, server, substr(ts_raw, 20, 6) AS off FROM ({_VISITS}))
+SELECT s.source_id, s.site, s.server, s.utc_offset, count(v.off)::BIGINT AS visits,
+       (count(*) FILTER (WHERE v.off <> s.utc_offset))::BIGINT AS offset_mismatches
+FROM log_sources s LEFT JOIN v ON v.site = s.site AND v.server = s.server
+GROUP BY s.source_id, s.site, s.server, s.utc_offset
+"""

@@ -176,3 +176,7 @@ def run_hourly_site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_source_line_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.source_line_copies(_lines(spark, data_dir))
+
+
+def run_server_offset_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.server_offset_check(_visits(spark, data_dir), read_table(spark, data_dir, "log_sources"))
