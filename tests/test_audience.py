@@ -27,6 +27,7 @@ CASES = [
     (P.run_hourly_site_visits, A.HOURLY_SITE_VISITS_SQL),
     (P.run_source_line_copies, A.SOURCE_LINE_COPIES_SQL),
     (P.run_server_offset_check, A.SERVER_OFFSET_CHECK_SQL),
+    (P.run_deduplicated_site_audience_report, A.DEDUPLICATED_SITE_AUDIENCE_REPORT_SQL),
 ]
 
 
@@ -91,3 +92,11 @@ def test_copies_and_hours_agree_with_the_report(spark, sf01):
     hours = P.run_hourly_site_visits(spark, sf01).collect()
     for site in ("com", "tv"):
         assert sum(r["visits"] for r in hours if r["site"] == site) == report[site]["visits"]
+
+
+def test_deduplicated_report_ignores_repeated_rows(spark, sf001):
+    lines = read_table(spark, sf001, "access_lines")
+    sources = read_table(spark, sf001, "log_sources")
+    once = spark_rows(A.site_audience_report(A.line_user_summary_once(lines), sources))
+    twice = spark_rows(A.site_audience_report(A.line_user_summary_once(lines.unionByName(lines)), sources))
+    assert once == twice

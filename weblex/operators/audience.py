@@ -36,6 +36,22 @@ def line_user_summary(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def line_user_summary_once(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """As ``line_user_summary``, with the copies of a line (rows sharing ``line_id``) counted
+    once.
+
+    Only ``line_id``, the user and the validity flag are shuffled to group the copies, never
+    the raw line text; copies are identical, so any one of them stands for the line.
+    """
+    per_line = lines.groupBy("site", "server", "line_id").agg(
+        F.max(visit_user(line_col)).alias("user_id"),
+        F.max(is_valid_line(line_col)).alias("valid"),
+    )
+    return per_line.groupBy("site", "server", "user_id").agg(
+        F.count(F.lit(1)).alias("raw_lines"), F.count_if("valid").alias("valid_lines")
+    )
+
+
 def source_counts(summary: DataFrame) -> DataFrame:
     """``(site, server, raw_lines, valid_lines, visits)`` from a line summary."""
     return summary.groupBy("site", "server").agg(
@@ -320,10 +336,12 @@ SELECT s.source_id, s.site, s.server, coalesce(c.raw_lines, 0)::BIGINT AS raw_li
 FROM log_sources s LEFT JOIN c ON s.site = c.site AND s.server = c.server
 """
 
-SITE_AUDIENCE_REPORT_SQL = f"""
+def site_audience_report_sql(table: str = "access_lines") -> str:
+    """DuckDB query of the site report over ``table`` (rows shaped like ``access_lines``)."""
+    return f"""
 WITH c AS (
   SELECT site, ok, CASE WHEN parsed THEN substr(f[3], 2) END AS user_id
-  FROM ({classified_lines_sql()})),
+  FROM ({classified_lines_sql(table)})),
 p AS (
   SELECT site, count(*) AS raw_lines, count(*) FILTER (WHERE ok) AS valid_lines,
          count(user_id) AS visits, count(DISTINCT user_id) AS users
@@ -339,6 +357,13 @@ FROM c
 """
 
 
+SITE_AUDIENCE_REPORT_SQL = site_audience_report_sql()
+
+DEDUPLICATED_SITE_AUDIENCE_REPORT_SQL = site_audience_report_sql(
+    "(SELECT * FROM access_lines QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY received_at) = 1)"
+)
+
+
 def event_time_sql(ts_raw: str = "ts_raw") -> str:
     """DuckDB expression: the visit's own time in UTC, null when not a real time."""
     return f"""(CASE WHEN substr({ts_raw}, 18, 2)::INT < 60 AND substr({ts_raw}, 21, 2)::INT < 24

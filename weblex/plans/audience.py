@@ -180,3 +180,9 @@ def run_source_line_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_server_offset_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.server_offset_check(_visits(spark, data_dir), read_table(spark, data_dir, "log_sources"))
+
+
+def run_deduplicated_site_audience_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site report with re-shipped copies of a line counted once."""
+    summary = A.line_user_summary_once(_lines(spark, data_dir))
+    return A.site_audience_report(summary, read_table(spark, data_dir, "log_sources"))
