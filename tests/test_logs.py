@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from weblex.functions.logline import event_time_utc
@@ -108,3 +111,55 @@ def test_event_time_is_utc_and_null_when_unreal(spark):
     df = spark.createDataFrame([(t,) for t, _ in raw], "ts_raw string")
     got = [r["u"] for r in df.select(event_time_utc("ts_raw").alias("u")).collect()]
     assert got == [want for _, want in raw]
+
+
+# Plain-Python statement of the format: the validity shape and the positional split.
+_SHAPE = re.compile(
+    r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\+[0-9]{2}:[0-9]{2}"
+    r"\[[0-9]{1,5}\]\[[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\]"
+)
+
+
+def _brute_parse(line: str):
+    if not _SHAPE.match(line):
+        return "invalid"
+    pieces = line.split("]")
+    if len(pieces) < 4 or not pieces[2] or not pieces[3]:
+        return "unparsed"
+    return (pieces[0][:25], pieces[1][1:], pieces[2][1:], pieces[3][1:])
+
+
+_PIECES = st.sampled_from([
+    "2026", "-", "03", "T", ":", "+", "08", "00", "[", "]", "1", "12345", "123456", "10.4.7.9", "999",
+    ".", "u", "Ü", "ß", " ", "", "/a", "-05:00", "Z", ".5", "::1", "[]", "]]", "x",
+])
+
+
+@st.composite
+def _lines(draw):
+    if draw(st.booleans()):  # a well-formed start, so the fields after it get exercised
+        start = draw(st.sampled_from(["2026-03-04T09:15:02+08:00[1][10.4.7.9]",
+                                      "2026-13-44T29:75:62+00:00[12345][999.0.0.999]"]))
+    else:
+        date = draw(st.sampled_from(["2026-03-04", "2026-13-04", "2026-3-04", "٢٠٢٦-03-04"]))
+        clock = draw(st.sampled_from(["09:15:02", "09:15:02.5", "9:15:02"]))
+        offset = draw(st.sampled_from(["+08:00", "+00:00", "-05:00", "Z", ""]))
+        number = draw(st.sampled_from(["[1]", "[12345]", "[123456]", "[]", "1]"]))
+        ip = draw(st.sampled_from(["[10.4.7.9]", "[999.1.1.1]", "[2001:db8::1]", "[1.2.3]"]))
+        start = date + "T" + clock + offset + number + ip
+    rest = "".join(draw(st.lists(_PIECES, max_size=8)))
+    line = start + rest
+    if draw(st.booleans()):
+        cut = draw(st.integers(0, len(line)))
+        line = line[:cut] + draw(_PIECES) + line[cut:]
+    return line
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_lines(), min_size=1, max_size=40))
+def test_spark_parsing_matches_plain_python(spark, lines):
+    df = spark.createDataFrame([(i, "com", "s1", None, x) for i, x in enumerate(lines)], ACCESS_LINES_SCHEMA)
+    got = {}
+    for r in classify_lines(df).collect():
+        got[r["line_id"]] = r["reason"] or (r["ts_raw"], r["ip"], r["user_id"], r["url"])
+    assert got == {i: _brute_parse(x) for i, x in enumerate(lines)}
