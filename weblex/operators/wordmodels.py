@@ -65,12 +65,17 @@ class LabelStats:
         return max(self.labels, key=lambda c: (self.totals[c], c))
 
 
-def label_stats(counts: DataFrame) -> LabelStats:
+def label_stats(counts: DataFrame, word_maps: DataFrame | None = None) -> LabelStats:
+    """Per-label totals, N and the vocabulary size V of a count table.
+
+    ``word_maps`` (one row per training word, as stored by the jobs) gives V by counting its
+    rows, which needs no shuffle; without it, V is a distinct count over the count table.
+    """
     rows = collect_bounded(
         counts.groupBy("label").agg(F.sum("n").alias("n_c")), max_rows=MAX_LABELS, what="labels"
     )
     totals = {r["label"]: int(r["n_c"]) for r in rows}
-    vocab = counts.select("word").distinct().count()
+    vocab = (word_maps if word_maps is not None else counts.select("word").distinct()).count()
     return LabelStats(tuple(sorted(totals)), totals, sum(totals.values()), vocab)
 
 

@@ -50,7 +50,7 @@ class FittedCounts:
 def fit_counts(split: DataFrame, out_dir: str) -> FittedCounts:
     counts = store_table(M.label_word_counts(split.where(F.col("is_train"))), f"{out_dir}/label_word_counts")
     word_maps = store_table(M.word_count_maps(counts), f"{out_dir}/word_count_maps")
-    return FittedCounts(out_dir, split, counts, word_maps, M.label_stats(counts))
+    return FittedCounts(out_dir, split, counts, word_maps, M.label_stats(counts, word_maps))
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
