@@ -61,10 +61,23 @@ def source_counts(summary: DataFrame) -> DataFrame:
     )
 
 
-def source_line_counts(summary: DataFrame, sources: DataFrame) -> DataFrame:
+def line_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``(site, server, raw_lines, valid_lines, visits)`` straight from raw lines: one hash
+    aggregate whose partial step leaves a row per source and task before the shuffle."""
+    return lines.groupBy("site", "server").agg(
+        F.count(F.lit(1)).alias("raw_lines"),
+        F.count_if(is_valid_line(line_col)).alias("valid_lines"),
+        F.count(visit_user(line_col)).alias("visits"),
+    )
+
+
+def source_line_counts(summary: DataFrame, sources: DataFrame, counted: bool = False) -> DataFrame:
     """Raw, valid and parsed line counts for every listed source; zeros for sources without
-    lines. Rows of unlisted ``(site, server)`` pairs are left out."""
-    counts = source_counts(summary)
+    lines. Rows of unlisted ``(site, server)`` pairs are left out.
+
+    ``summary`` is a ``line_user_summary``, or with ``counted`` already ``line_counts``.
+    """
+    counts = summary if counted else source_counts(summary)
     listed = checked_broadcast(sources.select("source_id", "site", "server"))
     joined = listed.join(counts, on=["site", "server"], how="left")
     return joined.select(

@@ -62,8 +62,8 @@ def run_site_audience_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_source_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    summary = A.line_user_summary(_lines(spark, data_dir))
-    return A.source_line_counts(summary, read_table(spark, data_dir, "log_sources"))
+    counts = A.line_counts(_lines(spark, data_dir))
+    return A.source_line_counts(counts, read_table(spark, data_dir, "log_sources"), counted=True)
 
 
 # ------------------------------------------------------------------- validation and parsing
