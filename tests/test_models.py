@@ -7,6 +7,8 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.linalg import Vectors
 
 from weblex.operators import wordmodels as M
 
@@ -151,3 +153,24 @@ def test_informative_words_leave_out_single_label_words(spark):
     assert [(r["rank"], r["word"], r["top_label"], r["bottom_label"]) for r in rows] == [(1, "happy", "love", "worry")]
     # P(happy|love) = 5.5 / (6 + 1.5), P(happy|worry) = 1.5 / (2 + 1.5)
     assert rows[0]["ratio"] == pytest.approx((5.5 / 7.5) / (1.5 / 3.5))
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_naive_bayes_matches_mllib(spark, seed):
+    train, test = corpus(seed)
+    vocab = sorted({w for _, w in train})
+    labels = sorted({c for c, _ in train})
+    index = {w: i for i, w in enumerate(vocab)}
+    rows = [(float(labels.index(c)), Vectors.sparse(len(vocab), [index[w]], [1.0])) for c, w in train]
+    mllib = NaiveBayes(modelType="multinomial", smoothing=0.5).fit(
+        spark.createDataFrame(rows, ["label", "features"])
+    )
+    counts = M.label_word_counts(spark.createDataFrame(train, "label string, word string"))
+    stats = M.label_stats(counts)
+    seen = spark.createDataFrame([(w,) for w in vocab], "word string")
+    ours = {r["word"]: r for r in M.naive_bayes_predict(M.words_with_maps(seen, M.word_count_maps(counts)), stats).collect()}
+    probe = spark.createDataFrame([(w, Vectors.sparse(len(vocab), [index[w]], [1.0])) for w in vocab], ["word", "features"])
+    for r in mllib.transform(probe).collect():
+        probability = r["probability"].toArray()
+        assert ours[r["word"]]["posterior"] == pytest.approx(probability[labels.index(ours[r["word"]]["prediction"])], abs=1e-9)
+        assert ours[r["word"]]["posterior"] == pytest.approx(max(probability), abs=1e-9)
