@@ -111,3 +111,20 @@ def test_stored_tables_never_replace_data(spark, scratch):
     with pytest.raises(Exception):
         store_table(df, f"{scratch}/t")
     assert spark.read.parquet(f"{scratch}/t").count() == 1
+
+
+def test_processing_time_trigger_keeps_running(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    _land(landing, 0, LINES[:4])
+    query = jobs.keep_user_visit_counts(
+        S.stream_lines(spark, "text", path=landing), out, trigger={"processingTime": "1 second"}
+    )
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+        _land(landing, 4, LINES[4:])
+        query.processAllAvailable()
+        got = sorted(map(tuple, jobs.read_user_visit_counts(spark, out).collect()))
+    finally:
+        query.stop()
+    assert got == _expected(spark)

@@ -20,12 +20,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from weblex.operators.audience import user_visits
 from weblex.operators.frames import cached
 from weblex.operators.visits import parse_visits, quarantine_lines
 from weblex.session import collect_bounded
 from weblex.sources.logs import read_log_stream
+from weblex.streaming.feed import start_query
 from weblex.streaming.sinks import append_batch, read_batches
 
 VISIT_TABLE_COLUMNS = ["site", "server", "ts_raw", "ip", "user_id", "url"]
@@ -43,12 +45,18 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def ingest_landed_logs(
-    spark: SparkSession, sources: DataFrame, root: str, out_dir: str, files_per_trigger: int | None = None
-) -> None:
+    spark: SparkSession,
+    sources: DataFrame,
+    root: str,
+    out_dir: str,
+    files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Process every file landed in the listed source folders since the previous run.
 
     Appends visits to ``<out_dir>/visits`` and rejected lines to ``<out_dir>/quarantine``;
-    progress is kept in ``<out_dir>/_checkpoint``.
+    progress is kept in ``<out_dir>/_checkpoint``. By default the call returns once the
+    landed files are processed; a processing-time ``trigger`` keeps the query running.
     """
     lines = read_log_stream(spark, sources, root, files_per_trigger=files_per_trigger)
 
@@ -57,13 +65,8 @@ def ingest_landed_logs(
             append_batch(parse_visits(rows, keep=("site", "server")), f"{out_dir}/visits", batch_id)
             append_batch(quarantine_lines(rows, keep=("site", "server")), f"{out_dir}/quarantine", batch_id)
 
-    query = (
-        lines.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/_checkpoint")
+    return start_query(writer, trigger)
 
 
 def read_ingested_visits(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -84,27 +84,41 @@ def site_user_visit_counts(rows: DataFrame, line_col: str = "line") -> DataFrame
 # --------------------------------------------------------------------------- runners
 
 
+# Default trigger: process everything available now, in as many micro-batches as the source
+# allows, then stop. Pass e.g. {"processingTime": "1 minute"} to keep a query running on a
+# live feed.
+CATCH_UP = {"availableNow": True}
+
+
+def start_query(writer, trigger: dict | None = None) -> StreamingQuery:
+    """Start the query; wait for it when it stops by itself (a catch-up run)."""
+    trigger = trigger or CATCH_UP
+    query = writer.trigger(**trigger).start()
+    if trigger.get("availableNow") or trigger.get("once"):
+        query.awaitTermination()
+    return query
+
+
 def run_complete_snapshots(
     result: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
     finish: Callable[[DataFrame], DataFrame] | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Run a complete-mode aggregation until the available input is consumed, writing the
-    whole result (optionally reduced by ``finish``) after every micro-batch."""
+    """Run a complete-mode aggregation, writing the whole result (optionally reduced by
+    ``finish``) after every micro-batch. With the default trigger the call returns once the
+    available input is consumed; with a processing-time trigger it returns the running query."""
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         append_batch(finish(batch) if finish else batch, table_dir, batch_id)
 
-    query = (
+    writer = (
         result.writeStream.outputMode("complete")
         .foreachBatch(write_snapshot)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
-    return query
+    return start_query(writer, trigger)
 
 
 def read_latest_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -112,18 +126,15 @@ def read_latest_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_latest_batch(spark, table_dir)
 
 
-def run_append(result: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Append every micro-batch's rows to a Parquet table, exactly once."""
-    query = (
+def run_append(result: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append every micro-batch's rows to a Parquet table, exactly once (the file sink's log)."""
+    writer = (
         result.writeStream.outputMode("append")
         .format("parquet")
         .option("path", table_dir)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
-    return query
+    return start_query(writer, trigger)
 
 
 def stream_lines(spark: SparkSession, source_format: str = "socket", **options: str) -> DataFrame:

@@ -1,18 +1,25 @@
-"""Streaming jobs: each one runs a query over the input available now and keeps its result
-table under ``out_dir``; call it again after more input arrives to continue from the
-checkpoint. ``read_*`` functions return the current result."""
+"""Streaming jobs: each one runs a query and keeps its result table under ``out_dir``.
+
+By default a job processes the input available now and returns; call it again after more
+input arrives to continue from the checkpoint. Pass ``trigger={"processingTime": "1 minute"}``
+to keep it running on a live feed instead (the running query is returned). ``read_*``
+functions return the current result."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from weblex.streaming import feed as S
 
 
-def keep_user_visit_counts(lines: DataFrame, out_dir: str, line_col: str = "value") -> None:
+def keep_user_visit_counts(
+    lines: DataFrame, out_dir: str, line_col: str = "value", trigger: dict | None = None
+) -> StreamingQuery:
     """Per-user visit totals from any stream with one text column per line."""
-    S.run_complete_snapshots(
-        S.user_visit_counts(lines, line_col), f"{out_dir}/user_visits", f"{out_dir}/_checkpoints/user_visits"
+    return S.run_complete_snapshots(
+        S.user_visit_counts(lines, line_col), f"{out_dir}/user_visits", f"{out_dir}/_checkpoints/user_visits",
+        trigger=trigger,
     )
 
 
@@ -20,10 +27,11 @@ def read_user_visit_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return S.read_latest_snapshot(spark, f"{out_dir}/user_visits").select("user_id", "visits")
 
 
-def keep_dedup_user_visit_counts(feed: DataFrame, out_dir: str) -> None:
+def keep_dedup_user_visit_counts(feed: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Per-user visit totals counting each feed position (``seq``) once."""
-    S.run_complete_snapshots(
-        S.dedup_user_visit_counts(feed), f"{out_dir}/user_visits_dedup", f"{out_dir}/_checkpoints/user_visits_dedup"
+    return S.run_complete_snapshots(
+        S.dedup_user_visit_counts(feed), f"{out_dir}/user_visits_dedup", f"{out_dir}/_checkpoints/user_visits_dedup",
+        trigger=trigger,
     )
 
 
@@ -31,22 +39,25 @@ def read_dedup_user_visit_counts(spark: SparkSession, out_dir: str) -> DataFrame
     return S.read_latest_snapshot(spark, f"{out_dir}/user_visits_dedup").select("user_id", "visits")
 
 
-def divert_quarantine(feed: DataFrame, out_dir: str) -> None:
+def divert_quarantine(feed: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Append feed rows that are not visits, with their reason, to the quarantine table."""
-    S.run_append(S.quarantined_lines(feed), f"{out_dir}/quarantine", f"{out_dir}/_checkpoints/quarantine")
+    return S.run_append(
+        S.quarantined_lines(feed), f"{out_dir}/quarantine", f"{out_dir}/_checkpoints/quarantine", trigger=trigger
+    )
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/quarantine").select("seq", "arrived_at", "value", "reason")
 
 
-def keep_line_quality(feed: DataFrame, out_dir: str) -> None:
+def keep_line_quality(feed: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Running totals of lines, valid lines, visits and distinct users, one row per batch."""
-    S.run_complete_snapshots(
+    return S.run_complete_snapshots(
         S.line_quality_by_user(feed),
         f"{out_dir}/line_quality",
         f"{out_dir}/_checkpoints/line_quality",
         finish=S.line_quality_totals,
+        trigger=trigger,
     )
 
 
@@ -54,10 +65,11 @@ def read_line_quality(spark: SparkSession, out_dir: str) -> DataFrame:
     return S.read_latest_snapshot(spark, f"{out_dir}/line_quality").select("lines", "valid_lines", "visits", "users")
 
 
-def keep_site_user_visits(rows: DataFrame, out_dir: str) -> None:
+def keep_site_user_visits(rows: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Per-site, per-user visit totals from a stream of collected log rows."""
-    S.run_complete_snapshots(
-        S.site_user_visit_counts(rows), f"{out_dir}/site_user_visits", f"{out_dir}/_checkpoints/site_user_visits"
+    return S.run_complete_snapshots(
+        S.site_user_visit_counts(rows), f"{out_dir}/site_user_visits", f"{out_dir}/_checkpoints/site_user_visits",
+        trigger=trigger,
     )
 
 
