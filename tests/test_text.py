@@ -118,3 +118,13 @@ def test_encoded_features_follow_the_vocabulary(spark, sf001):
     assert encoded.where("is_train AND feature_index IS NULL").count() == 0
     unseen = P.run_unseen_word_rate(spark, sf001).first()["unseen_samples"]
     assert encoded.where("NOT is_train AND feature_index IS NULL").count() == unseen
+
+
+def test_benchmark_does_not_depend_on_partitioning(spark, sf001, scratch):
+    posts, stop = P._inputs(spark, sf001)
+    one = P.emotion_word_classifier_benchmark(posts.coalesce(1), stop, f"{scratch}/one")
+    many = P.emotion_word_classifier_benchmark(posts.repartition(7, "author").sortWithinPartitions("content"), stop,
+                                               f"{scratch}/many")
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+    for r in one.collect():
+        assert 0.0 <= r["accuracy"] <= 1.0
