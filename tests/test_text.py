@@ -128,3 +128,15 @@ def test_benchmark_does_not_depend_on_partitioning(spark, sf001, scratch):
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
     for r in one.collect():
         assert 0.0 <= r["accuracy"] <= 1.0
+
+
+def test_split_of_a_heavily_repeated_sample_is_exact(spark):
+    # One made-up sample repeated 3,000 times among 1,000 distinct ones.
+    rows = [(1, 0, "love", "love")] * 3000 + [(i, 1, f"w{i}", "fun") for i in range(2, 1002)]
+    samples = spark.createDataFrame(rows, "doc_id long, pos int, word string, label string").repartition(5)
+    exact = split_train_test(samples)
+    small = split_train_test(samples, rows_per_bucket=50)
+    n = len(rows)
+    assert exact.where("is_train").count() == small.where("is_train").count() == (3 * n) // 4
+    key = ["doc_id", "pos", "word", "label", "shuffle_key", "is_train"]
+    assert sorted(map(tuple, exact.select(*key).collect())) == sorted(map(tuple, small.select(*key).collect()))

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weblex.session import checked_broadcast, collect_bounded
+from weblex.session import checked_broadcast, collect_bounded, shared_dir
 
 DEFAULT_SEED = 42
 # Target number of rows per hash bucket: what one task ranks in one sorted window.
@@ -93,12 +93,49 @@ def split_train_test(
 
     bucket = F.substring("shuffle_key", 1, len(prefix))
     outside = keyed.where(bucket != prefix).withColumn("is_train", bucket < prefix)
-    order = [F.col("shuffle_key")] + [F.col(c) for c in order_cols]
-    rank = F.row_number().over(Window.partitionBy(bucket).orderBy(*order))
-    inside = keyed.where(bucket == prefix).withColumn("is_train", (F.lit(before) + rank) <= cut)
+    inside = keyed.where(bucket == prefix)
+    if size > rows_per_bucket:
+        # Refined down to one full key and still large: one sample repeated many times.
+        inside = _split_copies(inside, cut - before)
+    else:
+        order = [F.col("shuffle_key")] + [F.col(c) for c in order_cols]
+        rank = F.row_number().over(Window.partitionBy(bucket).orderBy(*order))
+        inside = inside.withColumn("is_train", (F.lit(before) + rank) <= cut)
     return outside.unionByName(inside)
 
 
+def _split_copies(copies: DataFrame, train_rows: int) -> DataFrame:
+    """Mark exactly ``train_rows`` of ``copies`` as training rows, without sorting them.
+
+    All rows share one shuffle key, so they are copies of one sample and interchangeable.
+    They are stored once (a reliable checkpoint in the shared folder, so both passes below
+    see the same partitions), counted per partition, and each partition takes its quota of
+    training rows by position. No task holds more than its own partition.
+    """
+    spark = copies.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    kept = copies.withColumn("_part", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id()
+    ).checkpoint(eager=True)
+    per_part = collect_bounded(
+        kept.groupBy("_part").agg(F.count(F.lit(1)).alias("n")), max_rows=1_000_000, what="partitions"
+    )
+    quotas, left = [], train_rows
+    for r in sorted(per_part, key=lambda r: r["_part"]):
+        take = min(int(r["n"]), max(left, 0))
+        quotas.append((int(r["_part"]), take))
+        left -= take
+    quota = spark.createDataFrame(quotas, "_part int, _quota long")
+    # monotonically_increasing_id puts the partition id in the upper 31 bits.
+    local_pos = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return (
+        kept.join(checked_broadcast(quota), "_part")
+        .withColumn("is_train", local_pos < F.col("_quota"))
+        .drop("_part", "_pos", "_quota")
+    )
+
+
 def dense_index(
     df: DataFrame, key_col: str, index_col: str = "index", rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> DataFrame:
