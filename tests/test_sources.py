@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from weblex.plans.audience import site_audience_report_from_folders
 from weblex.plans.incremental import (
     ingest_landed_logs,
     merge_daily_user_visits,
@@ -110,3 +111,14 @@ def test_spread_scan_only_spreads_small_scans(spark):
     assert spread_scan(one, 4).rdd.getNumPartitions() == 4
     many = spark.range(10).repartition(6)
     assert spread_scan(many, 4).rdd.getNumPartitions() == 6
+
+
+def test_report_from_raw_folders(spark, scratch):
+    root = f"{scratch}/raw"
+    _write(f"{root}/access/com/server1.log/part-0.txt", [LINE_A, "", LINE_A, LINE_BAD])
+    _write(f"{root}/access/com/server2.log/part-0.txt", [LINE_B])
+    os.makedirs(f"{root}/access/tv/server1.log")
+    sources = spark.createDataFrame(SOURCES, LOG_SOURCES_SCHEMA)
+    report = site_audience_report_from_folders(spark, sources, root, f"{scratch}/out")
+    rows = {r["site"]: tuple(r)[1:] for r in report.collect()}
+    assert rows == {"com": (5, 3, 3, 2), "tv": (0, 0, 0, 0), None: (5, 3, 3, 2)}

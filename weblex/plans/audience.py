@@ -15,6 +15,7 @@ from weblex.operators import sketches as S
 from weblex.operators.frames import cached
 from weblex.operators.visits import VISIT_COLUMNS, classify_lines, parse_visits, valid_lines
 from weblex.session import new_run_dir, store_table
+from weblex.sources.logs import read_log_folders
 from weblex.sources.tables import read_table
 
 
@@ -53,6 +54,14 @@ def site_audience_report_job(lines: DataFrame, sources: DataFrame, out_dir: str)
     return store_table(A.site_audience_report(summary, sources), f"{out_dir}/report")
 
 
+def site_audience_report_from_folders(
+    spark: SparkSession, sources: DataFrame, root: str, out_dir: str
+) -> DataFrame:
+    """The whole report straight from raw log folders: each listed source's folder under
+    ``root`` is read as text, tagged with its site and server, and reported as above."""
+    return site_audience_report_job(read_log_folders(spark, sources, root), sources, out_dir)
+
+
 def run_site_audience_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_audience_report_job(
         _lines(spark, data_dir),
