@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -33,6 +34,9 @@ def _norm(value):
         return tuple(_norm(v) for v in value)
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime().replace(tzinfo=None)
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        # pandas turns DATE into a midnight timestamp; compare Spark dates the same way.
+        return dt.datetime(value.year, value.month, value.day)
     return value
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches, spark_rows
+from weblex.functions.logline import event_time_utc
 from weblex.operators import audience as A
 from weblex.operators import visits as V
 from weblex.plans import audience as P
@@ -25,6 +27,7 @@ CASES = [
     (P.run_site_audience_report, A.SITE_AUDIENCE_REPORT_SQL),
     (P.run_visit_arrival_delays, A.VISIT_ARRIVAL_DELAYS_SQL),
     (P.run_hourly_site_visits, A.HOURLY_SITE_VISITS_SQL),
+    (P.run_daily_site_audience, A.DAILY_SITE_AUDIENCE_SQL),
     (P.run_source_line_copies, A.SOURCE_LINE_COPIES_SQL),
     (P.run_server_offset_check, A.SERVER_OFFSET_CHECK_SQL),
     (P.run_deduplicated_site_audience_report, A.DEDUPLICATED_SITE_AUDIENCE_REPORT_SQL),
@@ -100,3 +103,16 @@ def test_deduplicated_report_ignores_repeated_rows(spark, sf001):
     once = spark_rows(A.site_audience_report(A.line_user_summary_once(lines), sources))
     twice = spark_rows(A.site_audience_report(A.line_user_summary_once(lines.unionByName(lines)), sources))
     assert once == twice
+
+
+def test_each_user_is_new_once_per_site(spark, sf01):
+    daily = P.run_daily_site_audience(spark, sf01).collect()
+    visits = V.parse_visits(read_table(spark, sf01, "access_lines"))
+    timed = visits.where(event_time_utc("ts_raw").isNotNull()).groupBy("site").agg(
+        F.count_distinct("user_id").alias("n")
+    )
+    for r in timed.collect():
+        assert sum(d["new_users"] for d in daily if d["site"] == r["site"]) == r["n"]
+    total = {r["site"]: r["visits"] for r in P.run_site_audience_report(spark, sf01).collect() if r["site"]}
+    for site, n in total.items():
+        assert sum(d["visits"] for d in daily if d["site"] == site) == n

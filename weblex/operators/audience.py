@@ -249,6 +249,26 @@ def hourly_site_visits(visits: DataFrame) -> DataFrame:
     )
 
 
+def daily_site_audience(visits: DataFrame) -> DataFrame:
+    """Per site and UTC day of the visits' own time: visits, active users, and new users
+    (those whose first visit on the site with a real time falls on that day).
+
+    Visits whose raw time is not a real time fall under ``day`` null; they count as visits
+    and users there, and never make a user new. Visits are first reduced to one row per
+    (site, day, user); the first day of each (site, user) comes from that table, so both
+    sides of the join on user are already aggregated, and a heavy user is a handful of rows.
+    """
+    per_day = visits.groupBy("site", F.to_date(event_time_utc("ts_raw")).alias("day"), "user_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    first = per_day.where(F.col("day").isNotNull()).groupBy("site", "user_id").agg(F.min("day").alias("first_day"))
+    return per_day.join(first, ["site", "user_id"], "left").groupBy("site", "day").agg(
+        F.sum("n").cast("bigint").alias("visits"),
+        F.count(F.lit(1)).cast("bigint").alias("users"),
+        F.count_if(F.col("day") == F.col("first_day")).cast("bigint").alias("new_users"),
+    )
+
+
 def source_line_copies(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Per ``(site, server)``: stored rows, distinct lines (by ``line_id``) and re-shipped
     copies, with visits counted per row and once per line.
@@ -420,3 +440,14 @@ SELECT s.source_id, s.site, s.server, s.utc_offset, count(v.off)::BIGINT AS visi
 FROM log_sources s LEFT JOIN v ON v.site = s.site AND v.server = s.server
 GROUP BY s.source_id, s.site, s.server, s.utc_offset
 """
+
+DAILY_SITE_AUDIENCE_SQL = f"""
+WITH d AS (
+  SELECT site, CAST({event_time_sql()} AS DATE) AS day, user_id, count(*) AS n
+  FROM ({_VISITS}) GROUP BY ALL),
+f AS (SELECT site, user_id, min(day) AS first_day FROM d WHERE day IS NOT NULL GROUP BY site, user_id)
+SELECT d.site, d.day, sum(n)::BIGINT AS visits, count(*)::BIGINT AS users,
+       (count(*) FILTER (WHERE d.day = f.first_day))::BIGINT AS new_users
+FROM d LEFT JOIN f ON d.site = f.site AND d.user_id = f.user_id
+GROUP BY d.site, d.day
+"""

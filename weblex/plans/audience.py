@@ -183,6 +183,10 @@ def run_hourly_site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.hourly_site_visits(_visits(spark, data_dir))
 
 
+def run_daily_site_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.daily_site_audience(_visits(spark, data_dir))
+
+
 def run_source_line_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.source_line_copies(_lines(spark, data_dir))
 
