@@ -116,3 +116,17 @@ def test_each_user_is_new_once_per_site(spark, sf01):
     total = {r["site"]: r["visits"] for r in P.run_site_audience_report(spark, sf01).collect() if r["site"]}
     for site, n in total.items():
         assert sum(d["visits"] for d in daily if d["site"] == site) == n
+
+
+def test_quarantine_job_tables_account_for_every_row(spark, odd, scratch):
+    lines = read_table(spark, odd, "access_lines")
+    rejected = P.quarantine_job(lines, f"{scratch}/q")
+    visits = spark.read.parquet(f"{scratch}/q/visits")
+    report = {(r["site"], r["server"]): r for r in spark.read.parquet(f"{scratch}/q/source_report").collect()}
+    counts = {(r["site"], r["server"]): r for r in A.line_counts(lines).collect()}
+    assert set(report) == set(counts)
+    for key, r in report.items():
+        assert r["rows_read"] == r["accepted"] + r["rejected"] == counts[key]["raw_lines"]
+        assert r["accepted"] == counts[key]["visits"]
+    assert visits.count() + rejected.count() == lines.count()
+    assert sorted(visits.select("site").distinct().toPandas()["site"]) == sorted({k[0] for k, r in counts.items() if r["visits"]})
