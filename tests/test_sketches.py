@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from weblex.functions.logline import event_time_utc
 from weblex.operators import audience as A
 from weblex.operators import sketches as S
 from weblex.operators.visits import parse_visits
@@ -66,3 +70,20 @@ def test_heavy_users_bounds(spark, data_dir):
             assert user not in got
     for user, share in got.items():
         assert abs(share - per_user[user] / total) <= 0.001
+
+
+def test_rolling_active_users_within_five_percent(spark, data_dir):
+    visits = parse_visits(read_table(spark, data_dir, "access_lines"))
+    days = visits.select(
+        "site", F.to_date(event_time_utc("ts_raw")).alias("day"), "user_id"
+    ).where("day IS NOT NULL").distinct().collect()
+    by_site_day: dict = {}
+    for r in days:
+        by_site_day.setdefault((r["site"], r["day"]), set()).add(r["user_id"])
+    est = P.run_rolling_active_users_estimate(spark, data_dir).collect()
+    assert {(r["site"], r["day"]) for r in est} == set(by_site_day)
+    for r in est:
+        exact = set()
+        for back in range(7):
+            exact |= by_site_day.get((r["site"], r["day"] - dt.timedelta(days=back)), set())
+        assert abs(r["users_estimate"] - len(exact)) <= 0.05 * len(exact)

@@ -10,9 +10,11 @@ shuffle, and can be merged again across sites, days or clusters without revisiti
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weblex.functions.logline import event_time_utc
+
 # HLL with 2^16 registers: about 0.4% relative standard error.
 HLL_LG_K = 16
 # Theta sketches retain up to 2^16 hashes; exact below that many distinct users.
@@ -100,3 +102,39 @@ def approx_heavy_users(visits: DataFrame, share: float = HEAVY_USER_SHARE) -> Da
     return per_user.select(
         "user_id", (F.col("visits") / total.scalar()).alias("share")
     ).where(F.col("share") >= share)
+
+
+# Days in a rolling active-user window, the day itself included.
+ACTIVE_WINDOW_DAYS = 7
+
+
+def daily_user_sketches(visits: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """``site, day, sketch``: one HyperLogLog sketch of the users of each site and UTC day.
+
+    Stored once, these sketches answer distinct-user questions over any range of days by
+    merging, without reading the visits again. Visits whose raw time is not a real time
+    have no day and are left out of the daily sketches.
+    """
+    day = F.to_date(event_time_utc("ts_raw"))
+    return (
+        visits.select("site", day.alias("day"), "user_id")
+        .where(F.col("day").isNotNull())
+        .groupBy("site", "day")
+        .agg(F.hll_sketch_agg(sketch_key(), lg_k).alias("sketch"))
+    )
+
+
+def rolling_active_users(sketches: DataFrame, days: int = ACTIVE_WINDOW_DAYS) -> DataFrame:
+    """``site, day, users_estimate``: estimated distinct users of each site over the ``days``
+    days ending on each day with visits, merged from ``daily_user_sketches``.
+
+    The window runs over one row per site and day, so it stays small however many visits
+    the days hold.
+    """
+    ordinal = F.datediff(F.col("day"), F.lit("1970-01-01").cast("date"))
+    frame = Window.partitionBy("site").orderBy(ordinal).rangeBetween(-(days - 1), 0)
+    return sketches.select(
+        "site",
+        "day",
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(frame)).cast("double").alias("users_estimate"),
+    )

@@ -199,3 +199,10 @@ def run_deduplicated_site_audience_report(spark: SparkSession, data_dir: str) ->
     """The site report with re-shipped copies of a line counted once."""
     summary = A.line_user_summary_once(_lines(spark, data_dir))
     return A.site_audience_report(summary, read_table(spark, data_dir, "log_sources"))
+
+
+def run_rolling_active_users_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated 7-day active users per site and day, from stored daily sketches."""
+    out_dir = new_run_dir(spark, "rolling-active-users")
+    sketches = store_table(S.daily_user_sketches(_visits(spark, data_dir)), f"{out_dir}/daily_user_sketches")
+    return S.rolling_active_users(sketches)
