@@ -128,3 +128,14 @@ def test_processing_time_trigger_keeps_running(spark, scratch):
     finally:
         query.stop()
     assert got == _expected(spark)
+
+
+def test_line_quality_estimate_has_exact_totals(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    _land(landing, 0, LINES[:3])
+    jobs.keep_line_quality_estimate(S.stream_lines(spark, "text", path=landing, maxFilesPerTrigger="1"), out)
+    _land(landing, 3, LINES[3:])
+    jobs.keep_line_quality_estimate(S.stream_lines(spark, "text", path=landing, maxFilesPerTrigger="2"), out)
+    (row,) = jobs.read_line_quality_estimate(spark, out).collect()
+    assert (row["lines"], row["valid_lines"], row["visits"]) == (8, 6, 5)
+    assert row["users_estimate"] == pytest.approx(3, abs=0.05)

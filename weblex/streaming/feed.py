@@ -75,6 +75,33 @@ def line_quality_totals(by_user: DataFrame) -> DataFrame:
     )
 
 
+def line_quality_estimate(feed: DataFrame, line_col: str = "value", lg_k: int = 16) -> DataFrame:
+    """One row: exact lines, valid lines and visits, and the estimated number of distinct
+    users from a HyperLogLog sketch (relative error about 1.04 / sqrt(2^lg_k)).
+
+    The streaming state is this single row (the sketch is a few tens of kilobytes), however
+    many users the feed brings. The exact count needs state per user, as in
+    ``line_quality_by_user``.
+    """
+    user = visit_user(line_col)
+    return feed.agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(is_valid_line(line_col)).alias("valid_lines"),
+        F.count(user).alias("visits"),
+        # Prefixed so the empty user id, which sketches would skip, still counts.
+        F.hll_sketch_agg(F.concat(F.lit("u"), user), lg_k).alias("sketch"),
+    )
+
+
+def finish_line_quality_estimate(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        F.col("lines").cast("bigint"),
+        F.col("valid_lines").cast("bigint"),
+        F.col("visits").cast("bigint"),
+        F.coalesce(F.hll_sketch_estimate("sketch").cast("double"), F.lit(0.0)).alias("users_estimate"),
+    )
+
+
 def site_user_visit_counts(rows: DataFrame, line_col: str = "line") -> DataFrame:
     """``site, user_id, visits`` from collected log rows."""
     visits = parse_visits(rows, line_col=line_col, keep=("site",))

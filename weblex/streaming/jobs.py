@@ -65,6 +65,23 @@ def read_line_quality(spark: SparkSession, out_dir: str) -> DataFrame:
     return S.read_latest_snapshot(spark, f"{out_dir}/line_quality").select("lines", "valid_lines", "visits", "users")
 
 
+def keep_line_quality_estimate(feed: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Running line totals with an estimated distinct-user count; the state is one row."""
+    return S.run_complete_snapshots(
+        S.line_quality_estimate(feed),
+        f"{out_dir}/line_quality_estimate",
+        f"{out_dir}/_checkpoints/line_quality_estimate",
+        finish=S.finish_line_quality_estimate,
+        trigger=trigger,
+    )
+
+
+def read_line_quality_estimate(spark: SparkSession, out_dir: str) -> DataFrame:
+    return S.read_latest_snapshot(spark, f"{out_dir}/line_quality_estimate").select(
+        "lines", "valid_lines", "visits", "users_estimate"
+    )
+
+
 def keep_site_user_visits(rows: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Per-site, per-user visit totals from a stream of collected log rows."""
     return S.run_complete_snapshots(
