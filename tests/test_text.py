@@ -30,6 +30,7 @@ CASES = [
     (P.run_svm_pair_intercepts, P.SVM_PAIR_INTERCEPTS_SQL),
     (P.run_svm_predictions, P.SVM_PREDICTIONS_SQL),
     (P.run_informative_words, P.INFORMATIVE_WORDS_SQL),
+    (P.run_top_label_words, P.TOP_LABEL_WORDS_SQL),
     (P.run_model_accuracy, P.MODEL_ACCURACY_SQL),
     (P.run_model_confusion_matrix, P.MODEL_CONFUSION_MATRIX_SQL),
     (P.run_label_precision_recall, P.LABEL_PRECISION_RECALL_SQL),

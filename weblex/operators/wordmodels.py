@@ -539,6 +539,20 @@ def informative_words(counts: DataFrame, stats: LabelStats, k: int = 10, alpha:
     )
 
 
+def top_label_words(counts: DataFrame, k: int = 10) -> DataFrame:
+    """``label, rank, word, n``: each label's ``k`` most frequent training words, ties by word.
+
+    A ``row_number() <= k`` filter lets each task keep only its local top ``k`` per label
+    before the shuffle, so a label's whole vocabulary never meets in one task.
+    """
+    w = Window.partitionBy("label").orderBy(F.col("n").desc(), F.col("word").asc())
+    return (
+        counts.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("label", F.col("rank").cast("int"), "word", F.col("n").cast("bigint"))
+    )
+
+
 def accuracy_by_split(predictions: DataFrame, models: tuple[str, ...] = MODEL_NAMES) -> DataFrame:
     """``model, split, correct, total, accuracy`` from samples carrying ``is_train``, ``label``
     and one ``<model>`` prediction column per model. One aggregation pass; always two rows per

@@ -193,6 +193,11 @@ def run_svm_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(fitted, fitted.test, per_word, False)
 
 
+def run_top_label_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent training words of every label."""
+    return M.top_label_words(_fitted(spark, data_dir, "top-label-words").counts, k=10)
+
+
 def run_informative_words(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = _fitted(spark, data_dir, "informative-words")
     return M.informative_words(fitted.counts, fitted.stats, k=10)
@@ -557,3 +562,10 @@ SELECT model, label, true_positives, predicted, actual, precision, recall,
             WHEN precision IS NOT NULL AND recall IS NOT NULL THEN 0.0 END AS f1
 FROM r
 """
+
+TOP_LABEL_WORDS_SQL = f"""
+WITH {_COUNTS_CTES}
+SELECT label, rank::INTEGER AS rank, word, n::BIGINT AS n FROM (
+  SELECT label, word, n, row_number() OVER (PARTITION BY label ORDER BY n DESC, word ASC) AS rank FROM cnt)
+WHERE rank <= 10
+"""
