@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -139,3 +140,21 @@ def test_line_quality_estimate_has_exact_totals(spark, scratch):
     (row,) = jobs.read_line_quality_estimate(spark, out).collect()
     assert (row["lines"], row["valid_lines"], row["visits"]) == (8, 6, 5)
     assert row["users_estimate"] == pytest.approx(3, abs=0.05)
+
+
+def test_dedup_horizon_bounds_state_and_counts_once(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    start = dt.datetime(2026, 3, 4, 0, 0, 0)
+    rows = [(i, start + dt.timedelta(hours=i), LINES[i % len(LINES)]) for i in range(40)]
+    # Redelivered copies: identical rows, one soon after the original and one days later.
+    rows += [rows[3], rows[30], rows[5]]
+    schema = "seq long, arrived_at timestamp_ntz, value string"
+    for i, chunk in enumerate([rows[:20], rows[20:40], rows[40:]]):
+        spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(f"{landing}/part={i}")
+    feed = S.read_feed_stream(spark, f"{landing}/*", schema)
+    query = jobs.keep_dedup_user_visit_counts(feed, out, horizon="6 hours")
+    got = sorted(map(tuple, jobs.read_dedup_user_visit_counts(spark, out).collect()))
+    batch = spark.createDataFrame(rows, schema).dropDuplicates(["seq"])
+    assert got == sorted(map(tuple, S.user_visit_counts(batch).collect()))
+    dedup_state = [op for op in query.lastProgress["stateOperators"] if "dedup" in op["operatorName"].lower()]
+    assert dedup_state and dedup_state[0]["numRowsTotal"] < 40

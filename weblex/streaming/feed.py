@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,10 +41,42 @@ def user_visit_counts(lines: DataFrame, line_col: str = "value") -> DataFrame:
     return visits.groupBy("user_id").agg(F.count(F.lit(1)).alias("visits"))
 
 
-def dedup_user_visit_counts(feed: DataFrame, key_col: str = "seq", line_col: str = "value") -> DataFrame:
+def _as_instant(df: DataFrame, time_col: str) -> Column:
+    """``time_col`` as a ``timestamp`` (watermarks need one). A ``timestamp_ntz`` is read as
+    UTC wall-clock time, without going through the session time zone."""
+    if dict(df.dtypes)[time_col] != "timestamp_ntz":
+        return F.col(time_col)
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(time_col)))
+
+
+def dedup_user_visit_counts(
+    feed: DataFrame,
+    key_col: str = "seq",
+    line_col: str = "value",
+    horizon: str | None = None,
+    time_col: str = "arrived_at",
+) -> DataFrame:
     """As ``user_visit_counts``, counting each feed position once: later rows with a position
-    already seen (in this or any earlier micro-batch, or before a restart) are dropped."""
-    return user_visit_counts(feed.dropDuplicates([key_col]), line_col)
+    already seen (in this or any earlier micro-batch, or before a restart) are dropped.
+
+    Without ``horizon`` every position ever seen stays in the state. With a ``horizon`` such
+    as ``"1 day"``, positions leave the state once the feed's arrival times have moved that
+    far past them. A redelivered copy repeats its original ``time_col``, so a copy showing
+    up after that is older than the watermark and is dropped as late. Either way it is
+    counted once. This is exact as long as first deliveries reach the job less than
+    ``horizon`` out of arrival order.
+    """
+    if horizon:
+        firsts = (
+            feed.withColumn("_arrival", _as_instant(feed, time_col))
+            .withWatermark("_arrival", horizon)
+            .dropDuplicatesWithinWatermark([key_col])
+            .drop("_arrival")
+        )
+    else:
+        firsts = feed.dropDuplicates([key_col])
+    return user_visit_counts(firsts, line_col)
 
 
 def quarantined_lines(feed: DataFrame, line_col: str = "value", keep: tuple[str, ...] = ("seq", "arrived_at")) -> DataFrame:

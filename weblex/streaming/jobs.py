@@ -27,10 +27,15 @@ def read_user_visit_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return S.read_latest_snapshot(spark, f"{out_dir}/user_visits").select("user_id", "visits")
 
 
-def keep_dedup_user_visit_counts(feed: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Per-user visit totals counting each feed position (``seq``) once."""
+def keep_dedup_user_visit_counts(
+    feed: DataFrame, out_dir: str, trigger: dict | None = None, horizon: str | None = None
+) -> StreamingQuery:
+    """Per-user visit totals counting each feed position (``seq``) once; ``horizon`` bounds
+    the remembered positions (see ``dedup_user_visit_counts``)."""
     return S.run_complete_snapshots(
-        S.dedup_user_visit_counts(feed), f"{out_dir}/user_visits_dedup", f"{out_dir}/_checkpoints/user_visits_dedup",
+        S.dedup_user_visit_counts(feed, horizon=horizon),
+        f"{out_dir}/user_visits_dedup",
+        f"{out_dir}/_checkpoints/user_visits_dedup",
         trigger=trigger,
     )
 
