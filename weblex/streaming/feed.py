@@ -2,9 +2,10 @@
 
 The operators take any DataFrame, batch or streaming, with one text column per line, so the
 batch and streaming answers come from the same expressions. The runners start a query with
-a checkpoint (state and progress survive stops and executor loss) and an ``availableNow``
-trigger, which processes everything available, in as many micro-batches as the source
-allows, and then stops; running again resumes from the checkpoint.
+a checkpoint (state and progress survive stops and executor loss). By default the trigger
+is ``availableNow``: everything available is processed, in as many micro-batches as the
+source allows, and the query stops; running again resumes from the checkpoint. A
+processing-time trigger keeps the query running on a live feed instead.
 
 Sinks:
 
@@ -15,9 +16,10 @@ Sinks:
 * append-mode results go to a Parquet file sink, whose metadata log makes the output
   exactly-once.
 
-State for per-user counts and for seen feed positions grows with the number of users and
-positions; use the RocksDB state store provider for large state
-(``spark.sql.streaming.stateStore.providerClass``).
+State for per-user counts grows with the number of users, and state for seen feed
+positions with the feed unless a horizon bounds it. Use the RocksDB state store provider
+for large state (``spark.sql.streaming.stateStore.providerClass``). The line-quality
+estimate keeps a single row of state.
 """
 
 from __future__ import annotations
