@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from weblex.session import store_table
+from weblex.session import store_table, store_tables
 from weblex.streaming import feed as S
 from weblex.streaming import jobs
 from weblex.streaming.sinks import append_batch, read_batches, read_latest_batch
@@ -158,3 +158,15 @@ def test_dedup_horizon_bounds_state_and_counts_once(spark, scratch):
     assert got == sorted(map(tuple, S.user_visit_counts(batch).collect()))
     dedup_state = [op for op in query.lastProgress["stateOperators"] if "dedup" in op["operatorName"].lower()]
     assert dedup_state and dedup_state[0]["numRowsTotal"] < 40
+
+
+def test_store_tables_writes_all_and_refuses_existing(spark, scratch):
+    a = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+    b = spark.range(5)
+    stored = store_tables({f"{scratch}/a": (a, ["k"]), f"{scratch}/b": b})
+    assert sorted(map(tuple, stored[f"{scratch}/a"].collect())) == [("a", 1), ("b", 2)]
+    assert stored[f"{scratch}/b"].count() == 5
+    assert os.path.isdir(f"{scratch}/a/k=a")
+    with pytest.raises(Exception):
+        store_tables({f"{scratch}/b": b, f"{scratch}/c": b})
+    assert spark.read.parquet(f"{scratch}/b").count() == 5

@@ -14,7 +14,7 @@ from weblex.operators import audience as A
 from weblex.operators import sketches as S
 from weblex.operators.frames import cached
 from weblex.operators.visits import VISIT_COLUMNS, classify_lines, parse_visits, valid_lines
-from weblex.session import new_run_dir, store_table
+from weblex.session import new_run_dir, store_table, store_tables
 from weblex.sources.logs import read_log_folders
 from weblex.sources.tables import read_table
 
@@ -37,21 +37,21 @@ def site_audience_report_job(lines: DataFrame, sources: DataFrame, out_dir: str)
 
     1. ``line_summary``  – one scan of the raw lines, aggregated map-side to one row per
        ``(site, server, user)`` (non-visits under a null user);
-    2. ``source_counts`` – raw, valid and parsed lines per listed source;
-    3. ``site_user_visits`` and ``user_visits`` – visits per user per site and overall;
-    4. ``report``        – the per-site and all-site report, which is returned.
+    2. from that summary, written side by side: ``source_counts`` (raw, valid and parsed
+       lines per listed source), ``site_user_visits`` (partitioned by site) and
+       ``user_visits``, and ``report``, the per-site and all-site report, which is returned.
     """
     summary = store_table(A.line_user_summary(lines), f"{out_dir}/line_summary")
-    store_table(A.source_line_counts(summary, sources), f"{out_dir}/source_counts")
-    per_site_user = summary.where(F.col("user_id").isNotNull()).groupBy("site", "user_id").agg(
-        F.sum("raw_lines").alias("visits")
-    )
-    per_site_user = store_table(per_site_user, f"{out_dir}/site_user_visits", partition_by=["site"])
-    store_table(
-        per_site_user.groupBy("user_id").agg(F.sum("visits").alias("visits")),
-        f"{out_dir}/user_visits",
-    )
-    return store_table(A.site_audience_report(summary, sources), f"{out_dir}/report")
+    visits = summary.where(F.col("user_id").isNotNull())
+    per_site_user = visits.groupBy("site", "user_id").agg(F.sum("raw_lines").cast("bigint").alias("visits"))
+    per_user = visits.groupBy("user_id").agg(F.sum("raw_lines").cast("bigint").alias("visits"))
+    stored = store_tables({
+        f"{out_dir}/source_counts": A.source_line_counts(summary, sources),
+        f"{out_dir}/site_user_visits": (per_site_user, ["site"]),
+        f"{out_dir}/user_visits": per_user,
+        f"{out_dir}/report": A.site_audience_report(summary, sources),
+    })
+    return stored[f"{out_dir}/report"]
 
 
 def site_audience_report_from_folders(

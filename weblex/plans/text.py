@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from weblex.operators import wordmodels as M
 from weblex.operators.samples import WORD_SAMPLES_SQL, post_tokens, profile_table, word_samples
 from weblex.operators.split import dense_index, split_sql, split_train_test
-from weblex.session import new_run_dir, store_table
+from weblex.session import new_run_dir, store_table, store_tables
 from weblex.sources.tables import read_table, spread_scan
 
 SAMPLE_COLUMNS = ["doc_id", "pos", "word", "label"]
@@ -279,28 +279,31 @@ def emotion_word_classifier_benchmark(posts: DataFrame, stop_words: DataFrame, o
     stats = fitted.stats
     per_word, intercepts, absent = with_all_models(M.words_with_maps(split, fitted.word_maps), fitted)
 
-    store_table(M.naive_bayes_model(fitted.word_maps, stats), f"{out_dir}/model_naive_bayes")
-    store_table(M.decision_tree_model(fitted.counts, stats), f"{out_dir}/model_decision_tree")
-    store_table(M.bernoulli_nb_model(fitted.word_maps, stats, absent), f"{out_dir}/model_bernoulli_nb")
     spark = posts.sparkSession
-    store_table(
-        spark.createDataFrame(
-            [(p, q, b) for (p, q), b in sorted(intercepts.items())], "label_p string, label_q string, intercept double"
-        ),
-        f"{out_dir}/model_svm_intercepts",
+    svm = spark.createDataFrame(
+        [(p, q, b) for (p, q), b in sorted(intercepts.items())], "label_p string, label_q string, intercept double"
     )
-    store_table(M.informative_words(fitted.counts, stats, k=10), f"{out_dir}/informative_words")
-
-    per_word = store_table(per_word, f"{out_dir}/word_predictions")
+    # Model parameters, the informative words and the per-word predictions do not depend on
+    # one another: they are written side by side.
+    stored = store_tables({
+        f"{out_dir}/model_naive_bayes": M.naive_bayes_model(fitted.word_maps, stats),
+        f"{out_dir}/model_decision_tree": M.decision_tree_model(fitted.counts, stats),
+        f"{out_dir}/model_bernoulli_nb": M.bernoulli_nb_model(fitted.word_maps, stats, absent),
+        f"{out_dir}/model_svm_intercepts": svm,
+        f"{out_dir}/informative_words": M.informative_words(fitted.counts, stats, k=10),
+        f"{out_dir}/word_predictions": per_word,
+    })
+    per_word = stored[f"{out_dir}/word_predictions"]
     scored = M.attach_predictions(split, per_word)
     test = scored.where(~F.col("is_train"))
+    outputs = {}
     for model in M.MODEL_NAMES:
         extra = [F.col(f"{model}_posterior").alias("posterior")] if f"{model}_posterior" in per_word.columns else []
-        store_table(
-            test.select(*SAMPLE_COLUMNS, F.col(model).alias("prediction"), *extra),
-            f"{out_dir}/test_predictions_{model}",
+        outputs[f"{out_dir}/test_predictions_{model}"] = test.select(
+            *SAMPLE_COLUMNS, F.col(model).alias("prediction"), *extra
         )
-    accuracy = store_table(M.accuracy_by_split(scored), f"{out_dir}/model_accuracy")
+    outputs[f"{out_dir}/model_accuracy"] = M.accuracy_by_split(scored)
+    accuracy = store_tables(outputs)[f"{out_dir}/model_accuracy"]
     return accuracy.where(F.col("split") == "test").select("model", "correct", "total", "accuracy")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,3 +103,28 @@ def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
     # Partition columns come back last; restore the written column order.
     return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+# Independent table writes submitted at once by ``store_tables``.
+PARALLEL_WRITES = 4
+
+
+def store_tables(
+    tables: dict[str, DataFrame | tuple[DataFrame, list[str]]], parallel: int = PARALLEL_WRITES
+) -> dict[str, DataFrame]:
+    """Store several independent tables (``path -> frame`` or ``path -> (frame, partition
+    columns)``) as ``store_table`` does, with up to ``parallel`` Spark jobs submitted at once;
+    returns the tables read back, by path.
+
+    Small jobs spend much of their time in planning and scheduling. Running independent ones
+    side by side keeps the executors busy meanwhile; large ones simply share the cluster.
+    The first failure is raised once all writes have ended.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {path: pool.submit(_store_one, path, spec) for path, spec in tables.items()}
+        return {path: future.result() for path, future in futures.items()}
+
+
+def _store_one(path: str, spec: DataFrame | tuple[DataFrame, list[str]]) -> DataFrame:
+    df, partition_by = spec if isinstance(spec, tuple) else (spec, None)
+    return store_table(df, path, partition_by=partition_by)
