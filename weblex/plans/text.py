@@ -8,6 +8,7 @@ which cuts the lineage between the stages and lets every model start from stored
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -229,8 +230,13 @@ def with_all_models(word_maps: DataFrame, fitted: FittedCounts) -> tuple[DataFra
     Returns the frame, the SVM intercepts and the Bernoulli absent-word sums.
     """
     stats = fitted.stats
-    absent = M.bernoulli_absent_sums(fitted.counts, stats)
-    intercepts = M.collect_intercepts(M.svm_pair_intercepts(fitted.word_maps, stats))
+    # Two small, independent aggregates over the stored count tables, run side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        absent = pool.submit(M.bernoulli_absent_sums, fitted.counts, stats)
+        intercepts = pool.submit(
+            lambda: M.collect_intercepts(M.svm_pair_intercepts(fitted.word_maps, stats))
+        )
+        absent, intercepts = absent.result(), intercepts.result()
     df = M.with_count_vector(word_maps, stats)
     df = M.add_naive_bayes(df, stats)
     df = M.add_decision_tree(df, stats)
