@@ -102,17 +102,18 @@ def quarantine_job(lines: DataFrame, out_dir: str) -> DataFrame:
     visit_cols = ["line_id", "site", "server", *VISIT_COLUMNS]
     with cached(classify_lines(lines)) as rows:
         accepted = F.col("reason").isNull()
+        # The first write fills the cache; the other two then read it side by side.
         store_table(rows.where(accepted).select(*visit_cols), f"{out_dir}/visits", partition_by=["site"])
-        rejected = store_table(
-            rows.where(~accepted).select("line_id", "site", "server", "line", "reason"), f"{out_dir}/quarantine"
-        )
         report = rows.groupBy("site", "server").agg(
             F.count(F.lit(1)).alias("rows_read"),
             F.count_if(accepted).alias("accepted"),
             F.count_if(~accepted).alias("rejected"),
         )
-        store_table(report, f"{out_dir}/source_report")
-    return rejected
+        stored = store_tables({
+            f"{out_dir}/quarantine": rows.where(~accepted).select("line_id", "site", "server", "line", "reason"),
+            f"{out_dir}/source_report": report,
+        })
+    return stored[f"{out_dir}/quarantine"]
 
 
 def run_quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
