@@ -170,3 +170,10 @@ def test_store_tables_writes_all_and_refuses_existing(spark, scratch):
     with pytest.raises(Exception):
         store_tables({f"{scratch}/b": b, f"{scratch}/c": b})
     assert spark.read.parquet(f"{scratch}/b").count() == 5
+
+
+def test_feed_without_visits_reads_as_empty(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    _land(landing, 0, [LINES[4], LINES[5], LINES[6]])  # an invalid, a blank and an unparsed line
+    jobs.keep_user_visit_counts(S.stream_lines(spark, "text", path=landing), out)
+    assert jobs.read_user_visit_counts(spark, out).count() == 0

@@ -182,9 +182,10 @@ def run_complete_snapshots(
     return start_query(writer, trigger)
 
 
-def read_latest_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest snapshot written by ``run_complete_snapshots``."""
-    return read_latest_batch(spark, table_dir)
+def read_latest_snapshot(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame:
+    """The newest snapshot written by ``run_complete_snapshots`` (empty with ``schema`` when
+    every result so far had no rows)."""
+    return read_latest_batch(spark, table_dir, schema)
 
 
 def run_append(result: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:

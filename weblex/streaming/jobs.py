@@ -24,7 +24,9 @@ def keep_user_visit_counts(
 
 
 def read_user_visit_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return S.read_latest_snapshot(spark, f"{out_dir}/user_visits").select("user_id", "visits")
+    return S.read_latest_snapshot(spark, f"{out_dir}/user_visits", "user_id string, visits bigint").select(
+        "user_id", "visits"
+    )
 
 
 def keep_dedup_user_visit_counts(
@@ -41,7 +43,9 @@ def keep_dedup_user_visit_counts(
 
 
 def read_dedup_user_visit_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return S.read_latest_snapshot(spark, f"{out_dir}/user_visits_dedup").select("user_id", "visits")
+    return S.read_latest_snapshot(spark, f"{out_dir}/user_visits_dedup", "user_id string, visits bigint").select(
+        "user_id", "visits"
+    )
 
 
 def divert_quarantine(feed: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
@@ -96,4 +100,6 @@ def keep_site_user_visits(rows: DataFrame, out_dir: str, trigger: dict | None =
 
 
 def read_site_user_visits(spark: SparkSession, out_dir: str) -> DataFrame:
-    return S.read_latest_snapshot(spark, f"{out_dir}/site_user_visits").select("site", "user_id", "visits")
+    return S.read_latest_snapshot(
+        spark, f"{out_dir}/site_user_visits", "site string, user_id string, visits bigint"
+    ).select("site", "user_id", "visits")

@@ -33,24 +33,40 @@ def _one_attempt_per_batch(rows: DataFrame) -> DataFrame:
     return rows.select(*BATCH_COLUMNS).distinct().groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
 
 
+def _read(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The table's rows, or None when no batch has written any yet (Spark writes no files
+    for an empty batch)."""
+    try:
+        return spark.read.parquet(table_dir)
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return None
+        raise
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """All rows of the table, each batch counted once; an empty table if nothing was written.
 
     The list of chosen attempts has one row per micro-batch, so it is joined, not collected.
     """
-    try:
-        rows = spark.read.parquet(table_dir)
-    except Exception as error:  # a table no batch has written to yet
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return spark.createDataFrame([], schema)
-        raise
+    rows = _read(spark, table_dir)
+    if rows is None:
+        return spark.createDataFrame([], schema)
     columns = [c for c in rows.columns if c not in BATCH_COLUMNS]
     return rows.join(_one_attempt_per_batch(rows), BATCH_COLUMNS).select(*columns)
 
 
-def read_latest_batch(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The rows of the newest batch (one attempt), as complete-mode snapshots need."""
-    rows = spark.read.parquet(table_dir)
+def read_latest_batch(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame:
+    """The rows of the newest batch (one attempt), as complete-mode snapshots need.
+
+    With ``schema``, a table that no batch has written to yet reads as empty: a complete
+    result with no rows is written as no files.
+    """
+    rows = _read(spark, table_dir)
+    if rows is None:
+        if schema is None:
+            raise FileNotFoundError(f"no batch has been written to {table_dir}")
+        return spark.createDataFrame([], schema)
     latest = rows.agg(F.max("batch_id").alias("batch_id"))
     newest = rows.join(latest, "batch_id")
     chosen = newest.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
