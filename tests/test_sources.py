@@ -15,8 +15,9 @@ from weblex.plans.incremental import (
     read_totals,
 )
 from weblex.sources.csv import read_labeled_csv, write_labeled_csv
-from weblex.sources.logs import read_log_folders
+from weblex.sources.logs import read_log_folders, read_log_stream
 from weblex.sources.tables import LOG_SOURCES_SCHEMA, POSTS_SCHEMA, spread_scan
+from weblex.streaming.jobs import keep_site_user_visits, read_site_user_visits
 
 # Made-up export rows for the test: quotes, commas, line breaks, tabs, spaces, U+FFFD, a
 # 64-bit id and nulls.
@@ -122,3 +123,16 @@ def test_report_from_raw_folders(spark, scratch):
     report = site_audience_report_from_folders(spark, sources, root, f"{scratch}/out")
     rows = {r["site"]: tuple(r)[1:] for r in report.collect()}
     assert rows == {"com": (5, 3, 3, 2), "tv": (0, 0, 0, 0), None: (5, 3, 3, 2)}
+
+
+def test_site_counts_stream_from_landed_folders(spark, scratch):
+    root, out = f"{scratch}/raw", f"{scratch}/out"
+    for _, _, _, path, _ in SOURCES:
+        os.makedirs(f"{root}/{path}")
+    sources = spark.createDataFrame(SOURCES, LOG_SOURCES_SCHEMA)
+    _write(f"{root}/access/com/server1.log/day1.txt", [LINE_A, LINE_A, LINE_BAD], 1_700_000_001)
+    keep_site_user_visits(read_log_stream(spark, sources, root), out)
+    _write(f"{root}/access/tv/server1.log/day2.txt", [LINE_A, LINE_B], 1_700_000_002)
+    keep_site_user_visits(read_log_stream(spark, sources, root), out)
+    got = sorted(map(tuple, read_site_user_visits(spark, out).collect()))
+    assert got == [("com", "ana", 2), ("tv", "ana", 1), ("tv", "bo", 1)]
