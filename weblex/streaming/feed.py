@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weblex.functions.logline import is_valid_line, rejection_reason, visit_user
+from weblex.functions.logline import event_time_utc, is_valid_line, rejection_reason, visit_user
 from weblex.operators.visits import parse_visits
 from weblex.streaming.sinks import append_batch, read_latest_batch
 
@@ -136,6 +136,20 @@ def finish_line_quality_estimate(totals: DataFrame) -> DataFrame:
     )
 
 
+def hourly_visits(lines: DataFrame, line_col: str = "value") -> DataFrame:
+    """``hour, visits``: visits per UTC hour of the visits' own time.
+
+    The state is one row per hour, so it grows by 24 rows a day whatever the traffic, and
+    no watermark is needed: a line arriving days late still lands in its own hour. Visits
+    whose raw time is not a real time fall under ``hour`` null; ``window()`` would drop
+    them, so the hour is cut from the time directly.
+    """
+    visits = parse_visits(lines, line_col=line_col, keep=())
+    event = event_time_utc("ts_raw")
+    hour = F.timestamp_add("SECOND", -(F.minute(event) * 60 + F.second(event)), event)
+    return visits.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).cast("bigint").alias("visits"))
+
+
 def site_user_visit_counts(rows: DataFrame, line_col: str = "line") -> DataFrame:
     """``site, user_id, visits`` from collected log rows."""
     visits = parse_visits(rows, line_col=line_col, keep=("site",))

@@ -91,6 +91,20 @@ def read_line_quality_estimate(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def keep_hourly_visits(lines: DataFrame, out_dir: str, line_col: str = "value", trigger: dict | None = None) -> StreamingQuery:
+    """Visits per UTC hour of their own time, from any stream with one text column per line."""
+    return S.run_complete_snapshots(
+        S.hourly_visits(lines, line_col), f"{out_dir}/hourly_visits", f"{out_dir}/_checkpoints/hourly_visits",
+        trigger=trigger,
+    )
+
+
+def read_hourly_visits(spark: SparkSession, out_dir: str) -> DataFrame:
+    return S.read_latest_snapshot(spark, f"{out_dir}/hourly_visits", "hour timestamp_ntz, visits bigint").select(
+        "hour", "visits"
+    )
+
+
 def keep_site_user_visits(rows: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Per-site, per-user visit totals from a stream of collected log rows."""
     return S.run_complete_snapshots(
