@@ -177,3 +177,17 @@ def test_feed_without_visits_reads_as_empty(spark, scratch):
     _land(landing, 0, [LINES[4], LINES[5], LINES[6]])  # an invalid, a blank and an unparsed line
     jobs.keep_user_visit_counts(S.stream_lines(spark, "text", path=landing), out)
     assert jobs.read_user_visit_counts(spark, out).count() == 0
+
+
+def test_hourly_visits_keep_late_and_unreal_times(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    # Made-up lines: two hours, then a line for the first hour arriving after a restart, and
+    # a month-13 time that only the shape check accepts.
+    _land(landing, 0, ["2026-03-04T09:15:02+08:00[1][10.0.0.1][ana][/a]",
+                       "2026-03-04T10:15:02+08:00[1][10.0.0.1][bo][/a]"])
+    jobs.keep_hourly_visits(S.stream_lines(spark, "text", path=landing), out)
+    _land(landing, 2, ["2026-03-04T09:59:59+08:00[1][10.0.0.1][cy][/a]",
+                       "2026-13-04T09:15:02+08:00[1][10.0.0.1][dee][/a]"])
+    jobs.keep_hourly_visits(S.stream_lines(spark, "text", path=landing), out)
+    got = sorted(map(tuple, jobs.read_hourly_visits(spark, out).collect()), key=str)
+    assert got == sorted([(dt.datetime(2026, 3, 4, 1), 2), (dt.datetime(2026, 3, 4, 2), 1), (None, 1)], key=str)
