@@ -87,3 +87,14 @@ def test_rolling_active_users_within_five_percent(spark, data_dir):
         for back in range(7):
             exact |= by_site_day.get((r["site"], r["day"] - dt.timedelta(days=back)), set())
         assert abs(r["users_estimate"] - len(exact)) <= 0.05 * len(exact)
+
+
+def test_heavy_users_with_one_dominant_user(spark):
+    # Made-up visits: one user with a third of all visits, one at exactly 1%, one just
+    # under, and 1,000 light users.
+    rows = [("hot",)] * 2000 + [("edge",)] * 60 + [("under",)] * 55 + [(f"u{i}",) for i in range(1000)]
+    rows += [("",)] * (6000 - len(rows))
+    visits = spark.createDataFrame(rows, "user_id string").repartition(7)
+    got = {r["user_id"]: r["share"] for r in S.approx_heavy_users(visits).collect()}
+    assert set(got) == {"hot", "edge", ""}
+    assert got["hot"] == pytest.approx(2000 / 6000) and got["edge"] == pytest.approx(0.01)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblex.functions.logline import event_time_utc
+from weblex.session import checked_broadcast, collect_bounded
 
 # HLL with 2^16 registers: about 0.4% relative standard error.
 HLL_LG_K = 16
@@ -91,17 +92,28 @@ def approx_user_visit_quantiles(
 
 
 def approx_heavy_users(visits: DataFrame, share: float = HEAVY_USER_SHARE) -> DataFrame:
-    """Users with at least ``share`` of all visits, with their share.
+    """Users with at least ``share`` of all visits, with their exact share.
 
-    Per-user counts come from a map-side combined aggregation, so even a user holding a third
-    of all visits is one row per task before the shuffle; the total is a scalar subquery. The
-    shares reported are exact.
+    Two passes, neither of which shuffles one row per user:
+
+    1. ``freqItems`` keeps at most ``2 / share`` counters per partition and merges them. It
+       returns every user above half of ``share``, plus possibly some others, and never
+       more than ``2 / share`` candidates.
+    2. Only the candidates are counted exactly: a size-checked broadcast join, then a hash
+       aggregate that combines map-side, so even a user with a third of all visits is one
+       row per task. The total is a scalar subquery.
     """
-    per_user = visits.groupBy("user_id").agg(F.count(F.lit(1)).alias("visits"))
+    support = share / 2
+    (row,) = collect_bounded(visits.select("user_id").stat.freqItems(["user_id"], support), 1, "frequent-item rows")
+    candidates = visits.sparkSession.createDataFrame(
+        [(u,) for u in sorted({u for u in row[0] if u is not None})], "user_id string"
+    )
+    limit = int(2 / share) + 1
+    counts = visits.select("user_id").join(checked_broadcast(candidates, limit), "user_id").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("visits")
+    )
     total = visits.agg(F.count(F.lit(1)).cast("double").alias("total"))
-    return per_user.select(
-        "user_id", (F.col("visits") / total.scalar()).alias("share")
-    ).where(F.col("share") >= share)
+    return counts.select("user_id", (F.col("visits") / total.scalar()).alias("share")).where(F.col("share") >= share)
 
 
 # Days in a rolling active-user window, the day itself included.
