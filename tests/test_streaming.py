@@ -191,3 +191,17 @@ def test_hourly_visits_keep_late_and_unreal_times(spark, scratch):
     jobs.keep_hourly_visits(S.stream_lines(spark, "text", path=landing), out)
     got = sorted(map(tuple, jobs.read_hourly_visits(spark, out).collect()), key=str)
     assert got == sorted([(dt.datetime(2026, 3, 4, 1), 2), (dt.datetime(2026, 3, 4, 2), 1), (None, 1)], key=str)
+
+
+def test_partly_committed_attempt_is_not_chosen(spark, scratch):
+    table = f"{scratch}/table"
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v long")
+    append_batch(rows, table, 0)
+    # Part of a re-run of batch 0 left in place by a crash during its commit; its made-up
+    # attempt id sorts first.
+    rows.limit(1).withColumn("batch_id", F.lit(0).cast("long")).withColumn("attempt", F.lit("0000")).write.mode(
+        "append"
+    ).partitionBy("batch_id", "attempt").parquet(table)
+    expected = [("a", 1), ("b", 2), ("c", 3)]
+    assert sorted(map(tuple, read_batches(spark, table, "k string, v long").collect())) == expected
+    assert sorted(map(tuple, read_latest_batch(spark, table).collect())) == expected

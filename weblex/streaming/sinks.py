@@ -2,9 +2,11 @@
 
 A micro-batch can run more than once: after a failure, the query re-runs its last batch from
 the checkpoint. Every run of a batch appends its rows under its own folder
-``batch_id=<N>/attempt=<id>``. Spark's commit protocol makes each write visible only when
-its job commits. Readers keep one committed attempt per batch, so a re-run batch is never
-counted twice, and nothing written earlier is overwritten or removed.
+``batch_id=<N>/attempt=<id>``. Readers keep one attempt per batch: the one with the most
+rows. A re-run batch reads the same checkpointed input and writes the same rows, so a write
+left partly in place by a crash in the middle of its commit holds fewer rows than a complete
+one and is never chosen; complete attempts are identical. A re-run batch is never counted
+twice, and nothing written earlier is overwritten or removed.
 """
 
 from __future__ import annotations
@@ -29,8 +31,13 @@ def append_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
 
 
 def _one_attempt_per_batch(rows: DataFrame) -> DataFrame:
-    """The (batch_id, attempt) pairs to read: the first committed attempt of every batch."""
-    return rows.select(*BATCH_COLUMNS).distinct().groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    """The (batch_id, attempt) pairs to read: the attempt with the most rows in every batch,
+    the first by id among equals. Only the partition columns are read, so Parquet answers
+    the row counts from file footers; the result has one row per micro-batch."""
+    sizes = rows.groupBy(*BATCH_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    most = sizes.groupBy("batch_id").agg(F.max("n").alias("most"))
+    chosen = sizes.join(most, "batch_id").where(F.col("n") == F.col("most"))
+    return chosen.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
 
 
 def _read(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -69,6 +76,5 @@ def read_latest_batch(spark: SparkSession, table_dir: str, schema: str | None =
         return spark.createDataFrame([], schema)
     latest = rows.agg(F.max("batch_id").alias("batch_id"))
     newest = rows.join(latest, "batch_id")
-    chosen = newest.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     columns = [c for c in rows.columns if c not in BATCH_COLUMNS]
-    return newest.join(chosen, BATCH_COLUMNS).select(*columns)
+    return newest.join(_one_attempt_per_batch(newest), BATCH_COLUMNS).select(*columns)
