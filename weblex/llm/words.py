@@ -6,8 +6,8 @@ import numpy as np
 import xxhash
 
 SHINGLE_WORDS = 5
-# Entries a per-worker memo may hold before it is emptied, which bounds its memory.
-MEMO_ENTRIES = 800_000
+# Entries in each half of a per-worker memo, which bounds its memory.
+MEMO_ENTRIES = 225_000
 # Longer keys are computed each time instead of being kept.
 MEMO_KEY_LENGTH = 64
 
@@ -17,16 +17,24 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Memo(dict):
-    """A dictionary that computes missing entries and never outgrows ``MEMO_ENTRIES``."""
+    """A dictionary that computes missing entries and keeps those used lately.
+
+    When ``MEMO_ENTRIES`` are held they become the older half, which only gives back what is
+    asked for again; so no more than twice as many are ever kept.
+    """
 
     def __init__(self, compute):
         super().__init__()
         self.compute = compute
+        self.older = {}
 
     def __missing__(self, key):
-        value = self.compute(key)
+        value = self.older.pop(key, None)
+        if value is None:
+            value = self.compute(key)
         if len(key) <= MEMO_KEY_LENGTH:
             if len(self) >= MEMO_ENTRIES:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value
