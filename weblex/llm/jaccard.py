@@ -4,8 +4,8 @@ Two similar sets differ in few elements. So if the universe of hashes is cut int
 than that, some segment holds the same elements of both. Sets are keyed by what each of their
 segments holds, in the partition made for their size band and in that of the next smaller band.
 Where it takes fewer keys, a band uses half as many segments with one-deletion neighbourhoods,
-which also match when one element differs. Sets that share a key are candidates; a comparison
-of element counts drops most wrong ones, and the sets themselves decide.
+which also match when one element differs. Sets that share a key are candidates; a bound on
+their difference from small bit maps drops most wrong ones, and the sets themselves decide.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from weblex.session import new_run_dir, store_table
 
 # Sets are linked when 100 * intersection >= PERCENT * union.
 PERCENT = 75
-PROFILE_BUCKETS = 64
+LEAST_PARITY_BITS = 64
 # Keys that one task compares at a time; the number of groups grows with the input.
 GROUP_KEYS = 2_000_000
 LEAST_GROUPS = 64
@@ -98,22 +98,39 @@ def set_id(elements: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(elements.tobytes())
 
 
+def parity_bits(elements: np.ndarray) -> bytes:
+    """For each bucket of hashes, whether it holds an odd number of elements.
+
+    There are at least as many buckets as elements, and always a power of two.
+    """
+    bits = max(LEAST_PARITY_BITS, 1 << max(0, len(elements) - 1).bit_length())
+    places = (elements & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """Elements in which two sets differ at least: each changes one bit of the parity."""
+    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    while len(x) > len(y):
+        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _members(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
         elements = shingle_set(text)
-        places = (elements >> np.uint64(58)).astype(np.int64)
-        counts = np.bincount(places, minlength=PROFILE_BUCKETS)
-        profile = np.minimum(counts, 65535).astype("<u2").tobytes()
         name = int(np.uint64(set_id(elements)).astype(np.int64)) if len(elements) else None
-        rows.append((name, len(elements), profile))
-    names, sizes, profiles = zip(*rows) if rows else ((), (), ())
+        rows.append((name, len(elements), parity_bits(elements)))
+    names, sizes, parities = zip(*rows) if rows else ((), (), ())
     return pd.DataFrame(
         # A plain column of integers and nulls would turn into floats and lose digits.
         {
             "set_id": pd.array(names, "Int64"),
             "n_shingles": pd.array(sizes, "int64"),
-            "profile": pd.Series(profiles, dtype=object),
+            "parity": pd.Series(parities, dtype=object),
         }
     )
 
@@ -205,16 +222,10 @@ def candidate_pairs(blocks: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": names[pair >> 32], "b": names[pair & 0xFFFFFFFF]})
 
 
-def _close_profiles(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Whether bucket counts allow a link: the sets differ at least as much as their counts."""
-    if not len(a):
-        return pd.Series([], dtype=bool)
-    x = np.frombuffer(b"".join(a), "<u2").reshape(len(a), -1).astype(np.int64)
-    y = np.frombuffer(b"".join(b), "<u2").reshape(len(b), -1).astype(np.int64)
-    # Intersection and union are at best these sums of smaller and larger counts.
-    return pd.Series(
-        100 * np.minimum(x, y).sum(axis=1) >= PERCENT * np.maximum(x, y).sum(axis=1)
-    )
+def _may_link(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+    """Whether sets with these parities and this sum of sizes can be similar enough."""
+    differ = np.fromiter(map(least_difference, a, b), np.int64, len(a))
+    return pd.Series((100 + PERCENT) * differ <= (100 - PERCENT) * sizes.to_numpy())
 
 
 def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -237,7 +248,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
     documents = documents.select("doc_id", "text")
-    describe = F.pandas_udf(_members, "struct<set_id: bigint, n_shingles: bigint, profile: binary>")
+    describe = F.pandas_udf(_members, "struct<set_id: bigint, n_shingles: bigint, parity: binary>")
     members = documents.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), describe("text").alias("found")
     ).select("doc_id", "text_hash", "found.*")
@@ -252,12 +263,13 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
         .distinct()
     )
     sets = members.where("set_id is not null").groupBy("set_id")
-    sets = sets.agg(F.min(F.struct("doc_id", "text_hash", "profile")).alias("one"))
-    close = F.pandas_udf(_close_profiles, "boolean")
+    sets = sets.agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "parity")).alias("one"))
+    may_link = F.pandas_udf(_may_link, "boolean")
+    small = sets.select("set_id", "one.n_shingles", "one.parity")
     pairs = (
-        candidates.join(sets.select(F.col("set_id").alias("a"), F.col("one.profile").alias("p")), "a")
-        .join(sets.select(F.col("set_id").alias("b"), F.col("one.profile").alias("q")), "b")
-        .where(close("p", "q"))
+        candidates.join(small.toDF("a", "size_a", "bits_a"), "a")
+        .join(small.toDF("b", "size_b", "bits_b"), "b")
+        .where(may_link("bits_a", "bits_b", F.col("size_a") + F.col("size_b")))
         .select("a", "b")
     )
     pairs = store_table(pairs, f"{folder}/pairs")
