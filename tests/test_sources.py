@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from weblex.plans.incremental import (
     read_ingested_visits,
     read_totals,
 )
+from weblex.session import store_table
 from weblex.sources.csv import read_labeled_csv, write_labeled_csv
 from weblex.sources.logs import read_log_folders, read_log_stream
 from weblex.sources.tables import LOG_SOURCES_SCHEMA, POSTS_SCHEMA, spread_scan
@@ -136,3 +138,45 @@ def test_site_counts_stream_from_landed_folders(spark, scratch):
     keep_site_user_visits(read_log_stream(spark, sources, root), out)
     got = sorted(map(tuple, read_site_user_visits(spark, out).collect()))
     assert got == [("com", "ana", 2), ("tv", "ana", 1), ("tv", "bo", 1)]
+
+
+def test_landed_files_survive_age_order_and_missing_folders(spark, scratch):
+    """One checkpoint reads old files, a reordered list, a new source and one without a folder."""
+    schema = "source_id int, site string, server string, path string"
+    rows = [(1, "007", "s1", "a/one"), (2, "tv", "s1", "b/two"), (3, "m", "s1", "gone")]
+
+    def land(path: str, name: str, days_old: int) -> None:
+        os.makedirs(f"{scratch}/raw/{path}", exist_ok=True)
+        file = f"{scratch}/raw/{path}/{name}"
+        with open(file, "w") as out:
+            out.write(f"{name}\n")
+        past = time.time() - days_old * 86400
+        os.utime(file, (past, past))
+
+    def run(listed: list) -> None:
+        lines = read_log_stream(spark, spark.createDataFrame(listed, schema), f"{scratch}/raw")
+        query = (
+            lines.writeStream.format("parquet")
+            .option("checkpointLocation", f"{scratch}/state")
+            .trigger(availableNow=True)
+            .start(f"{scratch}/out")
+        )
+        query.awaitTermination()
+
+    land("a/one", "new.txt", 0)
+    run(rows[:1])
+    land("a/one", "old.txt", 30)
+    land("b/two", "late.txt", 9)
+    run(rows[::-1])
+    found = spark.read.parquet(f"{scratch}/out").collect()
+    expected = [("007", "s1", "new.txt"), ("007", "s1", "old.txt"), ("tv", "s1", "late.txt")]
+    assert sorted((r.site, r.server, r.line) for r in found) == expected
+    listed = spark.createDataFrame(rows, schema)
+    assert read_log_folders(spark, listed, f"{scratch}/raw").count() == 3
+    assert read_log_folders(spark, listed, f"{scratch}/nothing").count() == 0
+
+
+def test_stored_tables_keep_types_and_emptiness(spark, scratch):
+    rows = spark.createDataFrame([("007", 1)], "site string, n int")
+    assert store_table(rows, f"{scratch}/some", ["site"]).collect() == rows.collect()
+    assert store_table(rows.limit(0), f"{scratch}/none", ["site"]).count() == 0

@@ -304,7 +304,7 @@ def bernoulli_nb_predict(
 
 
 def svm_c_prime(stats: LabelStats, c: float = SVM_C, gamma: float | None = None) -> float:
-    gamma = 1.0 / stats.vocab_size if gamma is None else gamma
+    gamma = 1.0 / max(1, stats.vocab_size) if gamma is None else gamma
     return c * (1.0 - math.exp(-2.0 * gamma))
 
 

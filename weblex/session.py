@@ -101,8 +101,9 @@ def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    # Partition columns come back last; restore the written column order.
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    # Partition columns come back last; restore the written column order. The schema keeps the
+    # types of partition columns and lets a table without rows be read.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 # Independent table writes submitted at once by ``store_tables``.
