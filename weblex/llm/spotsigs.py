@@ -30,8 +30,13 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def short_hash(*values: Column) -> Column:
+    """32-bit hash of the values."""
+    return F.shiftright(F.xxhash64(*values), 32).cast("int")
+
+
 def with_signature(documents: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the sorted distinct 32-bit hashes of the spots in column ``text`` as ``name``.
+    """Add the sorted distinct 32-bit hashes (int) of the spots in column ``text`` as ``name``.
 
     A text without any spot has one hash, that of all its words; a null or empty text has the
     hash of no words.
@@ -41,12 +46,12 @@ def with_signature(documents: DataFrame, text: str, name: str) -> DataFrame:
 
     def spot(place: Column) -> Column:
         after = F.filter(F.slice(words, place + 2, REACH), lambda word: ~word.isin(ANCHORS))
-        return F.pmod(F.xxhash64(F.get(words, place), F.slice(after, 1, CHAIN)), F.lit(1 << 32))
+        return short_hash(F.get(words, place), F.slice(after, 1, CHAIN))
 
     places = F.filter(
         F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i).isin(ANCHORS)
     )
-    whole = F.array(F.pmod(F.xxhash64(words), F.lit(1 << 32)))
+    whole = F.array(short_hash(words))
     spots = F.array_sort(F.array_distinct(F.transform(places, spot)))
     return (
         documents.select("*", once(split).alias("_words"))
@@ -58,7 +63,9 @@ def with_signature(documents: DataFrame, text: str, name: str) -> DataFrame:
 
 def fingerprint(signature: Column) -> Column:
     """The signature as text: eight hexadecimal digits for each spot."""
-    return F.array_join(F.transform(signature, lambda x: F.lower(F.lpad(F.hex(x), 8, "0"))), "")
+    return F.array_join(
+        F.transform(signature, lambda x: F.lower(F.right(F.hex(x + F.lit(1 << 32)), F.lit(8)))), ""
+    )
 
 
 def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
@@ -72,20 +79,29 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     return F.when((bound >= least) & (exact >= least), exact).otherwise(0.0)
 
 
+def text_key() -> list[Column]:
+    """Two columns without nulls, ``id_key`` and ``text_hash``, that tell different rows apart."""
+    return [
+        F.coalesce("doc_id", F.lit(0)).alias("id_key"),
+        F.xxhash64(F.col("doc_id").isNull(), "text").alias("text_hash"),
+    ]
+
+
 def next_documents(documents: DataFrame) -> DataFrame:
     """The document after each by ascending ``doc_id``; the first follows the last.
 
-    Returns ``doc_id``, ``text_hash``, ``n_chars``, ``next_id`` and ``next_hash``. A null id
+    Returns ``doc_id``, ``n_chars``, and the keys of each document (``id_key``, ``text_hash``)
+    and of the next (``next_key``, ``next_hash``). A null id
     comes first, equal ids are ordered by the hash of their text, and repeated rows are one.
     Only ids and lengths are sorted: in ranges, each of which then meets the head of the next.
     """
     spark = documents.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = ("doc_id", "text_hash")
+    order = ("doc_id", "text_hash", "id_key")
     ranged = (
         documents.select(
             "doc_id",
-            F.xxhash64("text").alias("text_hash"),
+            *text_key(),
             F.length(F.coalesce("text", F.lit(""))).alias("n_chars"),
         )
         .distinct()
@@ -107,7 +123,7 @@ def next_documents(documents: DataFrame) -> DataFrame:
         .select(
             *order,
             "n_chars",
-            F.col("follower.doc_id").alias("next_id"),
+            F.col("follower.id_key").alias("next_key"),
             F.col("follower.text_hash").alias("next_hash"),
         )
     )
@@ -121,34 +137,27 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     ``next_signature``. A null text counts as empty; repeated rows give a row each. Other
     columns are left out.
     """
-    signed = documents.select(
-        "doc_id",
-        F.xxhash64("text").alias("text_hash"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
+    texts = documents.select(*text_key(), F.coalesce("text", F.lit("")).alias("text"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     pairs = next_documents(documents).withColumnsRenamed(
-        {"doc_id": "this_id", "text_hash": "this_hash"}
+        {"id_key": "this_key", "text_hash": "this_hash"}
     )
-    follows = F.col("doc_id").eqNullSafe(F.col("next_id")) & (
-        F.col("text_hash") == F.col("next_hash")
-    )
-    starts = with_signature(
-        signed.dropDuplicates(["doc_id", "text_hash"]).join(pairs, follows),
-        "text",
-        "next_signature",
-    ).select(
-        "this_id",
-        "this_hash",
-        "n_chars",
-        F.substring("text", F.lit(1), half).alias("start"),
-        "next_signature",
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("this_id")) & (
-        F.col("text_hash") == F.col("this_hash")
+    follows = (F.col("id_key") == F.col("next_key")) & (F.col("text_hash") == F.col("next_hash"))
+    starts = (
+        with_signature(texts.join(pairs, follows), "text", "next_signature")
+        .select(
+            F.col("this_key").alias("id_key"),
+            F.col("this_hash").alias("text_hash"),
+            "doc_id",
+            "n_chars",
+            F.substring("text", F.lit(1), half).alias("start"),
+            "next_signature",
+        )
+        # A repeated next document comes more than once.
+        .dropDuplicates(["id_key", "text_hash"])
     )
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), "start")
-    joined = signed.join(starts, same).withColumn("edited", edited)
+    joined = texts.join(starts, ["id_key", "text_hash"]).withColumn("edited", edited)
     compared = with_signature(with_signature(joined, "text", "signature"), "edited", "edited_signature")
     return compared.select(
         "doc_id", "n_chars", "edited", "signature", "edited_signature", "next_signature"
