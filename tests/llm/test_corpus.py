@@ -4,6 +4,7 @@ import datetime
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from weblex.llm import (
@@ -32,6 +33,48 @@ def frame(spark, texts: list):
     return spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts, 1)], SCHEMA)
 
 
+def groups_by_brute_force(texts: list) -> dict[int, int]:
+    sets = [set(shingle_set(text).tolist()) for text in texts]
+    groups = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and b and 100 * len(a & b) >= 75 * len(a | b):
+                groups = [groups[j] if g == groups[i] else g for g in groups]
+    return {i + 1: groups.index(g) + 1 for i, g in enumerate(groups)}
+
+
+def test_near_duplicates_among_many_copies_of_a_missing_text(spark):
+    """All differ from one text in a word, and are similar only where those words are close."""
+    draw, base, texts = random.Random(8), words(0, 60), []
+    for number in range(240):
+        copy = list(base)
+        copy[draw.choice([*range(8, 15), *range(19, 26), *range(31, 38), *range(43, 50)])] = f"new{number}"
+        texts.append(" ".join(copy))
+    expected = groups_by_brute_force(texts)
+    assert len(set(expected.values())) == 4
+    found = jaccard.group_near_duplicates(frame(spark, texts)).collect()
+    assert {row.doc_id: row.component_id for row in found} == expected
+
+
+def test_blocks_of_a_crowded_key_miss_no_link_between_groups():
+    base, rows = words(0, 60), []
+    for number in range(80):
+        copy = list(base)
+        copy[number % 50] = f"new{number}"
+        elements = shingle_set(" ".join(copy))
+        rows += [(side, number, number % 3, len(elements), jaccard.parity_bits(elements), set(elements.tolist())) for side in (0, 1)]
+    block = pd.DataFrame(rows, columns=["side", "set_id", "label", "n_shingles", "parity", "elements"])
+    pairs = jaccard.pairs_across_groups(block.drop(columns="elements"))
+    own = block[block["side"] == 0]["elements"].tolist()
+    linked = {
+        (i, j)
+        for j in range(80)
+        for i in range(j)
+        if i % 3 != j % 3 and 100 * len(own[i] & own[j]) >= 75 * len(own[i] | own[j])
+    }
+    assert linked and linked <= set(pairs.itertuples(index=False, name=None))
+
+
 def test_near_duplicate_groups_match_brute_force(spark):
     draw, texts = random.Random(5), [None, "", "one", "One", "a b", "!"]
     for seed in range(12):
@@ -41,13 +84,7 @@ def test_near_duplicate_groups_match_brute_force(spark):
             for _ in range(draw.randrange(0, 1 + len(base) // 12)):
                 copy[draw.randrange(len(copy))] = "changed"
             texts.append(" ".join(copy))
-    sets = [set(shingle_set(text).tolist()) for text in texts]
-    groups = list(range(len(texts)))
-    for i, a in enumerate(sets):
-        for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                groups = [groups[j] if g == groups[i] else g for g in groups]
-    expected = {i + 1: groups.index(g) + 1 for i, g in enumerate(groups)}
+    expected = groups_by_brute_force(texts)
     found = jaccard.group_near_duplicates(frame(spark, texts)).collect()
     assert {row.doc_id: row.component_id for row in found} == expected
     kept = jaccard.remove_near_duplicates(frame(spark, texts))

@@ -10,6 +10,7 @@ their difference from small bit maps drops most wrong ones, and the sets themsel
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,10 +30,13 @@ LEAST_PARITY_BITS = 64
 GROUP_KEYS = 2_000_000
 LEAST_GROUPS = 64
 # All pairs of sets with an equal key are compared, unless they are more than this and one.
-# Then each is compared with so many next to it in the order of set ids, and with the sets that
-# share most of the crowded keys: of edited copies, that is the text they were made from.
+# Then each is first compared with so many next to it in the order of set ids, and with the sets
+# that share most of the crowded keys: of edited copies, that is the text they were made from.
+# Sets of a crowded key that these links leave in different groups are all compared afterwards.
 NEIGHBOURS = 16
 CENTRES = 4
+# Sets of a crowded key that are compared with as many others in one step.
+BLOCK_SETS = 1024
 
 KEY_SCHEMA = "part int, keys binary, owners binary, sets binary, sizes binary"
 
@@ -173,7 +177,11 @@ def _key_blocks(groups: int):
 
 
 def candidate_pairs(blocks: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of sets (``a`` < ``b``) that share a key and whose sizes allow a link."""
+    """Pairs of sets (``a`` < ``b``) that share a key and whose sizes allow a link.
+
+    Where more sets share a key than are all compared, a row with this ``crowded`` key names
+    each of them as ``a``.
+    """
     names, sizes, keys, owners, base = [], [], [], [], 0
     for row in blocks.itertuples():
         own, key = np.frombuffer(row.sets, np.uint64), np.frombuffer(row.keys, "<u4")
@@ -208,6 +216,13 @@ def candidate_pairs(blocks: pd.DataFrame) -> pd.DataFrame:
     starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
     lengths = np.diff(np.append(starts, len(keys)))
     crowded = np.flatnonzero(np.repeat(lengths > NEIGHBOURS + 1, lengths))
+    members = pd.DataFrame(
+        {
+            "a": names[nodes[crowded]],
+            "b": pd.array([None] * len(crowded), "Int64"),
+            "crowded": keys[crowded].astype(np.int64) | int(blocks["part"].iloc[0]) << 32,
+        }
+    )
     if len(crowded):
         shared = np.bincount(nodes[crowded])[nodes[crowded]]
         ordered = crowded[np.lexsort((nodes[crowded], -shared, keys[crowded]))]
@@ -219,7 +234,42 @@ def candidate_pairs(blocks: pd.DataFrame) -> pd.DataFrame:
             high = np.where(nodes[centre] < nodes[ordered], ordered, centre)
             found.append(pairs(low[low != high], high[low != high]))
     pair = np.unique(np.concatenate(found)) if found else np.empty(0, np.int64)
-    return pd.DataFrame({"a": names[pair >> 32], "b": names[pair & 0xFFFFFFFF]})
+    pairs_found = pd.DataFrame(
+        {
+            "a": names[pair >> 32],
+            "b": pd.array(names[pair & 0xFFFFFFFF], "Int64"),
+            "crowded": pd.array([None] * len(pair), "Int64"),
+        }
+    )
+    return pd.concat([pairs_found, members.astype({"crowded": "Int64"})], ignore_index=True)
+
+
+def _fold(bits: bytes, width: int) -> np.ndarray:
+    """Parity bits for fewer buckets, as 64-bit words."""
+    words = np.frombuffer(bits, np.uint64)
+    return np.bitwise_xor.reduce(words.reshape(-1, width), axis=0)
+
+
+def pairs_across_groups(block: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of sets from the two sides of a block that may link and are in different groups."""
+    left, right = block[block["side"] == 0], block[block["side"] == 1]
+    found = []
+    if len(left) and len(right):
+        width = min(map(len, block["parity"])) // 8
+        bits = np.stack([_fold(parity, width) for parity in right["parity"]])
+        names, sizes, labels = (right[c].to_numpy() for c in ("set_id", "n_shingles", "label"))
+        for row in left.itertuples():
+            low, high = np.minimum(sizes, row.n_shingles), np.maximum(sizes, row.n_shingles)
+            fit = np.flatnonzero((labels != row.label) & (low * 100 >= high * PERCENT))
+            differ = np.bitwise_count(bits[fit] ^ _fold(row.parity, width)).sum(axis=1, dtype=np.int64)
+            total = sizes[fit] + row.n_shingles
+            fit = fit[(100 + PERCENT) * differ <= (100 - PERCENT) * total]
+            others = names[fit]
+            found.append(
+                np.stack([np.minimum(others, row.set_id), np.maximum(others, row.set_id)])
+            )
+    a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
+    return pd.DataFrame({"a": a, "b": b})
 
 
 def _may_link(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
@@ -259,9 +309,11 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
         documents.select("text")
         .mapInPandas(_key_blocks(groups), KEY_SCHEMA)
         .groupBy("part")
-        .applyInPandas(candidate_pairs, "a bigint, b bigint")
-        .distinct()
+        .applyInPandas(candidate_pairs, "a bigint, b bigint, crowded bigint")
     )
+    candidates = store_table(candidates, f"{folder}/candidates")
+    crowded = candidates.where("crowded is not null").select("crowded", F.col("a").alias("set_id"))
+    candidates = candidates.where("crowded is null").select("a", "b").distinct()
     sets = members.where("set_id is not null").groupBy("set_id")
     sets = sets.agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "parity")).alias("one"))
     may_link = F.pandas_udf(_may_link, "boolean")
@@ -275,6 +327,10 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     pairs = store_table(pairs, f"{folder}/pairs")
     links = store_table(_verified(pairs, sets, documents), f"{folder}/links")
     labels = component_labels(links)
+    rest = store_table(_rest_of_crowded(crowded, labels, small), f"{folder}/rest")
+    if not rest.isEmpty():
+        more = store_table(_verified(rest, sets, documents), f"{folder}/more-links")
+        labels = component_labels(links.union(more))
     named = members.join(labels.toDF("set_id", "label"), "set_id", "left")
     named = named.withColumn("label", F.coalesce("label", "set_id"))
     names = named.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("least"))
@@ -283,6 +339,53 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
+def _rest_of_crowded(crowded: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs that may link among sets with a crowded key which links left in different groups.
+
+    The sets of a key are cut by size and then at random into blocks of bounded size, and each
+    block meets those whose sizes allow a link. Sets of one group aren't compared again, and
+    keys that the same sets share count once.
+    """
+    named = crowded.join(labels.toDF("set_id", "label"), "set_id", "left")
+    named = named.withColumn("label", F.coalesce("label", "set_id"))
+    mixed = (
+        named.groupBy("crowded")
+        .agg(
+            F.min("label").alias("low"),
+            F.max("label").alias("high"),
+            F.count("*").alias("n"),
+            F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("of_sets"),
+        )
+        .where("low != high")
+        .groupBy("n", "of_sets")
+        .agg(F.min("crowded").alias("crowded"))
+    )
+    # Sizes that allow a link differ by one step at most.
+    step = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / PERCENT) + 1e-9)
+    held = (
+        named.join(mixed.select("crowded", "n"), "crowded")
+        .join(sets, "set_id")
+        .withColumn("step", step)
+        .withColumn("blocks", F.ceil(F.col("n") / BLOCK_SETS))
+        .withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks"))
+    )
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    common = ["crowded", "set_id", "label", "n_shingles", "parity"]
+    left = held.select(*common, F.lit(0).alias("side"), "step", "own", every.alias("other"))
+    right = held.select(*common, F.lit(1).alias("side"), "step", "own", every.alias("other"))
+    right = right.select(*common, "side", "step", F.col("other").alias("own"), F.col("own").alias("other"))
+    left = left.withColumn("next", F.explode(F.array(F.lit(0), F.lit(1))))
+    right = right.withColumn("next", F.explode(F.array(F.lit(0), F.lit(1))))
+    right = right.withColumn("step", F.col("step") - F.col("next"))
+    return (
+        left.union(right.select(*left.columns))
+        .where("next = 1 or own <= other")
+        .groupBy("crowded", "step", "next", "own", "other")
+        .applyInPandas(pairs_across_groups, "a bigint, b bigint")
+        .distinct()
+    )
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
     """Pairs whose whole sets are similar enough, read again from one document of each."""
     wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id")
