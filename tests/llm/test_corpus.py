@@ -61,11 +61,13 @@ def test_blocks_of_a_crowded_key_miss_no_link_between_groups():
     for number in range(80):
         copy = list(base)
         copy[number % 50] = f"new{number}"
+        copy += words(number, number % 12)
         elements = shingle_set(" ".join(copy))
-        rows += [(side, number, number % 3, len(elements), jaccard.parity_bits(elements), set(elements.tolist())) for side in (0, 1)]
-    block = pd.DataFrame(rows, columns=["side", "set_id", "label", "n_shingles", "parity", "elements"])
+        parity = jaccard.parity_bits(elements)
+        rows.append((0, number, number % 3, len(elements), parity, set(elements.tolist())))
+    block = pd.DataFrame(rows, columns=["own", "set_id", "label", "n_shingles", "parity", "elements"])
     pairs = jaccard.pairs_across_groups(block.drop(columns="elements"))
-    own = block[block["side"] == 0]["elements"].tolist()
+    own = block["elements"].tolist()
     linked = {
         (i, j)
         for j in range(80)

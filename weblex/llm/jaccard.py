@@ -10,7 +10,6 @@ their difference from small bit maps drops most wrong ones, and the sets themsel
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,12 +29,12 @@ LEAST_PARITY_BITS = 64
 GROUP_KEYS = 2_000_000
 LEAST_GROUPS = 64
 # All pairs of sets with an equal key are compared, unless they are more than this and one.
-# Then each is first compared with so many next to it in the order of set ids, and with the sets
-# that share most of the crowded keys: of edited copies, that is the text they were made from.
+# Then each is first compared with the next in the order of set ids, and with the sets that
+# share most of the crowded keys: of edited copies, that is the text they were made from.
 # Sets of a crowded key that these links leave in different groups are all compared afterwards.
 NEIGHBOURS = 16
 CENTRES = 4
-# Sets of a crowded key that are compared with as many others in one step.
+# Sets of a crowded key in one block; two blocks are compared at a time.
 BLOCK_SETS = 1024
 
 KEY_SCHEMA = "part int, keys binary, owners binary, sets binary, sizes binary"
@@ -207,15 +206,15 @@ def candidate_pairs(blocks: pd.DataFrame) -> pd.DataFrame:
         fit = low * 100 >= high * PERCENT
         return nodes[left[fit]] << 32 | nodes[right[fit]]
 
+    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    lengths = np.diff(np.append(starts, len(keys)))
+    in_crowd = np.repeat(lengths > NEIGHBOURS + 1, lengths)
+    crowded = np.flatnonzero(in_crowd)
     found = []
     for step in range(1, NEIGHBOURS + 1):
-        left = np.flatnonzero(keys[step:] == keys[:-step])
-        if not len(left):
-            break
+        same = keys[step:] == keys[:-step]
+        left = np.flatnonzero(same if step == 1 else same & ~in_crowd[:-step])
         found.append(pairs(left, left + step))
-    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    lengths = np.diff(np.append(starts, len(keys)))
-    crowded = np.flatnonzero(np.repeat(lengths > NEIGHBOURS + 1, lengths))
     members = pd.DataFrame(
         {
             "a": names[nodes[crowded]],
@@ -233,7 +232,7 @@ def candidate_pairs(blocks: pd.DataFrame) -> pd.DataFrame:
             low = np.where(nodes[centre] < nodes[ordered], centre, ordered)
             high = np.where(nodes[centre] < nodes[ordered], ordered, centre)
             found.append(pairs(low[low != high], high[low != high]))
-    pair = np.unique(np.concatenate(found)) if found else np.empty(0, np.int64)
+    pair = np.unique(np.concatenate(found))
     pairs_found = pd.DataFrame(
         {
             "a": names[pair >> 32],
@@ -245,30 +244,38 @@ def candidate_pairs(blocks: pd.DataFrame) -> pd.DataFrame:
 
 
 def _fold(bits: bytes, width: int) -> np.ndarray:
-    """Parity bits for fewer buckets, as 64-bit words."""
+    """Parity bits for fewer buckets, as so many 64-bit words."""
     words = np.frombuffer(bits, np.uint64)
     return np.bitwise_xor.reduce(words.reshape(-1, width), axis=0)
 
 
 def pairs_across_groups(block: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of sets from the two sides of a block that may link and are in different groups."""
-    left, right = block[block["side"] == 0], block[block["side"] == 1]
+    """Pairs of sets (``a`` < ``b``) that may link but have different labels.
+
+    If the sets come from two blocks (``own``), only pairs of one from each count.
+    """
+    block = block.sort_values("n_shingles", ignore_index=True)
+    names, sizes, labels, own = (block[c].to_numpy() for c in ("set_id", "n_shingles", "label", "own"))
+    several = own.min() != own.max()
+    ends = np.searchsorted(sizes * PERCENT, sizes * 100, side="right")
+    widths = block["parity"].map(len).to_numpy() // 8
     found = []
-    if len(left) and len(right):
-        width = min(map(len, block["parity"])) // 8
-        bits = np.stack([_fold(parity, width) for parity in right["parity"]])
-        names, sizes, labels = (right[c].to_numpy() for c in ("set_id", "n_shingles", "label"))
-        for row in left.itertuples():
-            low, high = np.minimum(sizes, row.n_shingles), np.maximum(sizes, row.n_shingles)
-            fit = np.flatnonzero((labels != row.label) & (low * 100 >= high * PERCENT))
-            differ = np.bitwise_count(bits[fit] ^ _fold(row.parity, width)).sum(axis=1, dtype=np.int64)
-            total = sizes[fit] + row.n_shingles
-            fit = fit[(100 + PERCENT) * differ <= (100 - PERCENT) * total]
-            others = names[fit]
-            found.append(
-                np.stack([np.minimum(others, row.set_id), np.maximum(others, row.set_id)])
-            )
-    a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
+    for width in np.unique(widths):
+        # No later set has fewer bits than these.
+        first, last = np.searchsorted(widths, [width, width + 1])
+        end = ends[last - 1]
+        bits = np.stack([_fold(parity, width) for parity in block["parity"][first:end]])
+        for i in range(first, last):
+            after = slice(i + 1, ends[i])
+            fit = labels[after] != labels[i]
+            if several:
+                fit &= own[after] != own[i]
+            differ = np.bitwise_count(bits[i + 1 - first : ends[i] - first] ^ bits[i - first])
+            differ = differ.sum(axis=1, dtype=np.int64)
+            fit &= (100 + PERCENT) * differ <= (100 - PERCENT) * (sizes[after] + sizes[i])
+            others = names[after][fit]
+            found.append(np.stack([np.minimum(others, names[i]), np.maximum(others, names[i])]))
+    a, b = np.concatenate(found, axis=1)
     return pd.DataFrame({"a": a, "b": b})
 
 
@@ -342,9 +349,9 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
 def _rest_of_crowded(crowded: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs that may link among sets with a crowded key which links left in different groups.
 
-    The sets of a key are cut by size and then at random into blocks of bounded size, and each
-    block meets those whose sizes allow a link. Sets of one group aren't compared again, and
-    keys that the same sets share count once.
+    The sets of a key are dealt into blocks of bounded size, and each two blocks meet in a task
+    of their own. Sets of one group aren't compared again, and keys that the same sets share
+    count once.
     """
     named = crowded.join(labels.toDF("set_id", "label"), "set_id", "left")
     named = named.withColumn("label", F.coalesce("label", "set_id"))
@@ -360,27 +367,16 @@ def _rest_of_crowded(crowded: DataFrame, labels: DataFrame, sets: DataFrame) ->
         .groupBy("n", "of_sets")
         .agg(F.min("crowded").alias("crowded"))
     )
-    # Sizes that allow a link differ by one step at most.
-    step = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / PERCENT) + 1e-9)
     held = (
-        named.join(mixed.select("crowded", "n"), "crowded")
+        named.join(mixed.select("crowded", F.ceil(F.col("n") / BLOCK_SETS).alias("blocks")), "crowded")
         .join(sets, "set_id")
-        .withColumn("step", step)
-        .withColumn("blocks", F.ceil(F.col("n") / BLOCK_SETS))
         .withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
     )
-    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    common = ["crowded", "set_id", "label", "n_shingles", "parity"]
-    left = held.select(*common, F.lit(0).alias("side"), "step", "own", every.alias("other"))
-    right = held.select(*common, F.lit(1).alias("side"), "step", "own", every.alias("other"))
-    right = right.select(*common, "side", "step", F.col("other").alias("own"), F.col("own").alias("other"))
-    left = left.withColumn("next", F.explode(F.array(F.lit(0), F.lit(1))))
-    right = right.withColumn("next", F.explode(F.array(F.lit(0), F.lit(1))))
-    right = right.withColumn("step", F.col("step") - F.col("next"))
     return (
-        left.union(right.select(*left.columns))
-        .where("next = 1 or own <= other")
-        .groupBy("crowded", "step", "next", "own", "other")
+        held.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+        .select("crowded", "low", "high", "own", "set_id", "label", "n_shingles", "parity")
+        .groupBy("crowded", "low", "high")
         .applyInPandas(pairs_across_groups, "a bigint, b bigint")
         .distinct()
     )
