@@ -23,6 +23,7 @@ CASES = [
     (P.run_shared_users, A.SHARED_USERS_SQL),
     (P.run_user_site_membership, A.USER_SITE_MEMBERSHIP_SQL),
     (P.run_top_site_users, A.TOP_SITE_USERS_SQL),
+    (P.run_top_users, A.TOP_USERS_SQL),
     (P.run_source_line_counts, A.SOURCE_LINE_COUNTS_SQL),
     (P.run_site_audience_report, A.SITE_AUDIENCE_REPORT_SQL),
     (P.run_visit_arrival_delays, A.VISIT_ARRIVAL_DELAYS_SQL),
@@ -121,7 +122,7 @@ def test_each_user_is_new_once_per_site(spark, sf01):
 def test_quarantine_job_tables_account_for_every_row(spark, odd, scratch):
     lines = read_table(spark, odd, "access_lines")
     rejected = P.quarantine_job(lines, f"{scratch}/q")
-    visits = spark.read.parquet(f"{scratch}/q/visits")
+    visits = P.stored_visits(spark, f"{scratch}/q")
     report = {(r["site"], r["server"]): r for r in spark.read.parquet(f"{scratch}/q/source_report").collect()}
     counts = {(r["site"], r["server"]): r for r in A.line_counts(lines).collect()}
     assert set(report) == set(counts)

@@ -18,7 +18,7 @@ from weblex.plans.incremental import (
 from weblex.session import store_table
 from weblex.sources.csv import read_labeled_csv, write_labeled_csv
 from weblex.sources.logs import read_log_folders, read_log_stream
-from weblex.sources.tables import LOG_SOURCES_SCHEMA, POSTS_SCHEMA, spread_scan
+from weblex.sources.tables import LOG_SOURCES_SCHEMA, POSTS_SCHEMA
 from weblex.streaming.jobs import keep_site_user_visits, read_site_user_visits
 
 # Made-up export rows for the test: quotes, commas, line breaks, tabs, spaces, U+FFFD, a
@@ -109,13 +109,6 @@ def test_daily_merge_is_rerunnable(spark, scratch):
     assert sorted(map(tuple, read_totals(spark, store).collect())) == [("ana", 2), ("bo", 2)]
 
 
-def test_spread_scan_only_spreads_small_scans(spark):
-    one = spark.range(10).coalesce(1)
-    assert spread_scan(one, 4).rdd.getNumPartitions() == 4
-    many = spark.range(10).repartition(6)
-    assert spread_scan(many, 4).rdd.getNumPartitions() == 6
-
-
 def test_report_from_raw_folders(spark, scratch):
     root = f"{scratch}/raw"
     _write(f"{root}/access/com/server1.log/part-0.txt", [LINE_A, "", LINE_A, LINE_BAD])

@@ -142,22 +142,18 @@ def test_line_quality_estimate_has_exact_totals(spark, scratch):
     assert row["users_estimate"] == pytest.approx(3, abs=0.05)
 
 
-def test_dedup_horizon_bounds_state_and_counts_once(spark, scratch):
+def test_late_first_delivery_counts(spark, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
-    start = dt.datetime(2026, 3, 4, 0, 0, 0)
-    rows = [(i, start + dt.timedelta(hours=i), LINES[i % len(LINES)]) for i in range(40)]
-    # Redelivered copies: identical rows, one soon after the original and one days later.
-    rows += [rows[3], rows[30], rows[5]]
+    start = dt.datetime(2026, 3, 4)
+    rows = [(i, start + dt.timedelta(hours=i), LINES[0]) for i in range(60)]
     schema = "seq long, arrived_at timestamp_ntz, value string"
-    for i, chunk in enumerate([rows[:20], rows[20:40], rows[40:]]):
+    # The first position is delivered last, and once more; its file is old as well.
+    for i, chunk in enumerate([rows[1:], [rows[0], rows[0], rows[7]]]):
         spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(f"{landing}/part={i}")
-    feed = S.read_feed_stream(spark, f"{landing}/*", schema)
-    query = jobs.keep_dedup_user_visit_counts(feed, out, horizon="6 hours")
-    got = sorted(map(tuple, jobs.read_dedup_user_visit_counts(spark, out).collect()))
-    batch = spark.createDataFrame(rows, schema).dropDuplicates(["seq"])
-    assert got == sorted(map(tuple, S.user_visit_counts(batch).collect()))
-    dedup_state = [op for op in query.lastProgress["stateOperators"] if "dedup" in op["operatorName"].lower()]
-    assert dedup_state and dedup_state[0]["numRowsTotal"] < 40
+        for name in os.listdir(f"{landing}/part={i}") if i else []:
+            os.utime(f"{landing}/part={i}/{name}", (1_600_000_000, 1_600_000_000))
+        jobs.keep_dedup_user_visit_counts(S.read_feed_stream(spark, f"{landing}/*", schema), out)
+    assert [row["visits"] for row in jobs.read_dedup_user_visit_counts(spark, out).collect()] == [60]
 
 
 def test_store_tables_writes_all_and_refuses_existing(spark, scratch):
@@ -193,15 +189,16 @@ def test_hourly_visits_keep_late_and_unreal_times(spark, scratch):
     assert got == sorted([(dt.datetime(2026, 3, 4, 1), 2), (dt.datetime(2026, 3, 4, 2), 1), (None, 1)], key=str)
 
 
-def test_partly_committed_attempt_is_not_chosen(spark, scratch):
-    table = f"{scratch}/table"
-    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v long")
+def test_partly_written_attempts_are_not_read(spark, scratch):
+    table, schema = f"{scratch}/table", "k string, v long"
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], schema)
     append_batch(rows, table, 0)
-    # Part of a re-run of batch 0 left in place by a crash during its commit; its made-up
-    # attempt id sorts first.
-    rows.limit(1).withColumn("batch_id", F.lit(0).cast("long")).withColumn("attempt", F.lit("0000")).write.mode(
-        "append"
-    ).partitionBy("batch_id", "attempt").parquet(table)
+    # Attempts cut short, made up for the test: one of the same batch, one of a newer batch.
+    for folder in (f"{table}/batch_id=0/attempt=0000", f"{table}/batch_id=1/attempt=0000"):
+        rows.limit(1).write.parquet(folder)
+        os.remove(f"{folder}/_SUCCESS")
     expected = [("a", 1), ("b", 2), ("c", 3)]
-    assert sorted(map(tuple, read_batches(spark, table, "k string, v long").collect())) == expected
+    assert sorted(map(tuple, read_batches(spark, table, schema).collect())) == expected
     assert sorted(map(tuple, read_latest_batch(spark, table).collect())) == expected
+    append_batch(rows.limit(0), table, 2)
+    assert read_latest_batch(spark, table).count() == 0

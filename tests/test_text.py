@@ -9,7 +9,7 @@ from weblex.operators import samples as S
 from weblex.operators.split import dense_index, split_train_test
 from weblex.operators.wordmodels import encode_features
 from weblex.plans import text as P
-from weblex.sources.tables import POSTS_SCHEMA, STOP_WORDS_SCHEMA
+from weblex.sources.tables import POSTS_SCHEMA, STOP_WORDS_SCHEMA, read_table
 
 CASES = [
     (P.run_profile_posts, S.PROFILE_POSTS_SQL),
@@ -141,3 +141,12 @@ def test_split_of_a_heavily_repeated_sample_is_exact(spark):
     assert exact.where("is_train").count() == small.where("is_train").count() == (3 * n) // 4
     key = ["doc_id", "pos", "word", "label", "shuffle_key", "is_train"]
     assert sorted(map(tuple, exact.select(*key).collect())) == sorted(map(tuple, small.select(*key).collect()))
+
+
+@pytest.mark.parametrize("posts", [[], [(1, "fun", "ana", "sunshine")]])
+def test_accuracy_without_training_rows(spark, sf001, scratch, posts):
+    read_table(spark, sf001, "stop_words").write.parquet(f"{scratch}/stop_words.parquet")
+    spark.createDataFrame(posts, POSTS_SCHEMA).write.parquet(f"{scratch}/posts.parquet")
+    rows = P.run_model_accuracy(spark, scratch).collect()
+    assert len(rows) == 8
+    assert all(row["accuracy"] is None for row in rows if not row["total"])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblex.functions.logline import LATE_AFTER_MICROS, event_time_utc, is_valid_line, visit_user
+from weblex.operators.frames import preview
 from weblex.operators.visits import classified_lines_sql, visits_sql
 from weblex.session import checked_broadcast
 
@@ -213,6 +214,17 @@ def top_site_users(visits: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def top_users(visits: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` users with most visits over all sites, ranked 1..k (ties by user_id ascending)."""
+    order = [F.col("visits").desc(), F.col("user_id").asc()]
+    # Only the k rows of the preview are numbered in one task.
+    return preview(user_visits(visits), order, k).select(
+        F.row_number().over(Window.orderBy(*order)).alias("rank"),
+        "user_id",
+        F.col("visits").cast("bigint").alias("visits"),
+    )
+
+
 # --------------------------------------------------------------------------- time and copies
 
 
@@ -359,6 +371,12 @@ SELECT site, rank::INTEGER AS rank, user_id, visits FROM (
 WHERE rank <= 20
 """
 
+TOP_USERS_SQL = f"""
+SELECT row_number() OVER (ORDER BY visits DESC, user_id ASC)::INTEGER AS rank, user_id, visits
+FROM (SELECT user_id, count(*)::BIGINT AS visits FROM ({_VISITS}) GROUP BY user_id)
+ORDER BY visits DESC, user_id ASC LIMIT 20
+"""
+
 SOURCE_LINE_COUNTS_SQL = f"""
 WITH c AS (
   SELECT site, server, count(*) AS raw_lines, count(*) FILTER (WHERE ok) AS valid_lines,

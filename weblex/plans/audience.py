@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from weblex.operators import audience as A
 from weblex.operators import sketches as S
-from weblex.operators.frames import cached
 from weblex.operators.visits import VISIT_COLUMNS, classify_lines, parse_visits, valid_lines
 from weblex.session import new_run_dir, store_table, store_tables
 from weblex.sources.logs import read_log_folders
@@ -94,26 +93,25 @@ def run_parse_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_job(lines: DataFrame, out_dir: str) -> DataFrame:
     """Split rows into stored visits and a stored quarantine of rejected rows with reasons.
 
-    Each row is classified once; the classified rows are kept (spilling to disk if needed)
-    while three tables are written from them: the visits (partitioned by site), the
-    quarantine, and a per-source report of rows read, accepted and rejected. Returns the
-    quarantine table.
+    Each row is classified and written once, to ``classified``, whose two partitions are the
+    visits (``accepted=true``) and the quarantine. ``source_report`` counts the rows read,
+    accepted and rejected per source from that table. Returns the quarantine.
     """
-    visit_cols = ["line_id", "site", "server", *VISIT_COLUMNS]
-    with cached(classify_lines(lines)) as rows:
-        accepted = F.col("reason").isNull()
-        # The first write fills the cache; the other two then read it side by side.
-        store_table(rows.where(accepted).select(*visit_cols), f"{out_dir}/visits", partition_by=["site"])
-        report = rows.groupBy("site", "server").agg(
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count_if(accepted).alias("accepted"),
-            F.count_if(~accepted).alias("rejected"),
-        )
-        stored = store_tables({
-            f"{out_dir}/quarantine": rows.where(~accepted).select("line_id", "site", "server", "line", "reason"),
-            f"{out_dir}/source_report": report,
-        })
-    return stored[f"{out_dir}/quarantine"]
+    rows = classify_lines(lines).withColumn("accepted", F.col("reason").isNull())
+    rows = store_table(rows, f"{out_dir}/classified", partition_by=["accepted"])
+    report = rows.groupBy("site", "server").agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if("accepted").alias("accepted"),
+        F.count_if(~F.col("accepted")).alias("rejected"),
+    )
+    store_table(report, f"{out_dir}/source_report")
+    return rows.where(~F.col("accepted")).select("line_id", "site", "server", "line", "reason")
+
+
+def stored_visits(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The visits that ``quarantine_job`` stored under ``out_dir``."""
+    rows = spark.read.parquet(f"{out_dir}/classified").where(F.col("accepted").cast("boolean"))
+    return rows.select("line_id", "site", "server", *VISIT_COLUMNS)
 
 
 def run_quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +151,11 @@ def run_top_site_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_site_users(_visits(spark, data_dir), k=20)
 
 
+def run_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 users with the most visits over all sites."""
+    return A.top_users(_visits(spark, data_dir), k=20)
+
+
 # ------------------------------------------------------------------- approximate figures
 
 

@@ -18,7 +18,7 @@ from weblex.operators import wordmodels as M
 from weblex.operators.samples import WORD_SAMPLES_SQL, post_tokens, profile_table, word_samples
 from weblex.operators.split import dense_index, split_sql, split_train_test
 from weblex.session import new_run_dir, store_table, store_tables
-from weblex.sources.tables import read_table, spread_scan
+from weblex.sources.tables import read_table
 
 SAMPLE_COLUMNS = ["doc_id", "pos", "word", "label"]
 
@@ -55,9 +55,7 @@ def fit_counts(split: DataFrame, out_dir: str) -> FittedCounts:
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts, spread over the cluster when stored as too few row groups: tokenizing
-    long texts is the CPU-heavy step of every text job."""
-    return spread_scan(read_table(spark, data_dir, "posts"))
+    return read_table(spark, data_dir, "posts")
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -63,18 +63,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer than ``min_partitions`` partitions (default: the
-    cluster's default parallelism) round-robin over that many partitions.
-
-    For inputs stored as one large row group, where CPU-heavy per-row work (tokenizing
-    long texts) would otherwise run in a single task. A large input already splits into
-    many partitions and is returned unchanged, so it never pays for a shuffle.
-    """
-    spark = df.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted)

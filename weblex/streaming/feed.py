@@ -9,15 +9,15 @@ processing-time trigger keeps the query running on a live feed instead.
 
 Sinks:
 
-* complete-mode results are appended after every micro-batch as a snapshot of that batch
+* complete-mode results are written after every micro-batch as a snapshot of that batch
   (``weblex.streaming.sinks``); a re-run batch adds a second attempt instead of replacing the
-  first, and readers take one attempt of the newest batch. Old snapshots are kept; how long
+  first, and readers take one complete attempt of the newest batch. Old snapshots are kept; how long
   to retain them is up to the table's owner;
 * append-mode results go to a Parquet file sink, whose metadata log makes the output
   exactly-once.
 
 State for per-user counts grows with the number of users, and state for seen feed
-positions with the feed unless a horizon bounds it. Use the RocksDB state store provider
+positions with the feed. Use the RocksDB state store provider
 for large state (``spark.sql.streaming.stateStore.providerClass``). The line-quality
 estimate keeps a single row of state.
 """
@@ -26,12 +26,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weblex.functions.logline import event_time_utc, is_valid_line, rejection_reason, visit_user
 from weblex.operators.visits import parse_visits
+from weblex.sources.logs import MAX_FILE_AGE
 from weblex.streaming.sinks import append_batch, read_latest_batch
 
 # --------------------------------------------------------------------------- operators
@@ -43,42 +44,13 @@ def user_visit_counts(lines: DataFrame, line_col: str = "value") -> DataFrame:
     return visits.groupBy("user_id").agg(F.count(F.lit(1)).alias("visits"))
 
 
-def _as_instant(df: DataFrame, time_col: str) -> Column:
-    """``time_col`` as a ``timestamp`` (watermarks need one). A ``timestamp_ntz`` is read as
-    UTC wall-clock time, without going through the session time zone."""
-    if dict(df.dtypes)[time_col] != "timestamp_ntz":
-        return F.col(time_col)
-    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(time_col)))
-
-
-def dedup_user_visit_counts(
-    feed: DataFrame,
-    key_col: str = "seq",
-    line_col: str = "value",
-    horizon: str | None = None,
-    time_col: str = "arrived_at",
-) -> DataFrame:
+def dedup_user_visit_counts(feed: DataFrame, key_col: str = "seq", line_col: str = "value") -> DataFrame:
     """As ``user_visit_counts``, counting each feed position once: later rows with a position
     already seen (in this or any earlier micro-batch, or before a restart) are dropped.
 
-    Without ``horizon`` every position ever seen stays in the state. With a ``horizon`` such
-    as ``"1 day"``, positions leave the state once the feed's arrival times have moved that
-    far past them. A redelivered copy repeats its original ``time_col``, so a copy showing
-    up after that is older than the watermark and is dropped as late. Either way it is
-    counted once. This is exact as long as first deliveries reach the job less than
-    ``horizon`` out of arrival order.
+    Every position ever seen stays in the state, so a first delivery counts however late it is.
     """
-    if horizon:
-        firsts = (
-            feed.withColumn("_arrival", _as_instant(feed, time_col))
-            .withWatermark("_arrival", horizon)
-            .dropDuplicatesWithinWatermark([key_col])
-            .drop("_arrival")
-        )
-    else:
-        firsts = feed.dropDuplicates([key_col])
-    return user_visit_counts(firsts, line_col)
+    return user_visit_counts(feed.dropDuplicates([key_col]), line_col)
 
 
 def quarantined_lines(feed: DataFrame, line_col: str = "value", keep: tuple[str, ...] = ("seq", "arrived_at")) -> DataFrame:
@@ -221,6 +193,8 @@ def stream_lines(spark: SparkSession, source_format: str = "socket", **options:
     in a folder and is replayable, which makes it the source for production jobs; ``kafka``
     works the same way once its value is cast to a string.
     """
+    if source_format == "text":
+        options = {"maxFileAge": MAX_FILE_AGE} | options
     stream = spark.readStream.format(source_format).options(**options).load()
     if "value" not in stream.columns:
         raise ValueError(f"the {source_format} source gives no value column")
@@ -248,5 +222,6 @@ def read_feed_stream(spark: SparkSession, folder: str, schema, files_per_trigger
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(folder)
     )

@@ -30,12 +30,11 @@ def read_user_visit_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def keep_dedup_user_visit_counts(
-    feed: DataFrame, out_dir: str, trigger: dict | None = None, horizon: str | None = None
+    feed: DataFrame, out_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Per-user visit totals counting each feed position (``seq``) once; ``horizon`` bounds
-    the remembered positions (see ``dedup_user_visit_counts``)."""
+    """Per-user visit totals counting each feed position (``seq``) once."""
     return S.run_complete_snapshots(
-        S.dedup_user_visit_counts(feed, horizon=horizon),
+        S.dedup_user_visit_counts(feed),
         f"{out_dir}/user_visits_dedup",
         f"{out_dir}/_checkpoints/user_visits_dedup",
         trigger=trigger,

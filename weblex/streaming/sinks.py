@@ -1,80 +1,67 @@
 """Tables written batch by batch from ``foreachBatch``, exactly once, without deleting files.
 
 A micro-batch can run more than once: after a failure, the query re-runs its last batch from
-the checkpoint. Every run of a batch appends its rows under its own folder
-``batch_id=<N>/attempt=<id>``. Readers keep one attempt per batch: the one with the most
-rows. A re-run batch reads the same checkpointed input and writes the same rows, so a write
-left partly in place by a crash in the middle of its commit holds fewer rows than a complete
-one and is never chosen; complete attempts are identical. A re-run batch is never counted
-twice, and nothing written earlier is overwritten or removed.
+the checkpoint. Every run of a batch writes its rows to a folder of its own,
+``batch_id=<N>/attempt=<id>``, where Spark leaves a ``_SUCCESS`` file once all rows are in place.
+Readers open one folder with such a file per batch, so a write cut short is never read, a batch
+run again is never counted twice, and nothing written earlier is overwritten or removed.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-BATCH_COLUMNS = ["batch_id", "attempt"]
 
 
 def append_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Append ``df`` as one attempt of micro-batch ``batch_id`` to the table at ``table_dir``."""
+    """Write ``df`` as one attempt of micro-batch ``batch_id`` of the table at ``table_dir``."""
     (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .withColumn("attempt", F.lit(uuid.uuid4().hex))
-        .write.mode("append")
-        .partitionBy(*BATCH_COLUMNS)
-        .parquet(table_dir)
+        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .mode("errorifexists")
+        .parquet(f"{table_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
     )
 
 
-def _one_attempt_per_batch(rows: DataFrame) -> DataFrame:
-    """The (batch_id, attempt) pairs to read: the attempt with the most rows in every batch,
-    the first by id among equals. Only the partition columns are read, so Parquet answers
-    the row counts from file footers; the result has one row per micro-batch."""
-    sizes = rows.groupBy(*BATCH_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    most = sizes.groupBy("batch_id").agg(F.max("n").alias("most"))
-    chosen = sizes.join(most, "batch_id").where(F.col("n") == F.col("most"))
-    return chosen.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-
+def complete_batches(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """The folder of one complete attempt for each batch that has any.
 
-def _read(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The table's rows, or None when no batch has written any yet (Spark writes no files
-    for an empty batch)."""
-    try:
-        return spark.read.parquet(table_dir)
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return None
-        raise
+    Lists folder names only, through Hadoop's file system, so any store that Spark writes to works.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    table = hadoop.Path(table_dir)
+    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(table):
+        return {}
+    # The table's own name may hold characters that have a meaning in patterns.
+    escaped = re.sub(r"([\\*?\[\]{},])", r"\\\1", table_dir)
+    marks = files.globStatus(hadoop.Path(f"{escaped}/batch_id=*/attempt=*/_SUCCESS"))
+    found = {}
+    for mark in marks or []:
+        folder = mark.getPath().getParent()
+        batch_id = int(folder.getParent().getName().removeprefix("batch_id="))
+        found[batch_id] = min(found.get(batch_id, folder.toString()), folder.toString())
+    return found
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """All rows of the table, each batch counted once; an empty table if nothing was written.
-
-    The list of chosen attempts has one row per micro-batch, so it is joined, not collected.
-    """
-    rows = _read(spark, table_dir)
-    if rows is None:
+    """All rows of the table, each batch counted once; an empty table if nothing was written."""
+    folders = complete_batches(spark, table_dir)
+    if not folders:
         return spark.createDataFrame([], schema)
-    columns = [c for c in rows.columns if c not in BATCH_COLUMNS]
-    return rows.join(_one_attempt_per_batch(rows), BATCH_COLUMNS).select(*columns)
+    return spark.read.schema(schema).parquet(*folders.values())
 
 
 def read_latest_batch(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame:
-    """The rows of the newest batch (one attempt), as complete-mode snapshots need.
+    """The rows of the newest complete batch, as complete-mode snapshots need; no other is opened.
 
-    With ``schema``, a table that no batch has written to yet reads as empty: a complete
-    result with no rows is written as no files.
+    With ``schema``, a table that no batch has written to yet reads as empty.
     """
-    rows = _read(spark, table_dir)
-    if rows is None:
-        if schema is None:
-            raise FileNotFoundError(f"no batch has been written to {table_dir}")
-        return spark.createDataFrame([], schema)
-    latest = rows.agg(F.max("batch_id").alias("batch_id"))
-    newest = rows.join(latest, "batch_id")
-    columns = [c for c in rows.columns if c not in BATCH_COLUMNS]
-    return newest.join(_one_attempt_per_batch(newest), BATCH_COLUMNS).select(*columns)
+    folders = complete_batches(spark, table_dir)
+    if folders:
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.parquet(folders[max(folders)])
+    if schema is None:
+        raise FileNotFoundError(f"no batch has been written to {table_dir}")
+    return spark.createDataFrame([], schema)
