@@ -29,11 +29,10 @@ LEAST_PARITY_BITS = 64
 GROUP_KEYS = 2_000_000
 LEAST_GROUPS = 64
 # All pairs of sets with an equal key are compared, unless they are more than this and one.
-# Then each is first compared with the next in the order of set ids, and with the sets that
-# share most of the crowded keys: of edited copies, that is the text they were made from.
-# Sets of a crowded key that these links leave in different groups are all compared afterwards.
+# Then each is first compared with the set that has most crowded keys: of edited copies, that is
+# the text they were made from. Sets of a crowded key that these links leave in different groups
+# are all compared afterwards.
 NEIGHBOURS = 16
-CENTRES = 4
 # Sets of a crowded key in one block; two blocks are compared at a time.
 BLOCK_SETS = 1024
 
@@ -212,8 +211,7 @@ def candidate_pairs(blocks: pd.DataFrame) -> pd.DataFrame:
     crowded = np.flatnonzero(in_crowd)
     found = []
     for step in range(1, NEIGHBOURS + 1):
-        same = keys[step:] == keys[:-step]
-        left = np.flatnonzero(same if step == 1 else same & ~in_crowd[:-step])
+        left = np.flatnonzero((keys[step:] == keys[:-step]) & ~in_crowd[:-step])
         found.append(pairs(left, left + step))
     members = pd.DataFrame(
         {
@@ -222,16 +220,6 @@ def candidate_pairs(blocks: pd.DataFrame) -> pd.DataFrame:
             "crowded": keys[crowded].astype(np.int64) | int(blocks["part"].iloc[0]) << 32,
         }
     )
-    if len(crowded):
-        shared = np.bincount(nodes[crowded])[nodes[crowded]]
-        ordered = crowded[np.lexsort((nodes[crowded], -shared, keys[crowded]))]
-        lengths = lengths[lengths > NEIGHBOURS + 1]
-        starts = np.cumsum(lengths) - lengths
-        for i in range(CENTRES):
-            centre = np.repeat(ordered[starts + i], lengths)
-            low = np.where(nodes[centre] < nodes[ordered], centre, ordered)
-            high = np.where(nodes[centre] < nodes[ordered], ordered, centre)
-            found.append(pairs(low[low != high], high[low != high]))
     pair = np.unique(np.concatenate(found))
     pairs_found = pd.DataFrame(
         {
@@ -320,7 +308,8 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     )
     candidates = store_table(candidates, f"{folder}/candidates")
     crowded = candidates.where("crowded is not null").select("crowded", F.col("a").alias("set_id"))
-    candidates = candidates.where("crowded is null").select("a", "b").distinct()
+    candidates = candidates.where("crowded is null").select("a", "b")
+    candidates = candidates.union(_pairs_with_centres(crowded)).distinct()
     sets = members.where("set_id is not null").groupBy("set_id")
     sets = sets.agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "parity")).alias("one"))
     may_link = F.pandas_udf(_may_link, "boolean")
@@ -328,6 +317,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     pairs = (
         candidates.join(small.toDF("a", "size_a", "bits_a"), "a")
         .join(small.toDF("b", "size_b", "bits_b"), "b")
+        .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * PERCENT)
         .where(may_link("bits_a", "bits_b", F.col("size_a") + F.col("size_b")))
         .select("a", "b")
     )
@@ -346,6 +336,22 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
+def _pairs_with_centres(crowded: DataFrame) -> DataFrame:
+    """Each set of a crowded key with that of them which has most crowded keys.
+
+    Keys of the same copies mostly agree on that set, so a copy has few pairs however many keys
+    it shares.
+    """
+    counted = crowded.join(crowded.groupBy("set_id").agg(F.count("*").alias("n")), "set_id")
+    centres = counted.groupBy("crowded").agg(F.max(F.struct("n", "set_id")).alias("most"))
+    return (
+        crowded.join(centres.select("crowded", F.col("most.set_id").alias("centre")), "crowded")
+        .where("set_id != centre")
+        .select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b"))
+        .distinct()
+    )
+
+
 def _rest_of_crowded(crowded: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs that may link among sets with a crowded key which links left in different groups.
 
