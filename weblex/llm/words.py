@@ -40,12 +40,9 @@ class Memo(dict):
         return value
 
 
-_word_ids = Memo(xxhash.xxh3_64_intdigest)
-
-
 def word_ids(words: list) -> np.ndarray:
     """64-bit hashes of words, in order."""
-    return np.fromiter(map(_word_ids.__getitem__, words), dtype=np.uint64, count=len(words))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
