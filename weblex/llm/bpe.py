@@ -29,8 +29,8 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
-MAX_STATES = 200_000
-MAX_PAIRS = 500_000
+MAX_STATES = 120_000
+MAX_PAIRS = 250_000
 NEVER = 1 << 40
 
 # A single space between two other characters always begins a new piece.
@@ -60,6 +60,7 @@ class MergeTransducer:
             self._insert(token, rank)
         self.max_states = max_states
         self.halves: dict[int, tuple[int, int] | None] = {}
+        self.edges: dict[int, list[tuple[bytes, int]]] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
         self._reset()
 
@@ -156,13 +157,15 @@ class MergeTransducer:
 
     def _edge(self, token: int, side: int) -> list[tuple[bytes, int]]:
         """Parts that stood at one end of ``token``, each with the rank that merged it away."""
-        parts, merged_at = [], NEVER
-        while True:
-            parts.append((self.tokens[token], merged_at))
-            halves = self._split(token)
-            if halves is None:
-                return parts
-            token, merged_at = halves[side], token
+        parts = self.edges.get(token << 1 | side)
+        if parts is None:
+            parts = self.edges[token << 1 | side] = []
+            halves, merged_at = (token, token), NEVER
+            while halves is not None:
+                part = halves[side]
+                parts.append((self.tokens[part], merged_at))
+                halves, merged_at = self._split(part), part
+        return parts
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether merging leaves a border between the two tokens.
@@ -221,7 +224,13 @@ class TextEncoder(RunEncoder):
         self.piece_ids = Memo(lambda piece: self.transducer.encode(piece.encode("utf-8")))
 
     def _encode_run(self, run: str) -> bytes:
-        return b"".join(map(self.piece_ids.__getitem__, self.pieces(run)))
+        pieces = self.pieces(run)
+        if len(pieces) == 1:
+            return self.transducer.encode(run.encode("utf-8"))
+        # A word before a comma is also a run of its own, so it is remembered as that only.
+        head = pieces[0]
+        known = self.later[head[1:]] if head[0] == " " and head[1:2].isalnum() else self.piece_ids[head]
+        return known + b"".join(map(self.piece_ids.__getitem__, pieces[1:]))
 
 
 class StreamingDecoder:
