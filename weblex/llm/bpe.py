@@ -29,8 +29,8 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
-MAX_STATES = 120_000
-MAX_PAIRS = 250_000
+MAX_STATES = 60_000
+MAX_PAIRS = 120_000
 NEVER = 1 << 40
 
 # A single space between two other characters always begins a new piece.
