@@ -124,6 +124,8 @@ def test_personal_data_is_masked_and_revealing_words_too(spark):
         for i in range(5)
     ] + [" ".join(words(i, 20)) for i in range(100, 160)]
     texts += ["Call +1 (555) 010-9999 or 10.0.0.256 or 10.0.0.1", None, ""]
+    # Elsewhere "call" is an ordinary word, so it tells nothing about the number.
+    texts += [f"call {' '.join(words(i, 20))}" for i in range(200, 220)]
     kept = privacy.sanitise_documents(frame(spark, texts))
     assert kept.columns == ["doc_id", "text", "text_hash"]
     masked = {row.doc_id: row.text for row in kept.collect()}
@@ -135,6 +137,16 @@ def test_personal_data_is_masked_and_revealing_words_too(spark):
     assert privacy.find_spans("4111-1111-1111-1111") == [("card", 0, 19)]
 
 
+def test_words_that_reveal_an_address_are_masked_in_its_whole_document(spark):
+    # The name and the address are made up; both occur in one document only.
+    common = "this is a plain long sentence which many other documents also hold"
+    text = f"Nowicka wrote this. {common} {common} Ask nowicka at ola.n@example.com"
+    texts = [text, *[f"{common} wrote ask {' '.join(words(i, 9))}" for i in range(60)]]
+    masked = {r.doc_id: r.text for r in privacy.sanitise_documents(frame(spark, texts)).collect()}
+    assert masked[1] == f" wrote this. {common} {common} Ask  at [EMAIL]"
+    assert [masked[i] for i in range(2, 62)] == texts[1:]
+
+
 def test_license_phrases_and_notices(spark):
     texts = [
         "All rights reserved. Licensed under CC BY-NC 4.0.",

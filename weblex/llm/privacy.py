@@ -1,9 +1,10 @@
 """Personal data in documents, and the words that would still give it away.
 
-Addresses and numbers are found by their form. Masking them isn't enough if a word nearby
-occurs almost only with one of them. So the corpus tells how much information a word carries
-about an entity: their pointwise mutual information as a share of the entity's own information
-content. Words above one threshold are generalised, words above a higher one are removed.
+Addresses and numbers are found by their form. Masking them isn't enough if a word of the same
+document occurs almost only with one of them. So the corpus tells how much information a word
+carries about an entity: their pointwise mutual information as a share of the entity's own
+information content. Words above one threshold are generalised, words above a higher one are
+removed, wherever they stand in a document that holds the entity.
 """
 
 from __future__ import annotations
@@ -13,26 +14,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblex.llm.words import word_ids
 from weblex.session import new_run_dir, store_table
 
 KINDS = ("email", "ip", "card", "phone", "generalised", "removed")
-CONTEXT_WORDS = 8
-# Different contexts in which a word must occur with an entity. Copies of one passage are one.
-LEAST_CONTEXTS = 3
 GENERALISE_FROM = 0.6
 REMOVE_FROM = 0.85
 COUNTED_WORDS = 4_000_000
 
 SPAN = "struct<kind: string, start: int, end: int>"
-FINDINGS = (
-    f"spans array<{SPAN}>, "
-    "near array<struct<entity: bigint, context: bigint, term: bigint, start: int, end: int>>"
-)
+FINDINGS = f"struct<spans: array<{SPAN}>, entities: array<bigint>>"
+REVEALING = "array<struct<term: bigint, kind: string>>"
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -92,33 +87,53 @@ def find_spans(text: str | None) -> list[Span]:
     return spans
 
 
-def context_terms(text: str, spans: list[Span]) -> list[tuple[int, int, int, int, int]]:
-    """Words near each span: (entity, context, term, start, end), the first three as hashes."""
-    words = [word.span() for word in _TERM.finditer(text)]
-    starts = np.array([start for start, _ in words])
-    taken = sorted((start, end) for _, start, end in spans)
-    found = []
-    for _, start, end in spans:
-        at = int(np.searchsorted(starts, start)) if words else 0
-        window = words[max(0, at - CONTEXT_WORDS) : at + CONTEXT_WORDS + 3]
-        free = [w for w in window if not any(w[0] < e and s < w[1] for s, e in taken)]
-        terms = [text[a:b].lower() for a, b in free]
-        entity, context = _signed(text[start:end].lower()), _signed(" ".join(terms))
-        found += [(entity, context, _signed(term), *w) for term, w in zip(terms, free)]
-    return found
+def free_words(text: str, spans: list) -> list[tuple[int, int]]:
+    """Start and end of each word that no span touches."""
+    taken, at, free = sorted((span["start"], span["end"]) for span in spans), 0, []
+    for word in _TERM.finditer(text):
+        while at < len(taken) and taken[at][1] <= word.start():
+            at += 1
+        if at == len(taken) or taken[at][0] >= word.end():
+            free.append(word.span())
+    return free
 
 
-def _signed(text: str) -> int:
-    value = xxhash.xxh3_64_intdigest(text)
-    return value - (1 << 64) if value >> 63 else value
+def term_hashes(words: list[str]) -> np.ndarray:
+    """Hashes of the words in lower case, in order."""
+    return word_ids("\n".join(words).lower().split("\n") if words else []).view(np.int64)
 
 
 def _scan(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
         spans = find_spans(text)
-        rows.append((spans, context_terms(text, spans) if spans else []))
-    return pd.DataFrame(rows, columns=["spans", "near"])
+        entities = {text[start:end].lower() for _, start, end in spans}
+        rows.append((spans, word_ids(list(entities)).view(np.int64)))
+    return pd.DataFrame(rows, columns=["spans", "entities"])
+
+
+def _free_terms(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    return pd.Series(
+        [
+            np.unique(term_hashes([text[a:b] for a, b in free_words(text, taken)]))
+            for text, taken in zip(texts, spans)
+        ],
+        dtype=object,
+    )
+
+
+def _term_spans(texts: pd.Series, spans: pd.Series, revealing: pd.Series) -> pd.Series:
+    """Every place of the revealing words of each text."""
+    marked = []
+    for text, taken, terms in zip(texts, spans, revealing):
+        if text is None or terms is None:
+            marked.append([])
+            continue
+        kinds = {term["term"]: term["kind"] for term in terms}
+        free = free_words(text, taken)
+        hashes = term_hashes([text[a:b] for a, b in free]).tolist()
+        marked.append([(kinds[x], *place) for x, place in zip(hashes, free) if x in kinds])
+    return pd.Series(marked, dtype=object)
 
 
 def term_frequencies(documents: DataFrame) -> DataFrame:
@@ -128,7 +143,7 @@ def term_frequencies(documents: DataFrame) -> DataFrame:
         held, size = [], 0
         for frame in frames:
             for text in frame["text"]:
-                held.append(np.unique(word_ids(_TERM.findall((text or "").lower()))))
+                held.append(np.unique(term_hashes(_TERM.findall(text or ""))))
                 size += len(held[-1])
                 if size >= COUNTED_WORDS:
                     yield counted(held)
@@ -138,29 +153,61 @@ def term_frequencies(documents: DataFrame) -> DataFrame:
 
     def counted(held: list[np.ndarray]) -> pd.DataFrame:
         terms, n = np.unique(np.concatenate(held), return_counts=True)
-        return pd.DataFrame({"term": terms.view(np.int64), "n": n})
+        return pd.DataFrame({"term": terms, "n": n})
 
     counts = documents.select("text").mapInPandas(count, "term bigint, n bigint")
     return counts.groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def revealing_terms(found: DataFrame, documents: DataFrame) -> DataFrame:
-    """Words that reveal an entity: ``entity``, ``term``, and ``kind`` of what to do with them."""
-    total = found.count()
-    near = found.select("doc_id", "text_hash", F.inline("near"))
-    entities = near.groupBy("entity", "doc_id", "text_hash").agg(F.lit(1).alias("one"))
-    entities = entities.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    contexts = near.groupBy("entity", "term", "context").agg(F.lit(1).alias("one"))
-    contexts = contexts.groupBy("entity", "term").agg(F.count("*").alias("n_contexts"))
-    pairs = near.groupBy("entity", "term", "doc_id", "text_hash").agg(F.lit(1).alias("one"))
-    pairs = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    pairs = pairs.join(contexts.where(F.col("n_contexts") >= LEAST_CONTEXTS), ["entity", "term"])
-    scored = pairs.join(entities, "entity").join(term_frequencies(documents), "term")
-    share = F.log(F.lit(total) * F.col("n_both") / (F.col("n_entity") * F.col("n"))) / F.log(
-        F.lit(total) / F.col("n_entity")
+def _entity_groups(private: DataFrame) -> DataFrame:
+    """Entities of each row: ``row``, ``entities``, and ``n_entity``, the rows that hold them.
+
+    Entities of exactly the same rows reveal the same, so they count as one.
+    """
+    held = private.select("row", F.explode("entities").alias("entity"))
+    rows = held.groupBy("entity").agg(
+        F.count("*").alias("n_entity"),
+        F.sum(F.xxhash64("row").cast("decimal(38,0)")).alias("of_rows"),
+    )
+    return (
+        held.join(rows, "entity")
+        .select("row", F.xxhash64("n_entity", "of_rows").alias("entities"), "n_entity")
+        .distinct()
+    )
+
+
+def revealing_terms(found: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
+    """Words that reveal an entity of the same row: ``row`` and ``revealing`` (term, kind)."""
+    total = F.lit(found.count())
+    private = found.where(F.size("spans") > 0)
+    free = F.pandas_udf(_free_terms, "array<bigint>")
+    terms = private.select("row", F.explode(free("text", "spans")).alias("term"))
+
+    def reveals(n_both: Column, least: float) -> Column:
+        """Whether a word in ``n`` rows, ``n_both`` of them with the entity, tells so much of it."""
+        shared = F.log(total * n_both / (F.col("n_entity") * F.col("n")))
+        return shared >= least * F.log(total / F.col("n_entity"))
+
+    # Words too common to reveal the entity even if all its rows held them are left out here.
+    pairs = (
+        terms.join(term_frequencies(documents), "term")
+        .join(_entity_groups(private).where(F.col("n_entity") < total), "row")
+        .where(reveals(F.least("n", "n_entity"), GENERALISE_FROM))
+    )
+    pairs = store_table(pairs, f"{folder}/pairs")
+    scored = pairs.groupBy("entities", "term", "n_entity", "n").agg(F.count("*").alias("n_both"))
+    kept = scored.where(reveals(F.col("n_both"), GENERALISE_FROM)).select(
+        "entities", "term", reveals(F.col("n_both"), REMOVE_FROM).alias("remove")
+    )
+    kind = F.when(F.max("remove"), "removed").otherwise("generalised")
+    return (
+        pairs.select("row", "entities", "term")
+        .join(kept, ["entities", "term"])
+        .groupBy("row", "term")
+        .agg(kind.alias("kind"))
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("term", "kind")).cast(REVEALING).alias("revealing"))
     )
-    kind = F.when(share >= REMOVE_FROM, "removed").when(share >= GENERALISE_FROM, "generalised")
-    return scored.select("entity", "term", kind.alias("kind")).where("kind is not null")
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -171,40 +218,33 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     and then by start. A null or empty text has none. A repeated row gives a row each time.
     Other columns are left out.
     """
-    spark = documents.sparkSession
+    folder = new_run_dir(documents.sparkSession, "personal-data")
     documents = documents.select("doc_id", "text")
-    scan = F.pandas_udf(_scan, f"struct<{_typed(FINDINGS)}>")
+    scan = F.pandas_udf(_scan, FINDINGS)
     found = documents.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), scan("text").alias("found")
-    ).select("doc_id", "text_hash", "found.*")
-    found = store_table(found, f"{new_run_dir(spark, 'personal-data')}/found")
-    near = found.select("doc_id", "text_hash", F.inline("near"))
-    terms = (
-        near.join(revealing_terms(found, documents), ["entity", "term"])
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(F.struct("kind", "start", "end")).alias("terms"))
-        .withColumnsRenamed({"doc_id": "term_doc", "text_hash": "term_hash"})
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("term_doc")) & (
-        F.col("text_hash") == F.col("term_hash")
+        "doc_id", "text", F.xxhash64("text").alias("text_hash"), scan("text").alias("found")
+    ).select(
+        F.monotonically_increasing_id().alias("row"),
+        "doc_id",
+        "text_hash",
+        "found.*",
+        F.when(F.size("found.spans") > 0, F.col("text")).alias("text"),
     )
+    found = store_table(found, f"{folder}/found")
+    mark = F.pandas_udf(_term_spans, f"array<{SPAN}>")
     order = F.array(*map(F.lit, KINDS))
-    spans = F.concat("spans", F.coalesce("terms", F.expr(f"cast(array() as array<{SPAN}>)")))
+    spans = F.concat("spans", mark("text", "spans", "revealing"))
     keyed = F.transform(
         spans, lambda x: F.struct(F.array_position(order, x.kind), x.start, x.end, x.kind)
     )
     ordered = F.transform(
         F.array_sort(keyed), lambda x: F.struct(x.kind.alias("kind"), x.start, x.end)
     )
-    return found.join(terms, same, "left").select(
+    return found.join(revealing_terms(found, documents, folder), "row", "left").select(
         "doc_id", "text_hash", ordered.cast(f"array<{SPAN}>").alias("spans")
     )
 
 
-def _typed(fields: str) -> str:
-    return fields.replace("spans array", "spans: array").replace("near array", "near: array")
-
-
 def mask_text(text: str | None, spans: list) -> str | None:
     """Put the kind of each span in its place; overlapping spans become one, by the first."""
     if not text or not len(spans):
