@@ -161,6 +161,17 @@ def test_license_phrases_and_notices(spark):
     assert (rows[3].labels, rows[4].labels, rows[4].n_words) == ([], [], 0)
 
 
+def test_the_key_phrase_of_a_notice_decides_whatever_other_files_hold(spark):
+    text = "Licensed under the MIT License"
+    for others in ([], ["released"] * 3, ["mit license"] * 3, ["under the license"] * 3):
+        rows = licenses.scan_licenses(frame(spark, [text, *others])).collect()
+        found = {r.doc_id: (r.labels, r.score) for r in rows}
+        assert found.pop(1) == (["mit"], 0.8)
+        assert all(labels == [] for labels, _ in found.values())
+    short = licenses.scan_licenses(frame(spark, ["The MIT license", "a mit license"])).collect()
+    assert {r.doc_id: r.labels for r in short} == {1: ["mit"], 2: []}
+
+
 def test_edited_copies_take_the_start_of_the_next_document(spark):
     texts = ["the cat sat on the mat", "of mice and men", None, "of mice and men"]
     rows = {r.doc_id: r for r in spotsigs.compare_with_next(frame(spark, texts)).collect()}

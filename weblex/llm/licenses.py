@@ -1,8 +1,9 @@
 """License notices in files, found through a positional index of rare words.
 
-Each notice template is indexed by its rarest words in the corpus and their places. A file is
-looked up by the same words: where two of them imply the same start of the notice, its key
-phrase must stand there word for word.
+Each notice template has a key phrase, indexed by its rarest word in the corpus and that word's
+place. A file is looked up by the same word: where it stands, the whole key phrase must stand
+around it word for word. Which word is rarest only decides how many places are looked at, never
+the labels.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ PHRASES = {
     "reserved": "all rights reserved",
 }
 
-# Label, notice, and the phrase in it that a file must hold at the right place.
+# Label, notice, and the phrase in it that a file must hold.
 TEMPLATES = [
     ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2"),
     ("bsd", "redistribution and use in source and binary forms with or without modification"
@@ -41,12 +42,12 @@ _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class Notice:
-    """A template with its two rarest words, each with its place."""
+    """A template with its key phrase, the rarest word of that, and the phrase's place."""
 
     label: str
     words: tuple[str, ...]
-    anchors: tuple[tuple[str, int], ...]
-    phrase: tuple[str, ...]
+    phrase: str
+    rarest: str
     phrase_at: int
 
 
@@ -62,8 +63,8 @@ def with_words(documents: DataFrame) -> DataFrame:
 
 
 def word_frequencies(files: DataFrame) -> dict[str, int]:
-    """Files that hold each template word, over all files; at most one row for each such word."""
-    known = sorted({word for _, notice, _ in TEMPLATES for word in notice.split()})
+    """Files that hold each key phrase word, over all files; at most one row for each such word."""
+    known = sorted({word for _, _, phrase in TEMPLATES for word in phrase.split()})
     held = files.select(
         F.explode(F.array_intersect("words", F.array(*map(F.lit, known)))).alias("word")
     )
@@ -71,15 +72,13 @@ def word_frequencies(files: DataFrame) -> dict[str, int]:
 
 
 def index_notices(frequencies: dict[str, int]) -> list[Notice]:
-    """Templates with their two words of highest inverse document frequency."""
+    """Templates with the key phrase word of highest inverse document frequency."""
     notices = []
     for label, notice, phrase in TEMPLATES:
         words, key = notice.split(), phrase.split()
-        once = [word for word in words if words.count(word) == 1]
-        rarest = sorted(once, key=lambda word: (frequencies.get(word, 0), words.index(word)))[:2]
+        rarest = min(key, key=lambda word: frequencies.get(word, 0))
         at = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
-        anchors = tuple((word, words.index(word)) for word in rarest)
-        notices.append(Notice(label, tuple(words), anchors, tuple(key), at))
+        notices.append(Notice(label, tuple(words), phrase, rarest, at))
     return notices
 
 
@@ -87,34 +86,23 @@ def _literal(words: tuple[str, ...]) -> str:
     return "array(" + ", ".join(f"'{word}'" for word in words) + ")"
 
 
-def _places(word: str, offset: int) -> str:
-    """Starts of the notice that the word's places imply."""
-    return (
-        f"transform(filter(sequence(0, size(words) - 1), i -> words[i] = '{word}'),"
-        f" i -> i - {offset})"
-    )
-
-
-def phrase_starts(phrase: str, guard: str) -> Column:
-    """Places where the words of a phrase stand together, for files that hold ``guard``."""
+def phrase_starts(phrase: str, rare: str) -> Column:
+    """Places where the words of a phrase stand together, looked up by its word ``rare``."""
     words = tuple(phrase.split())
+    offset = words.index(rare)
     return F.expr(
-        f"case when array_contains(words, '{guard}') then"
-        f" filter({_places(words[0], 0)}, i -> slice(words, i + 1, {len(words)})"
-        f" = {_literal(words)}) else cast(array() as array<int>) end"
+        f"case when array_contains(words, '{rare}') then"
+        f" filter(transform(filter(sequence(0, size(words) - 1), i -> words[i] = '{rare}'),"
+        f" i -> i - {offset}), i -> i >= 0"
+        f" and slice(words, greatest(i, 0) + 1, {len(words)}) = {_literal(words)})"
+        f" else cast(array() as array<int>) end"
     )
 
 
 def notice_starts(notice: Notice) -> Column:
-    """Starts on which the notice's anchors agree and where its key phrase is in place."""
-    (first, first_at), (second, second_at) = notice.anchors
-    return F.expr(
-        f"case when array_contains(words, '{first}') and array_contains(words, '{second}') then"
-        f" filter(array_intersect({_places(first, first_at)}, {_places(second, second_at)}),"
-        f" i -> i + {notice.phrase_at} >= 0"
-        f" and slice(words, greatest(i + {notice.phrase_at}, 0) + 1, {len(notice.phrase)})"
-        f" = {_literal(notice.phrase)}) else cast(array() as array<int>) end"
-    )
+    """Starts of the notice, before the file's own if it lacks words, by its key phrase."""
+    found = phrase_starts(notice.phrase, notice.rarest)
+    return F.transform(found, lambda i: i - notice.phrase_at)
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
