@@ -93,6 +93,22 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert {row.doc_id for row in kept.collect()} == set(expected.values())
 
 
+def test_one_row_stays_of_near_duplicates_without_ids_or_repeated(spark):
+    a, b, c = (words(seed, 60) for seed in range(3))
+    near = [" ".join([*text, "end"]) for text in (a, b, c)]
+    a, b, c = map(" ".join, (a, b, c))
+    rows = [(None, a), (None, a), (None, near[0])]
+    rows += [(None, b), (7, near[1]), (7, near[1]), (9, b)]
+    rows += [(3, c), (3, near[2]), (3, c), (None, None), (None, None), (4, "")]
+    kept = jaccard.remove_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    kept = [tuple(row) for row in kept.collect()]
+    assert len(kept) == 6
+    assert sum(row in [(None, a), (None, near[0])] for row in kept) == 1
+    assert kept.count((7, near[1])) == 1
+    assert sum(row in [(3, c), (3, near[2])] for row in kept) == 1
+    assert kept.count((None, None)) == 2 and kept.count((4, "")) == 1
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 4, 7, 50, 900])
 def test_similar_sets_share_a_key(size):
     draw = np.random.default_rng(size)

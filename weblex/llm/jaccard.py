@@ -290,6 +290,15 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     without words links with nothing. Repeated rows give a row each and share their group; a
     null ``doc_id`` never names one. Other columns are left out.
     """
+    return _named_members(documents).select("doc_id", "text_hash", "n_shingles", "component_id")
+
+
+def _named_members(documents: DataFrame) -> DataFrame:
+    """Documents with their group, and whether theirs is the row to keep of it (``kept``).
+
+    That is the smallest ``doc_id``, one without an id only if the whole group has none, and
+    then the smallest hash of the text. Repeated rows agree; without words, ``kept`` is null.
+    """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
     documents = documents.select("doc_id", "text")
@@ -310,6 +319,8 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     crowded = candidates.where("crowded is not null").select("crowded", F.col("a").alias("set_id"))
     candidates = candidates.where("crowded is null").select("a", "b")
     candidates = candidates.union(_pairs_with_centres(crowded)).distinct()
+    rows = members.where("set_id is not null").groupBy("doc_id", "text_hash").count()
+    repeated = not rows.where("count > 1").isEmpty()
     sets = members.where("set_id is not null").groupBy("set_id")
     sets = sets.agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "parity")).alias("one"))
     may_link = F.pandas_udf(_may_link, "boolean")
@@ -322,17 +333,26 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
         .select("a", "b")
     )
     pairs = store_table(pairs, f"{folder}/pairs")
-    links = store_table(_verified(pairs, sets, documents), f"{folder}/links")
+    links = store_table(_verified(pairs, sets, documents, repeated), f"{folder}/links")
     labels = component_labels(links)
     rest = store_table(_rest_of_crowded(crowded, labels, small), f"{folder}/rest")
     if not rest.isEmpty():
-        more = store_table(_verified(rest, sets, documents), f"{folder}/more-links")
+        more = store_table(_verified(rest, sets, documents, repeated), f"{folder}/more-links")
         labels = component_labels(links.union(more))
     named = members.join(labels.toDF("set_id", "label"), "set_id", "left")
     named = named.withColumn("label", F.coalesce("label", "set_id"))
-    names = named.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("least"))
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    names = named.where("label is not null").groupBy("label").agg(F.min(rank).alias("least"))
     return named.join(names, "label", "left").select(
-        "doc_id", "text_hash", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
+        "doc_id",
+        "text_hash",
+        "n_shingles",
+        F.coalesce("least.doc_id", "doc_id").alias("component_id"),
+        F.when(
+            F.col("label").isNotNull(),
+            F.col("doc_id").eqNullSafe(F.col("least.doc_id"))
+            & (F.col("text_hash") == F.col("least.text_hash")),
+        ).alias("kept"),
     )
 
 
@@ -388,8 +408,13 @@ def _rest_of_crowded(crowded: DataFrame, labels: DataFrame, sets: DataFrame) ->
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
-    """Pairs whose whole sets are similar enough, read again from one document of each."""
+def _verified(
+    pairs: DataFrame, sets: DataFrame, documents: DataFrame, repeated: bool
+) -> DataFrame:
+    """Pairs whose whole sets are similar enough, read again from one document of each.
+
+    If rows are ``repeated``, that document comes several times, of which one is compared.
+    """
     wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id")
     wanted = wanted.join(sets, "set_id").select(
         "set_id", F.col("one.doc_id").alias("of_doc"), F.col("one.text_hash").alias("of_hash")
@@ -400,7 +425,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFr
     def elements(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: shingle_set(text).tobytes())
 
-    texts = documents.join(wanted, same).select("set_id", elements("text").alias("elements"))
+    texts = documents.join(wanted, same).select("set_id", "text")
+    texts = texts.dropDuplicates(["set_id"]) if repeated else texts
+    texts = texts.select("set_id", elements("text").alias("elements"))
     linked = F.pandas_udf(_linked, "boolean")
     return (
         pairs.join(texts.toDF("a", "x"), "a")
@@ -411,19 +438,27 @@ def _verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFr
 
 
 def remove_near_duplicates(documents: DataFrame) -> DataFrame:
-    """Keep one document of each group, that with the smallest ``doc_id``.
+    """Keep one row of each group, that with the smallest ``doc_id``.
 
-    Documents without words stay, as they are linked with nothing; so do those without an id
-    unless their group has one. All columns stay.
+    A row without an id is kept only if its whole group has none. Of repeated rows, any one
+    stays. Documents without words all stay, as they are linked with nothing. All columns stay.
     """
-    groups = group_near_duplicates(documents).where("doc_id != component_id")
-    extra = groups.select(
-        F.col("doc_id").alias("extra_doc"), F.col("text_hash").alias("extra_hash")
+    folder = new_run_dir(documents.sparkSession, "near-duplicate-rows")
+    rows = (
+        _named_members(documents)
+        .where("kept is not null")
+        .groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_hash"))
+        .agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
     )
-    same = (F.col("doc_id") == F.col("extra_doc")) & (
-        F.xxhash64("text") == F.col("extra_hash")
+    extra = store_table(rows.where("n > 1 or not kept"), f"{folder}/extra")
+    same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("text") == F.col("of_hash"))
+    single = documents.join(extra.select("of_doc", "of_hash"), same, "left_anti")
+    repeated = extra.where("kept").select("of_doc", "of_hash")
+    if repeated.isEmpty():
+        return single
+    return single.union(
+        documents.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
     )
-    return documents.join(extra, same, "left_anti")
 
 
 def run_near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
