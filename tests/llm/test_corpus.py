@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from weblex.llm import (
     decontamination,
@@ -198,6 +199,24 @@ def test_edited_copies_take_the_start_of_the_next_document(spark):
     assert rows[3].next_signature == rows[4].signature
 
 
+def test_near_copies_are_alike_in_any_script_and_without_anchors(spark):
+    plain = [*words(1, 40), *words(2, 40)]
+    greek, han = (
+        [word.translate({97 + i: first + i for i in range(10)}) for word in plain]
+        for first in (0x3B1, 0x4E00)
+    )
+    texts = []
+    for text, joint in ((plain, " "), (greek, " "), (han, "")):
+        texts += [joint.join(text), joint.join([*text[:40], *text[41:]])]
+    rows = spotsigs.compare_with_next(frame(spark, texts))
+    alike = rows.select("doc_id", spotsigs.likeness(F.col("signature"), F.col("next_signature")))
+    near = dict(alike.collect())
+    assert min(near[1], near[3], near[5]) > 0.7 and max(near[2], near[4]) == 0
+    bare = spotsigs.with_signature(frame(spark, texts[:2]), "text", "found", [])
+    a, b = (set(row.found) for row in bare.collect())
+    assert len(a & b) > 0.7 * len(a | b)
+
+
 def test_captures_meet_the_entries_of_their_day(spark):
     day = datetime.date
     entries = [

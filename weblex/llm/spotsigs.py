@@ -11,18 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from weblex.session import new_run_dir, store_table
-
-# Frequent function words of English, French, German and Spanish.
-ANCHORS = (
-    "a an and are as at be by for from in is it of on or that the this to was with "
-    "au aux avec ce ces dans des du elle est et il la le les ou par pas pour que qui sur un une "
-    "als auch auf das dem den der die ein eine im ist mit nicht sich und von war zu "
-    "al como con de del el en es las lo los más no para por se su y"
-).split()
+from weblex.session import collect_bounded, new_run_dir, store_table
+
+# Most frequent words of each language and script that serve as anchors.
+ANCHORS = 25
 CHAIN = 2
 # Words after an anchor among which its chain is looked for.
 REACH = 8
+# Characters of scripts without spaces between words; each counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def once(value: Column) -> Column:
@@ -35,28 +32,60 @@ def short_hash(*values: Column) -> Column:
     return F.shiftright(F.xxhash64(*values), 32).cast("int")
 
 
-def with_signature(documents: DataFrame, text: str, name: str) -> DataFrame:
+def split_words(text: Column) -> Column:
+    """Lower-case words of a text, and perhaps empty ones at its ends."""
+    text = F.lower(F.coalesce(text, F.lit("")))
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    return F.split(spaced, r"[^\p{L}\p{M}\p{N}]+")
+
+
+def common_words(documents: DataFrame) -> list[str]:
+    """The words that most documents of each language hold, for each script it is written in.
+
+    Without a column ``lang``, scripts alone count. Scripts are told by ranges of code points.
+    """
+    lang = F.col("lang") if "lang" in documents.columns else F.lit(None).cast("string")
+    held = documents.select(
+        lang.alias("lang"), F.explode(F.array_distinct(split_words(F.col("text")))).alias("word")
+    )
+    code = F.ascii("word")
+    script = (
+        F.when(code < 0x250, 0)
+        .when(code < 0x2E80, F.shiftright(code, 7))
+        .otherwise(-F.shiftright(code, 13))
+    )
+    counts = held.groupBy("lang", "word").agg(F.count("*").alias("n"))
+    counts = counts.where(F.col("word").rlike(r"^\p{L}")).withColumn("script", script)
+    order = Window.partitionBy("lang", "script").orderBy(F.desc("n"), "word")
+    top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= ANCHORS)
+    found = collect_bounded(top.select("word").distinct(), what="anchors")
+    return sorted(row["word"] for row in found)
+
+
+def with_signature(documents: DataFrame, text: str, name: str, anchors: list[str]) -> DataFrame:
     """Add the sorted distinct 32-bit hashes (int) of the spots in column ``text`` as ``name``.
 
-    A text without any spot has one hash, that of all its words; a null or empty text has the
-    hash of no words.
+    A text without any anchor has the hashes of all its runs of ``CHAIN`` + 1 words, or of all
+    its words if they are fewer; a null or empty text has the hash of no words.
     """
-    split = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
     words = F.col("_words")
 
     def spot(place: Column) -> Column:
-        after = F.filter(F.slice(words, place + 2, REACH), lambda word: ~word.isin(ANCHORS))
+        after = F.filter(F.slice(words, place + 2, REACH), lambda word: ~word.isin(anchors))
         return short_hash(F.get(words, place), F.slice(after, 1, CHAIN))
 
     places = F.filter(
-        F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i).isin(ANCHORS)
+        F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i).isin(anchors)
+    )
+    runs = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(words) - CHAIN, F.lit(1))),
+        lambda i: short_hash(F.slice(words, i, CHAIN + 1)),
     )
-    whole = F.array(short_hash(words))
     spots = F.array_sort(F.array_distinct(F.transform(places, spot)))
     return (
-        documents.select("*", once(split).alias("_words"))
+        documents.select("*", once(split_words(F.col(text))).alias("_words"))
         .select("*", once(spots).alias(name))
-        .withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(whole))
+        .withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(F.array_sort(F.array_distinct(runs))))
         .drop("_words")
     )
 
@@ -137,6 +166,7 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     ``next_signature``. A null text counts as empty; repeated rows give a row each. Other
     columns are left out.
     """
+    anchors = common_words(documents)
     texts = documents.select(*text_key(), F.coalesce("text", F.lit("")).alias("text"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     pairs = next_documents(documents).withColumnsRenamed(
@@ -144,7 +174,7 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     )
     follows = (F.col("id_key") == F.col("next_key")) & (F.col("text_hash") == F.col("next_hash"))
     starts = (
-        with_signature(texts.join(pairs, follows), "text", "next_signature")
+        with_signature(texts.join(pairs, follows), "text", "next_signature", anchors)
         .select(
             F.col("this_key").alias("id_key"),
             F.col("this_hash").alias("text_hash"),
@@ -158,7 +188,8 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     )
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), "start")
     joined = texts.join(starts, ["id_key", "text_hash"]).withColumn("edited", edited)
-    compared = with_signature(with_signature(joined, "text", "signature"), "edited", "edited_signature")
+    compared = with_signature(joined, "text", "signature", anchors)
+    compared = with_signature(compared, "edited", "edited_signature", anchors)
     return compared.select(
         "doc_id", "n_chars", "edited", "signature", "edited_signature", "next_signature"
     )
