@@ -16,8 +16,13 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the language found; leave out texts without letters or a main language."""
+    """Set ``lang`` to the language found; leave out texts without letters or a main language.
+
+    If no document has a language to learn from, all stay as they are.
+    """
     model = language.fit_languages(docs)
+    if not model[0]:
+        return docs
     found = docs.withColumn("found", language.predict_language(F.col("text"), model))
     kept = found.where(
         (F.col("found.lang_pred") != language.UNDETERMINED)

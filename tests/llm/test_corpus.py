@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from weblex.llm import (
     decontamination,
     jaccard,
@@ -253,6 +254,12 @@ def test_mixed_and_unknown_languages(spark):
     assert next(language.LanguageScorer(*empty).predict(["abba"]))[0] == "und"
 
 
+def test_documents_stay_when_none_has_a_language(spark):
+    docs = spark.createDataFrame([(1, "some text", None)], "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert [tuple(row) for row in kept.collect()] == [(1, "some text", None)]
+
+
 def test_quality_of_held_out_texts(spark):
     good = [(" ".join(words(i, 60)) + ".", 1) for i in range(80)]
     bad = [(" ".join(w.upper() + "!!" for w in words(i, 60)), 0) for i in range(80)]
