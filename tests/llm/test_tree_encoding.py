@@ -46,13 +46,13 @@ def test_documents_keep_rows_and_columns(spark, library):
     long_word = "".join(random.Random(1).choices("aeinrst", k=9_000))
     texts = [long_word, "a <|endoftext|> b " * 400, "short", "", None, "short", " " * 5_000, long_word]
     rows = [(i, text, "own", i) for i, text in enumerate(texts)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, part string, n_tokens int")
-    found = encode_documents(docs, read_tokenizer(spark), part_chars=1_000)
-    assert found.columns == ["doc_id", "text", "part", "token_ids", "n_tokens"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, found string, n_tokens int")
+    found = encode_documents(docs, read_tokenizer(spark), part_chars=1_000, decoded="again")
+    assert found.columns == ["doc_id", "text", "found", "token_ids", "n_tokens", "again"]
     got = {row.doc_id: row for row in found.collect()}
     assert len(got) == len(texts)
     for i, text in enumerate(texts):
-        assert got[i].text == text and got[i].part == "own"
+        assert got[i].text == text and got[i].found == "own" and got[i].again == (text or "")
         assert got[i].token_ids == whole_ids(library, text or "")
         assert got[i].n_tokens == len(got[i].token_ids)
     assert encode_documents(docs.limit(0), read_tokenizer(spark)).count() == 0

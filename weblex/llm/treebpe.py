@@ -24,6 +24,7 @@ from weblex.llm.bpe import SPLIT_PATTERN
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PART_CHARS = 32_768
+ROWS_AT_ONCE = 500
 # Bytes on each side of a cut that are encoded again at first.
 FIRST_REACH = 256
 # Bytes around a place that can decide whether a piece begins there, besides a special token:
@@ -151,41 +152,45 @@ def encode_parts(text: Column, tokenizer) -> Column:
     return encode(text)
 
 
-def join_parts(parts: Column, ids: Column, tokenizer) -> Column:
-    """Token ids of each text, from the arrays of its parts and of their ids."""
+def encode_texts(parts: Column, ids: Column, tokenizer) -> Column:
+    """``token_ids`` of each text and ``decoded``, the text that they decode to.
 
-    @F.pandas_udf("array<int>")
-    def join(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        encoder = TreeEncoder(tokenizer.value)
-        for texts, encoded in batches:
-            yield pd.Series([encoder.join_all(list(t), list(e)) for t, e in zip(texts, encoded)])
-
-    return join(parts, ids)
-
-
-def decode_ids(ids: Column, tokenizer) -> Column:
-    """Text of a column of token ids, special tokens included."""
+    ``parts`` holds the parts of a text and ``ids`` their token ids; without ids, the first part
+    is the whole text. Both results come from one pass, so a task keeps one Python worker busy.
+    """
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("token_ids array<int>, decoded string")
+    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         encoder = TreeEncoder(tokenizer.value)
-        for blobs in batches:
-            yield blobs.map(encoder.decode)
-
-    return decode(ids)
-
-
-def encode_documents(documents: DataFrame, tokenizer, part_chars: int = PART_CHARS) -> DataFrame:
+        for all_parts, all_ids in batches:
+            # Small results leave the worker before the next ones are made.
+            for start in range(0, len(all_parts), ROWS_AT_ONCE):
+                rows = slice(start, start + ROWS_AT_ONCE)
+                found = [
+                    encoder.join_all(list(texts), list(known)) if len(known) else encoder.encode(texts[0])
+                    for texts, known in zip(all_parts[rows], all_ids[rows])
+                ]
+                yield pd.DataFrame({"token_ids": found, "decoded": [encoder.decode(one) for one in found]})
+
+    return encode(parts, ids)
+
+
+def encode_documents(
+    documents: DataFrame, tokenizer, part_chars: int = PART_CHARS, decoded: str | None = None
+) -> DataFrame:
     """Add ``token_ids`` (array<int>) and ``n_tokens`` to documents; both replace columns so named.
 
-    A null text has no tokens, as an empty one. All rows, repeated ones included, and all other
-    columns stay. Only texts longer than ``part_chars`` characters are cut into parts and
-    shuffled, so a very long text is spread over tasks and no task encodes more than its parts.
+    ``decoded`` names one more column for the text that the ids decode to, special tokens
+    included. A null text has no tokens, as an empty one. All rows, repeated ones included, and
+    all other columns stay. Only texts longer than ``part_chars`` characters are cut into parts
+    and shuffled, so a very long text is spread over tasks.
     """
-    documents = documents.drop("token_ids", "n_tokens")
+    documents = documents.drop("token_ids", "n_tokens", decoded or "token_ids")
     is_long = F.coalesce(F.length("text"), F.lit(0)) > part_chars
-    short = documents.where(~is_long).withColumn(
-        "token_ids", encode_parts(F.coalesce("text", F.lit("")), tokenizer)
+    no_ids = F.array().cast("array<array<int>>")
+    short = documents.where(~is_long).select(
+        *[F.col(f"`{name}`") for name in documents.columns],
+        encode_texts(F.array(F.coalesce("text", F.lit(""))), no_ids, tokenizer).alias("found"),
     )
     others = [F.col(f"`{name}`") for name in documents.columns if name != "text"]
     # Numbered before the explode, so that all parts of a document carry its number.
@@ -211,19 +216,24 @@ def encode_documents(documents: DataFrame, tokenizer, part_chars: int = PART_CHA
             F.array_join("parts.part", "").alias("text") if name == "text" else F.col("others")[name].alias(name)
             for name in documents.columns
         ],
-        join_parts(F.col("parts.part"), F.col("parts.ids"), tokenizer).alias("token_ids"),
+        encode_texts(F.col("parts.part"), F.col("parts.ids"), tokenizer).alias("found"),
     )
-    return short.unionByName(joined).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    result = [F.col("found.token_ids").alias("token_ids"), F.size("found.token_ids").cast("bigint").alias("n_tokens")]
+    if decoded:
+        result.append(F.col("found.decoded").alias(decoded))
+    # The last column is the one just added, also where a document has another of that name.
+    names = [f"column{i}" for i in range(len(documents.columns))] + ["found"]
+    both = short.toDF(*names).unionByName(joined.toDF(*names))
+    return both.select(*[F.col(a).alias(b) for a, b in zip(names, documents.columns)], *result)
 
 
 def run_tree_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    tokenizer = read_tokenizer(spark)
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    encoded = encode_documents(documents, tokenizer)
+    encoded = encode_documents(documents, read_tokenizer(spark), decoded="decoded")
     return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("token_ids"), tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
