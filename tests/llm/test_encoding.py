@@ -43,14 +43,19 @@ def test_streaming_decoder_never_cuts_a_character():
         assert "�" not in "".join(parts)
 
 
+def test_long_texts_decode_in_chunks():
+    text = "Straße 中文 😀 " * 3_000
+    assert bpe.decode_ids(ENCODER.encode(text), bpe._token_list(RANKS)) == text
+
+
 def test_documents_round_trip(spark):
     rows = [(1, "Some text", 7), (1, "Some text", 7), (2, None, 8), (None, "", 9)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_tokens int")
     vocabulary = bpe.read_vocabulary(spark, PATH)
-    encoded = bpe.encode_documents(docs, vocabulary)
-    decoded = encoded.select("n_tokens", bpe.decode_ids(encoded.token_ids, vocabulary).alias("x"))
-    assert sorted((r.n_tokens, bytes(r.x)) for r in decoded.collect()) == [
-        (0, b""), (0, b""), (2, b"Some text"), (2, b"Some text"),
+    encoded = bpe.encode_documents(docs, vocabulary, decoded="found")
+    assert encoded.columns == ["doc_id", "text", "token_ids", "n_tokens", "found"]
+    assert sorted((r.n_tokens, r.found) for r in encoded.collect()) == [
+        (0, ""), (0, ""), (2, "Some text"), (2, "Some text"),
     ]
     assert bpe.encode_documents(docs.limit(0), vocabulary).count() == 0
 
@@ -64,7 +69,7 @@ def test_tightest_sequence_is_found():
 
 
 def test_packing_loses_nothing(spark):
-    texts = ["word " * 300, "Short.", None, "", "Another text, of middling length."] * 3
+    texts = ["word " * 300, "Short.", None, "", "Another text, of middling length.", "x<|endoftext|>" * 9, "ab" * 20_000] * 3
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     rows = packing.pack_documents(
         docs.coalesce(1), bpe.read_vocabulary(spark, PATH), length=64, window_tokens=500

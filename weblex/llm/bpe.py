@@ -15,13 +15,13 @@ import base64
 import os
 import re
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from weblex.llm.words import Memo
 
@@ -29,8 +29,11 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
-MAX_STATES = 60_000
-MAX_PAIRS = 120_000
+MAX_STATES = 250_000
+MAX_PAIRS = 400_000
+# Texts encoded before their results leave the worker, and ids decoded at a time.
+ROWS_AT_ONCE = 500
+IDS_AT_ONCE = 4096
 NEVER = 1 << 40
 
 # A single space between two other characters always begins a new piece.
@@ -180,30 +183,36 @@ class MergeTransducer:
         if known is None:
             if len(self.pairs) >= MAX_PAIRS:
                 self.pairs.clear()
-            rights = self._edge(right, 0)
-            known = self.pairs[left, right] = not any(
-                rank < left_end and rank <= right_end
-                for left_part, left_end in self._edge(left, 1)
-                for right_part, right_end in rights
-                if (rank := self.ranks.get(left_part + right_part)) is not None
-            )
+            known = self.pairs[left, right] = not self._merge_across(left, right)
         return known
 
+    def _merge_across(self, left: int, right: int) -> bool:
+        rights, rank_of = self._edge(right, 0), self.ranks.get
+        for left_part, left_end in self._edge(left, 1):
+            for right_part, right_end in rights:
+                rank = rank_of(left_part + right_part, NEVER)
+                if rank < left_end and rank <= right_end:
+                    return True
+        return False
+
 
 def _pack(tokens: tuple[int, ...]) -> bytes:
     return struct.pack(f"<{len(tokens)}I", *tokens)
 
 
-class RunEncoder:
+class TextEncoder:
     """Encodes texts run by run, a run reaching from one free space to the next.
 
-    A piece never crosses a free space and runs repeat, so the ids of each are remembered.
-    ``encode_run`` gives the ids of one run as little-endian 32-bit integers.
+    A piece never crosses a free space and runs repeat, so the ids of each are remembered. A new
+    run is split into pieces, and the transducer encodes each new piece.
     """
 
-    def __init__(self, encode_run):
-        self.first = Memo(encode_run)
-        self.later = Memo(lambda run: encode_run(" " + run))
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+        self.first = Memo(self._encode_run)
+        self.later = Memo(lambda run: self._encode_run(" " + run))
+        self.transducer = MergeTransducer(ranks)
+        self.pieces = regex.compile(pattern).findall
+        self.piece_ids = Memo(lambda piece: self.transducer.encode(piece.encode("utf-8")))
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of ``text`` as little-endian 32-bit integers; none for null."""
@@ -213,16 +222,6 @@ class RunEncoder:
         head = self.first[runs[0]]
         return head + b"".join(map(self.later.__getitem__, runs[1:]))
 
-
-class TextEncoder(RunEncoder):
-    """Splits each run into pieces and encodes every new piece with the transducer."""
-
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        super().__init__(self._encode_run)
-        self.transducer = MergeTransducer(ranks)
-        self.pieces = regex.compile(pattern).findall
-        self.piece_ids = Memo(lambda piece: self.transducer.encode(piece.encode("utf-8")))
-
     def _encode_run(self, run: str) -> bytes:
         pieces = self.pieces(run)
         if len(pieces) == 1:
@@ -267,19 +266,6 @@ class StreamingDecoder:
         return 0
 
 
-_workers: dict = {}
-
-
-def per_worker(shared, make):
-    """One encoder or token table in each Python worker, kept from task to task."""
-    key = (make, hash(shared.value))
-    if key not in _workers:
-        if len(_workers) >= 4:
-            _workers.clear()
-        _workers[key] = make(parse_ranks(shared.value))
-    return _workers[key]
-
-
 def _token_list(ranks: dict[bytes, int]) -> list[bytes]:
     tokens = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
@@ -297,46 +283,61 @@ def read_vocabulary(spark: SparkSession, path: str | None = None):
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode_text(text: Column, vocabulary) -> Column:
-    """Token ids of a text column, as little-endian unsigned 32-bit integers in one binary."""
+def encode_texts(text: Column, vocabulary) -> Column:
+    """``token_ids`` of a text column, as little-endian unsigned 32-bit integers in one binary,
+    and ``decoded``, the text that they give when read in chunks.
 
-    @F.pandas_udf(BinaryType())
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(per_worker(vocabulary, TextEncoder).encode)
-
-    return encode(text)
+    Encoder and decoder live as long as their task, so idle workers hold no tables.
+    """
 
+    @F.pandas_udf("token_ids binary, decoded string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        ranks = parse_ranks(vocabulary.value)
+        encoder, tokens = TextEncoder(ranks), _token_list(ranks)
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                ids = [encoder.encode(one) for one in batch[start : start + ROWS_AT_ONCE]]
+                yield pd.DataFrame({"token_ids": ids, "decoded": [decode_ids(one, tokens) for one in ids]})
 
-def decode_ids(ids: Column, vocabulary) -> Column:
-    """UTF-8 bytes of a column of token ids as ``encode_text`` writes them."""
+    return encode(text)
 
-    @F.pandas_udf(BinaryType())
-    def decode(blobs: pd.Series) -> pd.Series:
-        tokens = per_worker(vocabulary, _token_list)
-        return blobs.map(
-            lambda blob: b"".join(map(tokens.__getitem__, np.frombuffer(blob or b"", "<u4").tolist()))
-        )
 
-    return decode(ids)
+def decode_ids(ids: bytes, tokens: list[bytes]) -> str:
+    """Text of token ids as ``encode_texts`` writes them, decoded chunk by chunk."""
+    decoder, numbers = StreamingDecoder(tokens), np.frombuffer(ids, "<u4")
+    chunks = [
+        decoder.feed(numbers[start : start + IDS_AT_ONCE].tolist())
+        for start in range(0, len(numbers), IDS_AT_ONCE)
+    ]
+    return "".join(chunks) + decoder.finish()
 
 
-def encode_documents(documents: DataFrame, vocabulary) -> DataFrame:
+def encode_documents(documents: DataFrame, vocabulary, decoded: str | None = None) -> DataFrame:
     """Add ``token_ids`` (binary) and ``n_tokens`` to documents; both replace columns so named.
 
-    Null and empty texts have no tokens. Rows, repeated ones included, and other columns stay.
+    ``decoded`` names one more column for the text that the ids decode to. Null and empty texts
+    have no tokens. Rows, repeated ones included, and other columns stay.
     """
-    encoded = documents.withColumn("token_ids", encode_text(F.col("text"), vocabulary))
-    return encoded.withColumn("n_tokens", F.expr("octet_length(token_ids) div 4"))
+    added = {"token_ids", "n_tokens", decoded}
+    found = documents.select(
+        F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("document"),
+        encode_texts(F.col("text"), vocabulary).alias("found"),
+    )
+    result = [F.col("found.token_ids"), F.expr("octet_length(found.token_ids) div 4").alias("n_tokens")]
+    if decoded:
+        result.append(F.col("found.decoded").alias(decoded))
+    kept = [F.col("document")[name].alias(name) for name in documents.columns if name not in added]
+    return found.select(*kept, *result)
 
 
 def run_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     vocabulary = read_vocabulary(spark)
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    encoded = encode_documents(documents, vocabulary)
+    encoded = encode_documents(documents, vocabulary, decoded="decoded")
     return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

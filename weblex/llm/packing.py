@@ -16,7 +16,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from weblex.llm.bpe import SPLIT_PATTERN, RunEncoder, per_worker, read_vocabulary
+from weblex.llm.bpe import SPLIT_PATTERN, parse_ranks, read_vocabulary
 
 SEQUENCE_LENGTH = 2048
 WINDOW_TOKENS = 8_000_000
@@ -79,11 +79,10 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 def pack_window(documents: list[tuple], length: int, pad_id: int) -> pd.DataFrame:
-    """Packed sequences of (doc id, ids as 32-bit binary) pairs; see ``pack_documents``."""
+    """Packed sequences of (doc id, token ids) pairs; see ``pack_documents``."""
     segments = [
         (doc_id, start, ids[start : start + length])
-        for doc_id, blob in documents
-        for ids in (np.frombuffer(blob, "<u4"),)
+        for doc_id, ids in documents
         for start in range(0, len(ids), length)
     ]
     rows = []
@@ -107,13 +106,6 @@ def pack_window(documents: list[tuple], length: int, pad_id: int) -> pd.DataFram
     return pd.DataFrame(rows, columns=[name.split()[0] for name in PACKED_SCHEMA.split(", ")])
 
 
-def _library_encoder(ranks: dict[bytes, int]) -> RunEncoder:
-    encoding = tiktoken.Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
-    return RunEncoder(lambda run: np.array(encoding.encode_ordinary(run), "<u4").tobytes())
-
-
 def pack_documents(
     documents: DataFrame,
     vocabulary,
@@ -134,14 +126,17 @@ def pack_documents(
     """
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = per_worker(vocabulary, _library_encoder)
-        pad = pad_id if pad_id is not None else per_worker(vocabulary, len)
+        ranks = parse_ranks(vocabulary.value)
+        encoding = tiktoken.Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+        pad = pad_id if pad_id is not None else len(ranks)
         window, held = [], 0
         for frame in frames:
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                blob = encoder.encode(text)
-                window.append((None if pd.isna(doc_id) else int(doc_id), blob))
-                held += len(blob) // 4
+                ids = encoding.encode_to_numpy(text or "", disallowed_special=())
+                window.append((None if pd.isna(doc_id) else int(doc_id), ids))
+                held += len(ids)
                 if held >= window_tokens:
                     yield pack_window(window, length, pad)
                     window, held = [], 0
