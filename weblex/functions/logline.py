@@ -80,6 +80,9 @@ def rejection_reason(line: Column | str) -> Column:
     )
 
 
+# Largest UTC offset that a time may be written with, in minutes: 18 hours.
+MAX_OFFSET_MINUTES = 18 * 60
+
 # Delay after which a stored visit counts as late: one hour, in microseconds.
 LATE_AFTER_MICROS = 3_600_000_000
 
@@ -87,7 +90,7 @@ LATE_AFTER_MICROS = 3_600_000_000
 def event_time_utc(ts_raw: Column | str) -> Column:
     """The visit's own time as a UTC ``timestamp_ntz``, from a raw ``yyyy-MM-ddTHH:mm:ss+hh:mm``.
 
-    Null when the text is not a real time (month 13, day 31 of April, second 60, ...): the
+    Null when the text is not a real time (month 13, day 31 of April, second 60, offset +19:00, ...): the
     shape check lets such lines through, and they keep counting as visits. No session time
     zone is involved: the local wall clock is built as ``timestamp_ntz`` and the written
     offset is subtracted.
@@ -100,6 +103,6 @@ def event_time_utc(ts_raw: Column | str) -> Column:
     second = part(18, 2)
     local = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), second)
     sign = F.when(F.substring(ts, 20, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = sign * (part(21, 2) * 60 + part(24, 2))
-    readable = (second < 60) & (part(21, 2) < 24) & (part(24, 2) < 60)
-    return F.when(readable, F.timestamp_add("MINUTE", -offset_minutes, local))
+    offset_minutes = part(21, 2) * 60 + part(24, 2)
+    readable = (second < 60) & (part(24, 2) < 60) & (offset_minutes <= MAX_OFFSET_MINUTES)
+    return F.when(readable, F.timestamp_add("MINUTE", -sign * offset_minutes, local))

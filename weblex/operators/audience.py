@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weblex.functions.logline import LATE_AFTER_MICROS, event_time_utc, is_valid_line, visit_user
+from weblex.functions.logline import (
+    LATE_AFTER_MICROS,
+    MAX_OFFSET_MINUTES,
+    event_time_utc,
+    is_valid_line,
+    visit_user,
+)
 from weblex.operators.frames import preview
 from weblex.operators.visits import classified_lines_sql, visits_sql
 from weblex.session import checked_broadcast
@@ -417,8 +423,8 @@ DEDUPLICATED_SITE_AUDIENCE_REPORT_SQL = site_audience_report_sql(
 
 def event_time_sql(ts_raw: str = "ts_raw") -> str:
     """DuckDB expression: the visit's own time in UTC, null when not a real time."""
-    return f"""(CASE WHEN substr({ts_raw}, 18, 2)::INT < 60 AND substr({ts_raw}, 21, 2)::INT < 24
-                  AND substr({ts_raw}, 24, 2)::INT < 60
+    return f"""(CASE WHEN substr({ts_raw}, 18, 2)::INT < 60 AND substr({ts_raw}, 24, 2)::INT < 60
+                  AND substr({ts_raw}, 21, 2)::INT * 60 + substr({ts_raw}, 24, 2)::INT <= {MAX_OFFSET_MINUTES}
              THEN try_strptime(substr({ts_raw}, 1, 19), '%Y-%m-%dT%H:%M:%S')
                   - to_minutes((CASE WHEN substr({ts_raw}, 20, 1) = '-' THEN -1 ELSE 1 END)
                                * (substr({ts_raw}, 21, 2)::INT * 60 + substr({ts_raw}, 24, 2)::INT)) END)"""

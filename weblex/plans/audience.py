@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblex.operators import audience as A
+from weblex.operators import journeys as J
 from weblex.operators import sketches as S
 from weblex.operators.visits import VISIT_COLUMNS, classify_lines, parse_visits, valid_lines
 from weblex.session import new_run_dir, store_table, store_tables
@@ -191,6 +192,16 @@ def run_daily_site_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.daily_site_audience(_visits(spark, data_dir))
 
 
+def run_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits over all sites, grouped into sessions cut by half an hour of inactivity."""
+    return J.user_sessions(_visits(spark, data_dir))
+
+
+def run_audience_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by the day of their first visit, and how many of them return on each later day."""
+    return J.audience_retention(_visits(spark, data_dir))
+
+
 def run_source_line_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.source_line_copies(_lines(spark, data_dir))
 
