@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("access_lines", "feed_lines", "posts", "log_sources", "stop_words")
+TABLES = ("access_lines", "feed_lines", "site_feed_lines", "posts", "log_sources", "stop_words")
 
 
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:

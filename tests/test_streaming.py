@@ -202,3 +202,15 @@ def test_partly_written_attempts_are_not_read(spark, scratch):
     assert sorted(map(tuple, read_latest_batch(spark, table).collect())) == expected
     append_batch(rows.limit(0), table, 2)
     assert read_latest_batch(spark, table).count() == 0
+
+
+def test_word_counts_survive_restart(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    # Made-up text: punctuation and no-break spaces belong to words, tabs and line ends do not.
+    texts = ["So so, so", "", "  a\tb\r", "a\u00a0b so", "\u00e9 e\u0301"]
+    for start, part in ((0, texts[:3]), (3, texts[3:])):
+        _land(landing, start, part)
+        jobs.keep_word_counts(S.stream_lines(spark, "text", path=landing, maxFilesPerTrigger="1"), out)
+    assert dict(map(tuple, jobs.read_word_counts(spark, out).collect())) == {
+        "So": 1, "so,": 1, "so": 2, "a": 1, "b": 1, "a\u00a0b": 1, "\u00e9": 1, "e\u0301": 1,
+    }

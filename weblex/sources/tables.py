@@ -23,6 +23,16 @@ FEED_LINES_SCHEMA = T.StructType(
     ]
 )
 
+SITE_FEED_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("site", T.StringType()),
+        T.StructField("server", T.StringType()),
+        T.StructField("arrived_at", T.TimestampNTZType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
 POSTS_SCHEMA = T.StructType(
     [
         T.StructField("tweet_id", T.LongType()),
@@ -47,6 +57,7 @@ STOP_WORDS_SCHEMA = T.StructType([T.StructField("word", T.StringType())])
 SCHEMAS = {
     "access_lines": ACCESS_LINES_SCHEMA,
     "feed_lines": FEED_LINES_SCHEMA,
+    "site_feed_lines": SITE_FEED_LINES_SCHEMA,
     "posts": POSTS_SCHEMA,
     "log_sources": LOG_SOURCES_SCHEMA,
     "stop_words": STOP_WORDS_SCHEMA,

@@ -122,6 +122,13 @@ def hourly_visits(lines: DataFrame, line_col: str = "value") -> DataFrame:
     return visits.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).cast("bigint").alias("visits"))
 
 
+def word_counts(lines: DataFrame, line_col: str = "value") -> DataFrame:
+    """``word, occurrences`` over lines of text. A word is a run of characters without space, tab
+    or line end; case, punctuation and Unicode form are part of it."""
+    words = lines.select(F.explode(F.split(line_col, "[ \\t\\r\\n]+")).alias("word"))
+    return words.where(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
 def site_user_visit_counts(rows: DataFrame, line_col: str = "line") -> DataFrame:
     """``site, user_id, visits`` from collected log rows."""
     visits = parse_visits(rows, line_col=line_col, keep=("site",))

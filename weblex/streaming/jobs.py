@@ -104,6 +104,19 @@ def read_hourly_visits(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def keep_word_counts(lines: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Every word's total over a stream of text lines, as ``stream_lines`` reads them."""
+    return S.run_complete_snapshots(
+        S.word_counts(lines), f"{out_dir}/word_counts", f"{out_dir}/_checkpoints/word_counts", trigger=trigger
+    )
+
+
+def read_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return S.read_latest_snapshot(spark, f"{out_dir}/word_counts", "word string, occurrences bigint").select(
+        "word", "occurrences"
+    )
+
+
 def keep_site_user_visits(rows: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Per-site, per-user visit totals from a stream of collected log rows."""
     return S.run_complete_snapshots(

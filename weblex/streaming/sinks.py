@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,3 +66,40 @@ def read_latest_batch(spark: SparkSession, table_dir: str, schema: str | None =
     if schema is None:
         raise FileNotFoundError(f"no batch has been written to {table_dir}")
     return spark.createDataFrame([], schema)
+
+
+# Micro-batches after which the changes so far are merged into one table.
+MERGE_EVERY = 50
+
+
+def append_change(
+    df: DataFrame,
+    table_dir: str,
+    batch_id: int,
+    schema: str,
+    merge: Callable[[DataFrame], DataFrame],
+    merge_every: int = MERGE_EVERY,
+) -> None:
+    """Store what micro-batch ``batch_id`` changes, so that a write is as large as its changes.
+
+    Every ``merge_every`` batches, ``merge`` joins all changes so far into one table, and readers
+    open that and the later changes only. It must give the same when applied to its own result
+    and further changes.
+    """
+    append_batch(df, f"{table_dir}/changes", batch_id)
+    if (batch_id + 1) % merge_every == 0:
+        merged = merge(read_changes(df.sparkSession, table_dir, schema))
+        append_batch(merged, f"{table_dir}/merged", batch_id)
+
+
+def read_changes(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """The last merged table and all changes since, for the reader to merge."""
+    merged = complete_batches(spark, f"{table_dir}/merged")
+    last = max(merged, default=-1)
+    changes = complete_batches(spark, f"{table_dir}/changes")
+    folders = [folder for batch_id, folder in changes.items() if batch_id > last]
+    if merged:
+        folders.append(merged[last])
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
