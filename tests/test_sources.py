@@ -173,3 +173,9 @@ def test_stored_tables_keep_types_and_emptiness(spark, scratch):
     rows = spark.createDataFrame([("007", 1)], "site string, n int")
     assert store_table(rows, f"{scratch}/some", ["site"]).collect() == rows.collect()
     assert store_table(rows.limit(0), f"{scratch}/none", ["site"]).count() == 0
+
+
+def test_partitioned_table_keeps_empty_texts(spark, scratch):
+    rows = [("", 1), (None, 2), ("tv", 3)]
+    stored = store_table(spark.createDataFrame(rows, "site string, n int"), f"{scratch}/table", ["site"])
+    assert sorted(map(tuple, stored.collect()), key=lambda row: row[1]) == rows

@@ -10,20 +10,23 @@ be computed bucket by bucket in parallel.
 from __future__ import annotations
 
 import math
+import operator
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weblex.session import checked_broadcast, collect_bounded, shared_dir
+from weblex.session import checked_broadcast, collect_bounded, shared_dir, store_table
 
 DEFAULT_SEED = 42
 # Target number of rows per hash bucket: what one task ranks in one sorted window.
 ROWS_PER_BUCKET = 1_000_000
 
 
-def shuffle_key(doc_id: str = "doc_id", pos: str = "pos", seed: int = DEFAULT_SEED):
-    """Lowercase hex MD5 of the text ``'<seed>:<doc_id>:<pos>'``."""
-    return F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(doc_id).cast("string"), F.col(pos).cast("string")))
+def shuffle_key(*columns: str, seed: int = DEFAULT_SEED) -> Column:
+    """Lowercase hex MD5 of the text ``'<seed>:<doc_id>:<pos>'``, or of the seed and ``columns``."""
+    columns = columns or ("doc_id", "pos")
+    return F.md5(F.concat_ws(":", F.lit(str(seed)), *[F.col(c).cast("string") for c in columns]))
 
 
 def bucket_digits(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
@@ -57,6 +60,17 @@ def _locate(counts: list[tuple[str, int]], cut: int, before: int) -> tuple[str,
     raise ValueError("cut lies beyond the counted rows")
 
 
+def _find_cut(keyed: DataFrame, counts, cut: int, rows_per_bucket: int) -> tuple[str, int, int]:
+    """As ``_locate``, refined while the bucket holds more than ``rows_per_bucket`` rows."""
+    digits = SPLIT_LEVEL_DIGITS
+    prefix, before, size = _locate(counts, cut, 0)
+    while size > rows_per_bucket and digits < 32:
+        digits = min(32, digits + SPLIT_LEVEL_DIGITS)
+        scope = keyed.where(F.substring("shuffle_key", 1, len(prefix)) == prefix)
+        prefix, before, size = _locate(_bucket_counts(scope, digits), cut, before)
+    return prefix, before, size
+
+
 def split_train_test(
     samples: DataFrame,
     train_num: int = 3,
@@ -76,8 +90,7 @@ def split_train_test(
     as it is read more than once.
     """
     keyed = samples.withColumn("shuffle_key", shuffle_key(*order_cols, seed=seed))
-    digits = SPLIT_LEVEL_DIGITS
-    counts = _bucket_counts(keyed, digits)
+    counts = _bucket_counts(keyed, SPLIT_LEVEL_DIGITS)
     n_rows = sum(n for _, n in counts)
     cut = (n_rows * train_num) // train_den
     if cut == 0:
@@ -85,18 +98,13 @@ def split_train_test(
     if cut == n_rows:
         return keyed.withColumn("is_train", F.lit(True))
 
-    prefix, before, size = _locate(counts, cut, 0)
-    while size > rows_per_bucket and digits < 32:
-        digits = min(32, digits + SPLIT_LEVEL_DIGITS)
-        scope = keyed.where(F.substring("shuffle_key", 1, len(prefix)) == prefix)
-        prefix, before, size = _locate(_bucket_counts(scope, digits), cut, before)
-
+    prefix, before, size = _find_cut(keyed, counts, cut, rows_per_bucket)
     bucket = F.substring("shuffle_key", 1, len(prefix))
     outside = keyed.where(bucket != prefix).withColumn("is_train", bucket < prefix)
     inside = keyed.where(bucket == prefix)
     if size > rows_per_bucket:
         # Refined down to one full key and still large: one sample repeated many times.
-        inside = _split_copies(inside, cut - before)
+        inside = _number_copies(inside, before).withColumn("is_train", F.col("_place") <= cut).drop("_place")
     else:
         order = [F.col("shuffle_key")] + [F.col(c) for c in order_cols]
         rank = F.row_number().over(Window.partitionBy(bucket).orderBy(*order))
@@ -104,13 +112,59 @@ def split_train_test(
     return outside.unionByName(inside)
 
 
-def _split_copies(copies: DataFrame, train_rows: int) -> DataFrame:
-    """Mark exactly ``train_rows`` of ``copies`` as training rows, without sorting them.
+def assign_folds(
+    samples: DataFrame,
+    folds: int,
+    seed: int = DEFAULT_SEED,
+    order_cols: tuple[str, ...] = ("doc_id", "pos"),
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Add ``shuffle_key`` and ``fold``: the order of ``split_train_test`` cut into ``folds`` parts,
+    fold f holding places ``floor(f*N/folds)`` up to ``floor((f+1)*N/folds)``, counted from 0.
+
+    Only the few buckets that hold a cut are ranked; all other rows follow from their key.
+    """
+    keyed = samples.withColumn("shuffle_key", shuffle_key(*order_cols, seed=seed))
+    counts = _bucket_counts(keyed, SPLIT_LEVEL_DIGITS)
+    n_rows = sum(n for _, n in counts)
+    if not n_rows:
+        return keyed.withColumn("fold", F.lit(0))
+    cuts = [f * n_rows // folds for f in range(1, folds)]
+    found = [_find_cut(keyed, counts, cut, rows_per_bucket) for cut in cuts]
+    key = F.col("shuffle_key")
+
+    def number_of(conditions) -> Column:
+        return reduce(operator.add, [c.cast("int") for c in conditions], F.lit(0))
+
+    def in_bucket(prefix: str) -> Column:
+        return F.substring(key, 1, len(prefix)) == prefix
+
+    buckets = {prefix: (before, size) for prefix, before, size in found}
+    bucket = F.coalesce(*[F.when(in_bucket(prefix), F.lit(prefix)) for prefix in buckets], F.lit(None))
+    parts = [
+        keyed.where(bucket.isNull()).withColumn(
+            "fold", number_of(F.substring(key, 1, len(prefix)) > prefix for prefix, _, _ in found)
+        )
+    ]
+    ranked = {prefix: before for prefix, (before, size) in buckets.items() if size <= rows_per_bucket}
+    placed = [_number_copies(keyed.where(in_bucket(prefix)), buckets[prefix][0]) for prefix in buckets if prefix not in ranked]
+    if ranked:
+        before = F.create_map(*[F.lit(x) for pair in ranked.items() for x in pair])
+        order = Window.partitionBy("_bucket").orderBy(key, *order_cols)
+        inside = keyed.withColumn("_bucket", bucket).where(F.col("_bucket").isin(*ranked))
+        place = F.element_at(before, F.col("_bucket")) + F.row_number().over(order)
+        placed.append(inside.withColumn("_place", place).drop("_bucket"))
+    parts += [p.withColumn("fold", number_of(F.col("_place") > cut for cut in cuts)).drop("_place") for p in placed]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _number_copies(copies: DataFrame, before: int) -> DataFrame:
+    """Add ``_place``, numbers from ``before + 1`` on, to ``copies`` without sorting them.
 
     All rows share one shuffle key, so they are copies of one sample and interchangeable.
     They are stored once (a reliable checkpoint in the shared folder, so both passes below
-    see the same partitions), counted per partition, and each partition takes its quota of
-    training rows by position. No task holds more than its own partition.
+    see the same partitions) and counted per partition, which gives each partition its first
+    number. No task holds more than its own partition.
     """
     spark = copies.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
@@ -121,18 +175,17 @@ def _split_copies(copies: DataFrame, train_rows: int) -> DataFrame:
     per_part = collect_bounded(
         kept.groupBy("_part").agg(F.count(F.lit(1)).alias("n")), max_rows=1_000_000, what="partitions"
     )
-    quotas, left = [], train_rows
+    firsts, first = [], before + 1
     for r in sorted(per_part, key=lambda r: r["_part"]):
-        take = min(int(r["n"]), max(left, 0))
-        quotas.append((int(r["_part"]), take))
-        left -= take
-    quota = spark.createDataFrame(quotas, "_part int, _quota long")
+        firsts.append((int(r["_part"]), first))
+        first += int(r["n"])
+    first_places = spark.createDataFrame(firsts, "_part int, _first long")
     # monotonically_increasing_id puts the partition id in the upper 31 bits.
     local_pos = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33)
     return (
-        kept.join(checked_broadcast(quota), "_part")
-        .withColumn("is_train", local_pos < F.col("_quota"))
-        .drop("_part", "_pos", "_quota")
+        kept.join(checked_broadcast(first_places), "_part")
+        .withColumn("_place", F.col("_first") + local_pos)
+        .drop("_part", "_pos", "_first")
     )
 
 
@@ -158,14 +211,35 @@ def dense_index(
     )
 
 
+def ordered_index(df: DataFrame, key_col: str, index_col: str, table_dir: str) -> DataFrame:
+    """Number the distinct values of ``key_col`` from 0 in ascending code-point order.
+
+    Values are stored in ranges, one for each partition, and each range is numbered by itself
+    after the counts of those before it.
+    """
+    ranges = df.select(key_col).distinct().repartitionByRange(key_col)
+    stored = store_table(ranges.withColumn("_range", F.spark_partition_id()), table_dir)
+    counts = stored.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(key_col))
+    return stored.join(checked_broadcast(offsets), "_range").select(
+        key_col, (F.col("_before") + place - 1).cast("int").alias(index_col)
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB): the same split by a plain global row_number.
 # ---------------------------------------------------------------------------------------
 
 
+# The training rows among ``n`` rows, by their place ``rn`` from 1 on.
+TRAIN_ROWS_SQL = "rn <= (n * 3) // 4"
+
+
 def split_sql(samples_sql: str) -> str:
     return f"""
 WITH s AS (SELECT *, md5('42:' || doc_id || ':' || pos) AS shuffle_key FROM ({samples_sql})),
 r AS (SELECT *, row_number() OVER (ORDER BY shuffle_key, doc_id, pos) AS rn, count(*) OVER () AS n FROM s)
-SELECT doc_id, pos, word, label, shuffle_key, rn <= (n * 3) // 4 AS is_train FROM r
+SELECT doc_id, pos, word, label, shuffle_key, {TRAIN_ROWS_SQL} AS is_train FROM r
 """

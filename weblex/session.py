@@ -97,9 +97,12 @@ def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     The write fails if ``path`` already exists: stored stages go to fresh folders
     (``new_run_dir``), and existing data is never replaced.
     """
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    # Folder names can't tell an empty text from null, so texts stay in the files as well.
+    texts = [c for c in partition_by or () if dict(df.dtypes)[c] == "string"]
+    folders = [f"{c}_folder" if c in texts else c for c in partition_by or ()]
+    writer = df.select("*", *[F.col(c).alias(f"{c}_folder") for c in texts]).write.mode("errorifexists")
+    if folders:
+        writer = writer.partitionBy(*folders)
     writer.parquet(path)
     # Partition columns come back last; restore the written column order. The schema keeps the
     # types of partition columns and lets a table without rows be read.
