@@ -225,6 +225,7 @@ def test_captures_meet_the_entries_of_their_day(spark):
         ("ads", "example.com", day(2025, 3, 5), False),
         ("spam", "a.example.com", day(2025, 2, 1), True),
         ("spam", None, day(2025, 2, 1), True),
+        ("spam", "", day(2025, 2, 1), True),
     ]
     captures = [
         (1, "https://a.example.com/x", day(2025, 1, 9)),
@@ -232,6 +233,7 @@ def test_captures_meet_the_entries_of_their_day(spark):
         (3, "https://a.example.com/x", day(2025, 2, 20)),
         (4, "https://a.example.com/x", day(2025, 3, 5)),
         (5, None, day(2025, 3, 5)),
+        (7, "no host", day(2025, 3, 5)),
         (6, "https://a.example.com/x", None),
     ]
     found = urllists.check_captures(
@@ -239,7 +241,7 @@ def test_captures_meet_the_entries_of_their_day(spark):
         spark.createDataFrame(entries, "list string, host string, dated date, listed boolean"),
     )
     lists = {row.page_id: row.lists for row in found.collect()}
-    assert lists == {1: [], 2: ["ads"], 3: ["ads", "spam"], 4: ["spam"], 5: [], 6: []}
+    assert lists == {1: [], 2: ["ads"], 3: ["ads", "spam"], 4: ["spam"], 5: [], 6: [], 7: []}
 
 
 def test_mixed_and_unknown_languages(spark):
@@ -247,13 +249,39 @@ def test_mixed_and_unknown_languages(spark):
     model = language.fit_languages(spark.createDataFrame(rows + [(None, "q")], "lang string, text string"))
     scorer = language.LanguageScorer(*model)
     both = "abba abab baba bab " * 9 + "cddc cdcd dcdc " * 9
-    found = list(scorer.predict(["ABBA baba", both, None, "12 !", "dcdc"]))
-    assert [row[0] for row in found] == ["x", "x", "und", "und", "y"]
+    found = list(scorer.predict(["ABBA baba", both, None, "12 !", "dcdc", "\u00bd \u00b2", "abba\u00bd"]))
+    assert [row[0] for row in found] == ["x", "x", "und", "und", "y", "und", "x"]
     assert found[1][2] == ["x", "y"] and 0.5 < found[1][3][0] < 0.65
     empty = language.fit_languages(spark.createDataFrame([], "lang string, text string"))
     assert next(language.LanguageScorer(*empty).predict(["abba"]))[0] == "und"
 
 
+def test_rare_words_stay_unless_they_stand_beside_an_address(spark):
+    # The name and the address are made up.
+    far = " ".join(words(900, 40))
+    text = f"{far} written by Zielony at ola.n@example.com and sent"
+    texts = [text, *[f"written by and sent {' '.join(words(i, 9))}" for i in range(60)]]
+    masked = {r.doc_id: r.text for r in privacy.sanitise_documents(frame(spark, texts)).collect()}
+    assert masked[1].startswith(far[:150]) and "Zielony" not in masked[1] and "[EMAIL]" in masked[1]
+
+
+def test_stages_keep_columns_that_share_their_names(spark):
+    names = ["found", "spans", "text_hash", "found_doc", "of_doc", "of_hash", "leak", "leak_doc", "document"]
+    text = " ".join(words(1, 30))
+    rows = [(1, text, "x", *names), (2, text, "x", *names), (3, f"{text} a@example.com 10.0.0.1", None, *names)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", *names])
+    tests = spark.createDataFrame([(1, " ".join(words(5, 30)))], "item_id int, text string")
+    for stage in (
+        lambda docs: corpus_pipeline.identify_languages(spark, docs, ""),
+        jaccard.remove_near_duplicates,
+        lambda docs: decontamination.remove_leaks(docs, tests),
+        privacy.sanitise_documents,
+    ):
+        kept = stage(docs)
+        assert kept.columns == docs.columns
+        assert all(list(row)[3:] == names for row in kept.collect()) and kept.count() >= 1
+
+
 def test_documents_stay_when_none_has_a_language(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id bigint, text string, lang string")
     kept = corpus_pipeline.identify_languages(spark, docs, "")
@@ -263,9 +291,12 @@ def test_documents_stay_when_none_has_a_language(spark):
 def test_quality_of_held_out_texts(spark):
     good = [(" ".join(words(i, 60)) + ".", 1) for i in range(80)]
     bad = [(" ".join(w.upper() + "!!" for w in words(i, 60)), 0) for i in range(80)]
-    model = quality.fit_quality(
-        spark.createDataFrame(good[:40] + bad[:40] + [(None, None)], "text string, quality int")
-    )
+    known = [(i, text, label) for i, (text, label) in enumerate(good[:40] + bad[:40])] + [(None, None, None)]
+    known = spark.createDataFrame(known, "doc_id int, text string, quality int")
+    # Repeated rows and labels change nothing.
+    model = quality.fit_quality(known.select("doc_id", "text").union(known.select("doc_id", "text")), known.union(known))
+    assert len(model.vectors) == 80
+    assert len(quality.fit_quality(known, known.select("doc_id", "quality"), per_label=7).vectors) == 14
     texts = [text for text, _ in good[40:] + bad[40:]] + [None, ""]
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").coalesce(1)
     scores = dict(rows.select("i", quality.quality_score(rows.text, model)).collect())

@@ -147,13 +147,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents without those that hold a benchmark item; other rows and columns stay."""
-    leaks = find_leaks(documents, benchmark).select(
-        F.col("doc_id").alias("leak_doc"), F.col("text_hash").alias("leak_hash")
+    leaks = find_leaks(documents, benchmark).select(F.struct("doc_id", "text_hash").alias("leak"))
+    # The left side goes under one name, so that no column of the documents is taken for the other.
+    own = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
+    same = F.col("document.doc_id").eqNullSafe(F.col("leak.doc_id")) & (
+        F.xxhash64("document.text") == F.col("leak.text_hash")
     )
-    same = F.col("doc_id").eqNullSafe(F.col("leak_doc")) & (
-        F.xxhash64("text") == F.col("leak_hash")
-    )
-    return documents.join(leaks, same, "left_anti")
+    return own.join(leaks, same, "left_anti").select("document.*")
 
 
 def run_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

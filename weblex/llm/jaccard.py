@@ -267,6 +267,26 @@ def pairs_across_groups(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": a, "b": b})
 
 
+def _pairs_of_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``pairs_across_groups`` of each two blocks, whose sets come one after the other.
+
+    Most blocks are small, and one call for many of them saves most of the time. No more than the
+    sets of two blocks are kept from one frame to the next.
+    """
+    rest = None
+    for frame in frames:
+        frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+        places = frame[["bundle", "low", "high"]].to_numpy()
+        starts = np.flatnonzero((places[1:] != places[:-1]).any(axis=1)) + 1
+        bounds = [0, *starts.tolist()]
+        found = [pairs_across_groups(frame.iloc[a:b]) for a, b in zip(bounds, bounds[1:])]
+        if found:
+            yield pd.concat(found, ignore_index=True)
+        rest = frame.iloc[bounds[-1] :]
+    if rest is not None and len(rest):
+        yield pairs_across_groups(rest)
+
+
 def _may_link(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
     """Whether sets with these parities and this sum of sizes can be similar enough."""
     differ = np.fromiter(map(least_difference, a, b), np.int64, len(a))
@@ -375,9 +395,10 @@ def _pairs_with_centres(crowded: DataFrame) -> DataFrame:
 def _rest_of_crowded(crowded: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs that may link among sets with a crowded key which links left in different groups.
 
-    The sets of a key are dealt into blocks of bounded size, and each two blocks meet in a task
-    of their own. Sets of one group aren't compared again, and keys that the same sets share
-    count once.
+    Copies of one text share many keys, each held by most of them. Keys are bundled by the set
+    with the smallest hash that holds them, so that such copies meet in a few bundles instead of
+    once for each key. The sets of a bundle are dealt into blocks of bounded size, and each two
+    blocks meet in a task of their own. Sets of one group aren't compared again.
     """
     named = crowded.join(labels.toDF("set_id", "label"), "set_id", "left")
     named = named.withColumn("label", F.coalesce("label", "set_id"))
@@ -386,24 +407,25 @@ def _rest_of_crowded(crowded: DataFrame, labels: DataFrame, sets: DataFrame) ->
         .agg(
             F.min("label").alias("low"),
             F.max("label").alias("high"),
-            F.count("*").alias("n"),
-            F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("of_sets"),
+            F.min(F.xxhash64("set_id")).alias("bundle"),
         )
         .where("low != high")
-        .groupBy("n", "of_sets")
-        .agg(F.min("crowded").alias("crowded"))
+        .select("crowded", "bundle")
     )
+    bundled = named.join(mixed, "crowded").select("bundle", "set_id", "label").distinct()
+    blocks = bundled.groupBy("bundle").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
     held = (
-        named.join(mixed.select("crowded", F.ceil(F.col("n") / BLOCK_SETS).alias("blocks")), "crowded")
+        bundled.join(blocks, "bundle")
         .join(sets, "set_id")
         .withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
     )
     return (
         held.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-        .select("crowded", "low", "high", "own", "set_id", "label", "n_shingles", "parity")
-        .groupBy("crowded", "low", "high")
-        .applyInPandas(pairs_across_groups, "a bigint, b bigint")
+        .select("bundle", "low", "high", "own", "set_id", "label", "n_shingles", "parity")
+        .repartition("bundle", "low", "high")
+        .sortWithinPartitions("bundle", "low", "high")
+        .mapInPandas(_pairs_of_blocks, "a bigint, b bigint")
         .distinct()
     )
 
@@ -451,7 +473,10 @@ def remove_near_duplicates(documents: DataFrame) -> DataFrame:
         .agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
     )
     extra = store_table(rows.where("n > 1 or not kept"), f"{folder}/extra")
-    same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("text") == F.col("of_hash"))
+    # Columns are taken from their tables, as the documents may have others of the same names.
+    same = documents["doc_id"].eqNullSafe(extra["of_doc"]) & (
+        F.xxhash64(documents["text"]) == extra["of_hash"]
+    )
     single = documents.join(extra.select("of_doc", "of_hash"), same, "left_anti")
     repeated = extra.where("kept").select("of_doc", "of_hash")
     if repeated.isEmpty():

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,12 +33,16 @@ PREDICTION_SCHEMA = (
     "lang_pred string, score double, languages array<string>, shares array<double>"
 )
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+# Also matches signs such as fractions, which count as numbers but aren't digits.
+_LIKE_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 
 
 def letter_words(text: str | None) -> list[str]:
     """Lower-cased runs of letters."""
-    return _LETTERS.findall((text or "").lower())
+    text = (text or "").lower()
+    words = _LIKE_LETTERS.findall(text)
+    return words if not words or "".join(words).isalpha() else _LETTERS.findall(text)
 
 
 def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -54,12 +59,13 @@ def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return buckets, np.cumsum(lengths + 1) - lengths - 1
 
 
-def estimate_mixture(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Languages of a document and their shares, from log-likelihoods (words x languages).
+def estimate_mixture(scores: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Languages of a document and their shares, from the log-likelihoods of its different words
+    (words x languages) and how many times each occurs.
 
     Ties go to the language that comes first.
     """
-    n, count = scores.shape
+    n, count = times.sum(), scores.shape[1]
     top = scores.max(axis=1)
     weights = np.exp(scores - top[:, None])
 
@@ -68,10 +74,10 @@ def estimate_mixture(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         shares = np.full(len(members), 1 / len(members))
         for _ in range(EM_STEPS):
             joint = part * shares
-            shares = (joint / np.maximum(joint.sum(axis=1), 1e-300)[:, None]).mean(axis=0)
-        return shares, float(np.log(np.maximum(part @ shares, 1e-300)).sum())
+            shares = times @ (joint / np.maximum(joint.sum(axis=1), 1e-300)[:, None]) / n
+        return shares, float(times @ np.log(np.maximum(part @ shares, 1e-300)))
 
-    single = (scores - top[:, None]).sum(axis=0)
+    single = times @ (scores - top[:, None])
     best = np.array([int(single.argmax())])
     shares, value = np.ones(1), float(single.max())
     penalty = 0.5 * np.log(n + 1) + 2
@@ -118,7 +124,8 @@ class LanguageScorer:
                     yield UNDETERMINED, 0.0, [], []
                     continue
                 rows = np.fromiter(map(self.rows.__getitem__, found), np.int64, len(found))
-                best, shares = estimate_mixture(self.scores[rows].astype(np.float64))
+                rows, times = np.unique(rows, return_counts=True)
+                best, shares = estimate_mixture(self.scores[rows].astype(np.float64), times)
                 names = [self.languages[i] for i in best]
                 # One more word without a language keeps very short texts below certainty.
                 score = float(shares[0]) * len(found) / (len(found) + 1)

@@ -4,7 +4,9 @@ Addresses and numbers are found by their form. Masking them isn't enough if a wo
 document occurs almost only with one of them. So the corpus tells how much information a word
 carries about an entity: their pointwise mutual information as a share of the entity's own
 information content. Words above one threshold are generalised, words above a higher one are
-removed, wherever they stand in a document that holds the entity.
+removed, wherever they stand in a document that holds the entity. A word beside the entity counts
+at once. One that only stands somewhere in the same documents may be there by chance, so it
+counts by how many of them there are.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ KINDS = ("email", "ip", "card", "phone", "generalised", "removed")
 GENERALISE_FROM = 0.6
 REMOVE_FROM = 0.85
 COUNTED_WORDS = 4_000_000
+# A word within so many characters of an entity stands beside it.
+BESIDE = 30
 
 SPAN = "struct<kind: string, start: int, end: int>"
 FINDINGS = f"struct<spans: array<{SPAN}>, entities: array<bigint>>"
@@ -113,13 +117,19 @@ def _scan(texts: pd.Series) -> pd.DataFrame:
 
 
 def _free_terms(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    return pd.Series(
-        [
-            np.unique(term_hashes([text[a:b] for a, b in free_words(text, taken)]))
-            for text, taken in zip(texts, spans)
-        ],
-        dtype=object,
-    )
+    """The different words of each text outside its spans, and whether one stands beside a span."""
+    found = []
+    for text, taken in zip(texts, spans):
+        places = np.array(free_words(text, taken), np.int64).reshape(-1, 2)
+        borders = np.array(sorted((span["start"], span["end"]) for span in taken), np.int64)
+        # The next span after each word, and the furthest end of those before it.
+        after = np.searchsorted(borders[:, 0], places[:, 0])
+        starts = np.append(borders[:, 0], len(text) + 2 * BESIDE)[after]
+        ends = np.append(-2 * BESIDE, np.maximum.accumulate(borders[:, 1]))[after]
+        beside = (starts - places[:, 1] <= BESIDE) | (places[:, 0] - ends <= BESIDE)
+        terms, which = np.unique(term_hashes([text[a:b] for a, b in places]), return_inverse=True)
+        found.append(list(zip(terms.tolist(), (np.bincount(which, beside, len(terms)) > 0).tolist())))
+    return pd.Series(found, dtype=object)
 
 
 def _term_spans(texts: pd.Series, spans: pd.Series, revealing: pd.Series) -> pd.Series:
@@ -180,10 +190,10 @@ def revealing_terms(found: DataFrame, documents: DataFrame, folder: str) -> Data
     """Words that reveal an entity of the same row: ``row`` and ``revealing`` (term, kind)."""
     total = F.lit(found.count())
     private = found.where(F.size("spans") > 0)
-    free = F.pandas_udf(_free_terms, "array<bigint>")
-    terms = private.select("row", F.explode(free("text", "spans")).alias("term"))
+    free = F.pandas_udf(_free_terms, "array<struct<term: bigint, beside: boolean>>")
+    terms = private.select("row", F.inline(free("text", "spans")))
 
-    def reveals(n_both: Column, least: float) -> Column:
+    def reveals(n_both: Column, least: float | Column) -> Column:
         """Whether a word in ``n`` rows, ``n_both`` of them with the entity, tells so much of it."""
         shared = F.log(total * n_both / (F.col("n_entity") * F.col("n")))
         return shared >= least * F.log(total / F.col("n_entity"))
@@ -195,9 +205,16 @@ def revealing_terms(found: DataFrame, documents: DataFrame, folder: str) -> Data
         .where(reveals(F.least("n", "n_entity"), GENERALISE_FROM))
     )
     pairs = store_table(pairs, f"{folder}/pairs")
-    scored = pairs.groupBy("entities", "term", "n_entity", "n").agg(F.count("*").alias("n_both"))
-    kept = scored.where(reveals(F.col("n_both"), GENERALISE_FROM)).select(
-        "entities", "term", reveals(F.col("n_both"), REMOVE_FROM).alias("remove")
+    scored = pairs.groupBy("entities", "term", "n_entity", "n").agg(
+        F.count("*").alias("n_both"), F.max("beside").alias("beside")
+    )
+    # Few joint documents are weak evidence, unless the word stands beside the entity.
+    rarer = F.least("n", "n_entity")
+    trust = F.when(F.col("beside"), 1.0).otherwise(
+        F.col("n_both") / (F.col("n_both") + 1) * rarer / (rarer + 1)
+    )
+    kept = scored.where(reveals(F.col("n_both"), GENERALISE_FROM / trust)).select(
+        "entities", "term", reveals(F.col("n_both"), REMOVE_FROM / trust).alias("remove")
     )
     kind = F.when(F.max("remove"), "removed").otherwise("generalised")
     return (
@@ -264,20 +281,20 @@ def sanitise_documents(documents: DataFrame) -> DataFrame:
     All rows and columns stay; only ``text`` changes.
     """
     found = find_personal_data(documents).where(F.size("spans") > 0).distinct()
-    found = found.withColumnsRenamed({"doc_id": "found_doc", "text_hash": "found_hash"})
-    same = F.col("doc_id").eqNullSafe(F.col("found_doc")) & (
-        F.xxhash64("text") == F.col("found_hash")
-    )
+    # Columns are taken from their tables, as the documents may have others of the same names.
+    text, spans = documents["text"], found["spans"]
+    same = documents["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(text) == found["text_hash"])
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([mask_text(*row) for row in zip(texts, spans)], dtype=object)
 
-    joined = documents.join(found.withColumnRenamed("spans", "found_spans"), same, "left")
-    changed = F.when(F.col("found_spans").isNull(), F.col("text")).otherwise(
-        mask("text", F.coalesce("found_spans", F.expr(f"cast(array() as array<{SPAN}>)")))
+    changed = F.when(spans.isNull(), text).otherwise(
+        mask(text, F.coalesce(spans, F.expr(f"cast(array() as array<{SPAN}>)")))
+    )
+    return documents.join(found, same, "left").select(
+        *[changed.alias(name) if name == "text" else documents[name] for name in documents.columns]
     )
-    return joined.withColumn("text", changed).select(*documents.columns)
 
 
 def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from weblex.llm.language import held_out
 from weblex.llm.words import Memo
 
-# Labelled documents that the space and the neighbours are taken from, of each label, as an
-# expected number. This bounds what is collected and broadcast.
+# Most labelled documents of each label that the space and the neighbours are taken from. This
+# bounds what is collected and broadcast.
 SAMPLE_PER_LABEL = 2500
 FEATURES = 1024
 DIMENSIONS = 48
@@ -83,25 +83,36 @@ class NeighbourModel:
             return np.full(len(features), 0.5)
         near = self.project(features) @ self.vectors.T
         k = min(NEIGHBOURS, near.shape[1])
-        best = np.argpartition(-near, k - 1, axis=1)[:, :k]
-        weight = np.clip(np.take_along_axis(near, best, axis=1), 1e-3, 1) ** SHARPNESS
-        weight = weight * self.votes[best]
-        return np.clip((weight * self.good[best]).sum(axis=1) / weight.sum(axis=1), 0, 1)
-
-
-def fit_quality(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> NeighbourModel:
-    """Build the space and its labelled vectors from ``text`` and ``quality`` (0 or 1).
-
-    About ``per_label`` documents of each label are read, chosen by a hash of their text. A
-    null label teaches nothing; a null text counts as empty. Without labels every score is 0.5.
+        # All that are as near as the last neighbour vote too, so ties don't hang on their order.
+        last = np.partition(near, -k, axis=1)[:, -k]
+        rows, best = np.nonzero(near >= last[:, None])
+        weight = np.clip(near[rows, best], 1e-3, 1) ** SHARPNESS * self.votes[best]
+        total = np.bincount(rows, weight, len(near))
+        return np.clip(np.bincount(rows, weight * self.good[best], len(near)) / total, 0, 1)
+
+
+def fit_quality(
+    documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL
+) -> NeighbourModel:
+    """Build the space and its labelled vectors from ``doc_id`` and ``text`` of documents and
+    ``doc_id`` and ``quality`` (0 or 1) of labels.
+
+    At most ``per_label`` ids of each label are chosen by their hash, before any text is read, so
+    only these few are joined to the documents. Repeated rows of either table count once. A null
+    label or id teaches nothing; a null text counts as empty. Without labels every score is 0.5.
     """
-    labelled = labelled.select("text", "quality").where("quality in (0, 1)")
-    sizes = {row["quality"]: row["count"] for row in labelled.groupBy("quality").count().collect()}
-    rate = F.lit(0.0)
-    for label, size in sizes.items():
-        rate = F.when(F.col("quality") == label, per_label / size).otherwise(rate)
-    key = F.xxhash64(F.coalesce("text", F.lit("")))
-    chosen = labelled.where(F.pmod(key, F.lit(1_000_000)) < rate * 1_000_000)
+    labels = labels.select("doc_id", "quality").where("quality in (0, 1) and doc_id is not null")
+    sizes = {row["quality"]: row["count"] for row in labels.groupBy("quality").count().collect()}
+    drawn = [
+        labels.where(F.col("quality") == label)
+        .groupBy("doc_id")
+        .agg(F.first("quality").alias("quality"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(per_label)
+        for label in (0, 1)
+    ]
+    chosen = documents.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+    chosen = chosen.dropDuplicates(["doc_id", "quality"])
 
     def vectors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vectorizer = Vectorizer()
@@ -155,7 +166,7 @@ def run_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
     labels = labels.where(~held_out(F.col("doc_id")))
-    model = fit_quality(documents.join(labels, "doc_id"))
+    model = fit_quality(documents, labels)
     return documents.select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),

@@ -34,12 +34,13 @@ def listed_intervals(entries: DataFrame) -> DataFrame:
 
     Returns ``list``, ``host``, ``valid_from`` and ``valid_until``, the first day without the
     listing, null while it lasts. If entries of one day disagree, the host is listed. Entries
-    with a null are left out. Each day counts once, so a host has at most one row a day however
+    with a null or without a host are left out. Each day counts once, so a host has at most one row a day however
     many entries name it.
     """
     days = (
         entries.select("list", F.lower("host").alias("host"), "dated", "listed")
         .dropna()
+        .where("host != ''")
         .groupBy("list", "host", "dated")
         .agg(F.max("listed").alias("listed"))
     )
