@@ -23,12 +23,18 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     model = language.fit_languages(docs)
     if not model[0]:
         return docs
-    found = docs.withColumn("found", language.predict_language(F.col("text"), model))
+    # The row goes under one name, so that no column of it is taken for the prediction.
+    found = docs.select(
+        F.struct(*docs.columns).alias("document"),
+        language.predict_language(F.col("text"), model).alias("found"),
+    )
     kept = found.where(
         (F.col("found.lang_pred") != language.UNDETERMINED)
         & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)
     )
-    return kept.withColumn("lang", F.col("found.lang_pred")).select(*docs.columns)
+    return kept.select(
+        *[F.col("found.lang_pred" if name == "lang" else f"document.{name}").alias(name) for name in docs.columns]
+    )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
