@@ -9,7 +9,7 @@ import pytest
 from tests.oracle import assert_matches
 from weblex.operators import journeys as J
 from weblex.operators.visits import parse_visits
-from weblex.plans import audience
+from weblex.plans import audience, history
 
 
 @pytest.mark.parametrize("scale", ["sf001", "sf01", "odd"])
@@ -17,6 +17,9 @@ def test_same_as_sql(spark, request, scale):
     folder = request.getfixturevalue(scale)
     assert_matches(audience.run_user_sessions(spark, folder), J.USER_SESSIONS_SQL, folder)
     assert_matches(audience.run_audience_retention(spark, folder), J.AUDIENCE_RETENTION_SQL, folder)
+    assert_matches(audience.run_page_audience(spark, folder), J.PAGE_AUDIENCE_SQL, folder)
+    assert_matches(audience.run_source_silent_periods(spark, folder), J.SOURCE_SILENT_PERIODS_SQL, folder)
+    assert_matches(history.run_all_source_visits(spark, folder), history.ALL_SOURCE_VISITS_SQL, folder)
 
 
 def _visits(spark, rows):
@@ -62,3 +65,20 @@ def test_retention_counts_users_once_a_day(spark):
         (dt.date(2026, 3, 4), 3, 2, 1, 0.5),
         (dt.date(2026, 3, 5), 0, 1, 1, 1.0),
     ]
+
+
+def test_days_are_applied_once_in_any_order(spark, scratch):
+    # Made-up lines, the later day first, and one day once more with other lines.
+    applied = []
+    for day, users in ((5, ["ana", "bo"]), (4, ["ana", "ana", ""]), (5, ["ana"])):
+        lines = [(f"2026-03-04T10:00:00+00:00[1][10.0.0.1][{user}][/a]",) for user in users]
+        lines = spark.createDataFrame(lines, "line string")
+        applied.append(history.apply_day(lines, dt.date(2026, 3, day), f"{scratch}/days"))
+    assert applied == [True, True, False]
+    found = history.user_visit_history(spark, f"{scratch}/days").collect()
+    assert sorted(map(tuple, found)) == [
+        ("", dt.date(2026, 3, 4), 1, 1), ("ana", dt.date(2026, 3, 4), 2, 2),
+        ("ana", dt.date(2026, 3, 5), 1, 3), ("bo", dt.date(2026, 3, 5), 1, 1),
+    ]
+    early = history.user_totals(spark, f"{scratch}/days", dt.date(2026, 3, 4)).collect()
+    assert sorted(map(tuple, early)) == [("", 1), ("ana", 2)]

@@ -1,4 +1,5 @@
-"""How users come and go: sessions of activity, and returns on later days.
+"""How users come and go: sessions of activity, returns on later days, the pages they see, and
+hours in which a log source saw nobody.
 
 A user with a large share of all visits is first reduced to one row per half hour, or to the days
 seen, by partial aggregates. So no task sorts more of a user than the time that the logs cover.
@@ -82,6 +83,44 @@ def audience_retention(visits: DataFrame) -> DataFrame:
     )
 
 
+def page_audience(visits: DataFrame) -> DataFrame:
+    """``site, page, visits, users``: a page is the URL before its first question mark.
+
+    Visits are added up by user first, so distinct users are counted without sets.
+    """
+    page = F.substring_index("url", "?", 1)
+    per_user = visits.groupBy("site", page.alias("page"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("site", "page").agg(
+        F.sum("n").alias("visits"), F.count(F.lit(1)).alias("users")
+    )
+
+
+def source_silent_periods(visits: DataFrame, sources: DataFrame) -> DataFrame:
+    """``source_id, site, server, silent_from, silent_until, hours``: the longest runs of UTC hours
+    without a visit of a listed source, between the first and the last hour of all visits.
+
+    Visits are reduced to the hours seen, which is all that a task sorts of a source.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    number = F.floor(F.timestamp_diff("SECOND", epoch, event_time_utc("ts_raw")) / 3600)
+    seen = visits.select("site", "server", number.alias("hour")).where("hour IS NOT NULL").distinct()
+    period = seen.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).where("first IS NOT NULL")
+    listed = sources.select("source_id", "site", "server").crossJoin(F.broadcast(period))
+    # An hour after the period ends the last silence.
+    ends = listed.withColumn("hour", F.col("last") + 1)
+    hours = listed.join(seen, ["site", "server"]).select(ends.columns).union(ends)
+    before = F.lag("hour").over(Window.partitionBy("source_id").orderBy("hour"))
+    silent = hours.withColumn("from", F.coalesce(before + 1, "first")).where(F.col("hour") > F.col("from"))
+    return silent.select(
+        "source_id",
+        "site",
+        "server",
+        F.timestamp_add("HOUR", F.col("from"), epoch).alias("silent_from"),
+        F.timestamp_add("HOUR", F.col("hour"), epoch).alias("silent_until"),
+        (F.col("hour") - F.col("from")).alias("hours"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB): the same results from every single visit.
 # ---------------------------------------------------------------------------------------
@@ -111,3 +150,20 @@ SELECT first_day, (day - first_day)::INTEGER AS days_later, any_value(cohort_use
        count(*)::BIGINT AS users, count(*) / any_value(cohort_users) AS retention
 FROM f JOIN c USING (first_day) GROUP BY first_day, day
 """
+
+PAGE_AUDIENCE_SQL = f"""
+SELECT site, string_split(url, '?')[1] AS page, count(*)::BIGINT AS visits, count(DISTINCT user_id)::BIGINT AS users
+FROM ({visits_sql()}) GROUP BY ALL
+"""
+
+SOURCE_SILENT_PERIODS_SQL = f"""
+WITH v AS (SELECT site, server, date_trunc('hour', {event_time_sql()}) AS hour FROM ({visits_sql()})),
+h AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM v),
+quiet AS (
+  SELECT source_id, site, server, h.hour FROM log_sources s CROSS JOIN h
+  WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.site = s.site AND v.server = s.server AND v.hour = h.hour)),
+runs AS (SELECT *, hour - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY source_id ORDER BY hour) AS run FROM quiet)
+SELECT source_id, site, server, min(hour) AS silent_from, max(hour) + INTERVAL 1 HOUR AS silent_until,
+       count(*)::BIGINT AS hours
+FROM runs GROUP BY source_id, site, server, run
+"""

@@ -202,6 +202,16 @@ def run_audience_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.audience_retention(_visits(spark, data_dir))
 
 
+def run_page_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits and distinct users of every page of each site."""
+    return J.page_audience(_visits(spark, data_dir))
+
+
+def run_source_silent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a listed log source recorded no visit."""
+    return J.source_silent_periods(_visits(spark, data_dir), read_table(spark, data_dir, "log_sources"))
+
+
 def run_source_line_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.source_line_copies(_lines(spark, data_dir))
 
