@@ -12,6 +12,7 @@ many, so memory stays bounded whatever the corpus.
 from __future__ import annotations
 
 import base64
+import gc
 import os
 import re
 import struct
@@ -298,6 +299,9 @@ def encode_texts(text: Column, vocabulary) -> Column:
             for start in range(0, len(batch), ROWS_AT_ONCE):
                 ids = [encoder.encode(one) for one in batch[start : start + ROWS_AT_ONCE]]
                 yield pd.DataFrame({"token_ids": ids, "decoded": [decode_ids(one, tokens) for one in ids]})
+        # The encoder's tables refer to each other, so only a collection frees them at once.
+        del encoder
+        gc.collect()
 
     return encode(text)
 
