@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import gc
+import marshal
 import os
 import re
 import struct
@@ -82,8 +83,8 @@ class MergeTransducer:
 
     def _reset(self) -> None:
         # Each live prefix: the trie node of what was read since, its last token, and its
-        # tokens not yet emitted.
-        start = ((0, -1, ()),)
+        # tokens not yet emitted. Kept as bytes, which take a fifth of the memory of tuples.
+        start = _freeze(((0, -1, ()),))
         self.states = [start]
         self.numbers = {start: 0}
         # By state * 256 + byte: the next state, and the ids emitted on the way if any.
@@ -112,7 +113,7 @@ class MergeTransducer:
         """Add the transition that ``byte`` makes from ``state``."""
         live, latest = [], None
         children, token_at, has_more = self.children, self.token_at, self.has_more
-        for node, last, pending in self.states[state]:
+        for node, last, pending in marshal.loads(self.states[state]):
             node = children.get(node << 8 | byte)
             if node is None:
                 continue
@@ -125,15 +126,16 @@ class MergeTransducer:
             raise ValueError(f"the vocabulary has no token for byte {byte}")
         live.append(latest)
         shared = self._shared([pending for _, _, pending in live])
-        target = tuple([(node, last, pending[shared:]) for node, last, pending in live])
+        target = _freeze(tuple([(node, last, pending[shared:]) for node, last, pending in live]))
         number = self.numbers.get(target)
         if number is None:
             number = self.numbers[target] = len(self.states)
             self.states.append(target)
-            self.ends.append(_pack(target[-1][2]))
-        self.moves[state << 8 | byte] = number
+            self.ends.append(_pack(latest[2][shared:]))
+        move = state << 8 | byte
+        self.moves[move] = number
         if shared:
-            self.emits[state << 8 | byte] = _pack(latest[2][:shared])
+            self.emits[move] = _pack(latest[2][:shared])
 
     @staticmethod
     def _shared(paths: list[tuple[int, ...]]) -> int:
@@ -197,6 +199,11 @@ class MergeTransducer:
         return False
 
 
+def _freeze(prefixes: tuple) -> bytes:
+    """Bytes of a state's live prefixes; equal ones give equal bytes in this format version."""
+    return marshal.dumps(prefixes, 2)
+
+
 def _pack(tokens: tuple[int, ...]) -> bytes:
     return struct.pack(f"<{len(tokens)}I", *tokens)
 
