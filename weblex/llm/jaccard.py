@@ -36,6 +36,9 @@ NEIGHBOURS = 16
 # Sets of a crowded key in one block; two blocks are compared at a time.
 BLOCK_SETS = 1024
 
+# Texts whose keys are sorted into parts at a time, which bounds what a task holds.
+TEXTS_AT_ONCE = 2500
+
 KEY_SCHEMA = "part int, keys binary, owners binary, sets binary, sizes binary"
 
 
@@ -137,16 +140,23 @@ def _members(texts: pd.Series) -> pd.DataFrame:
     )
 
 
-def _key_blocks(groups: int):
-    def emit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+def _sets_and_keys(frames: Iterator[pd.DataFrame]) -> Iterator[dict[int, tuple[int, np.ndarray]]]:
+    """Size and keys of each set, for some texts at a time; a set comes once in each frame."""
+    for frame in frames:
+        seen = set()
+        for start in range(0, len(frame), TEXTS_AT_ONCE):
             found = {}
-            for text in frame["text"]:
+            for text in frame["text"].iloc[start : start + TEXTS_AT_ONCE]:
                 elements = shingle_set(text)
-                if len(elements):
-                    name = set_id(elements)
-                    if name not in found:
-                        found[name] = (len(elements), segment_keys(elements))
+                if len(elements) and (name := set_id(elements)) not in seen:
+                    seen.add(name)
+                    found[name] = (len(elements), segment_keys(elements))
+            yield found
+
+
+def _key_blocks(groups: int):
+    def emit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for found in _sets_and_keys(frames):
             if not found:
                 continue
             names = np.array(list(found), np.uint64)
