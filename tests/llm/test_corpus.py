@@ -302,3 +302,34 @@ def test_quality_of_held_out_texts(spark):
     scores = dict(rows.select("i", quality.quality_score(rows.text, model)).collect())
     assert all(scores[i] >= 0.7 for i in range(40)) and all(scores[i] < 0.3 for i in range(40, 80))
     assert scores[80] == scores[81]
+
+
+def test_license_index_equals_plain_search(spark):
+    rng = random.Random(5)
+    pieces = [part for _, notice, phrase in licenses.TEMPLATES for part in (notice, phrase)]
+    texts = [None, "", "license", *pieces, " ".join(pieces), " ".join(pieces) * 20]
+    for _ in range(150):
+        # Made-up files: whole notices, notices cut anywhere, and loose words of them.
+        words = " ".join(rng.choices(pieces, k=rng.randint(1, 4))).split()
+        cut = rng.randint(0, 6)
+        texts.append(" ".join(words[cut : len(words) - rng.randint(0, 6)]) + rng.choice(["", ".", " the"]))
+    expected = []
+    for text in texts:
+        words, labels, score = (text or "").replace(".", " ").split(), set(), 0.0
+        for label, phrase in licenses.PHRASES.items():
+            if f" {phrase} " in f" {' '.join(words)} ":
+                labels.add(label)
+                score = max(score, 0.5)
+        for label, notice, phrase in licenses.TEMPLATES:
+            notice, phrase = notice.split(), phrase.split()
+            at = next(i for i in range(len(notice)) if notice[i : i + len(phrase)] == phrase)
+            for start in range(len(words)):
+                if words[start : start + len(phrase)] == phrase:
+                    labels.add(label)
+                    places = [(start - at + i, word) for i, word in enumerate(notice)]
+                    same = sum(0 <= i < len(words) and words[i] == word for i, word in places)
+                    score = max(score, same / len(notice))
+        expected.append((sorted(labels), score))
+    rows = {r.doc_id: r for r in licenses.scan_licenses(frame(spark, texts)).collect()}
+    found = [(rows[i].labels, rows[i].score) for i in sorted(rows)]
+    assert found == expected
