@@ -18,6 +18,7 @@ def test_same_as_sql(spark, request, scale):
     assert_matches(audience.run_user_sessions(spark, folder), J.USER_SESSIONS_SQL, folder)
     assert_matches(audience.run_audience_retention(spark, folder), J.AUDIENCE_RETENTION_SQL, folder)
     assert_matches(audience.run_page_audience(spark, folder), J.PAGE_AUDIENCE_SQL, folder)
+    assert_matches(audience.run_page_transitions(spark, folder), J.PAGE_TRANSITIONS_SQL, folder)
     assert_matches(audience.run_source_silent_periods(spark, folder), J.SOURCE_SILENT_PERIODS_SQL, folder)
     assert_matches(history.run_all_source_visits(spark, folder), history.ALL_SOURCE_VISITS_SQL, folder)
 
@@ -52,6 +53,22 @@ def test_a_gap_of_exactly_half_an_hour_starts_a_session(spark):
     ]
 
 
+def test_moves_between_pages_stay_within_a_session(spark):
+    # Made-up visits: (line id, site, time, user, URL); the first line was shipped twice.
+    rows = [
+        (2, "com", "10:29:00", "ana", "/a?x=1"), (2, "com", "10:29:00", "ana", "/a?x=1"),
+        (1, "com", "10:31:00", "ana", "/b"), (3, "tv", "10:31:00", "ana", "/b"),
+        (4, "tv", "11:01:00", "ana", "/a"), (5, "com", "10:30:00", "", "/a"),
+    ]
+    lines = [(i, site, f"2026-03-04T{time}+00:00[1][10.0.0.1][{user}][{url}]") for i, site, time, user, url in rows]
+    visits = parse_visits(spark.createDataFrame(lines, "line_id long, site string, line string"))
+    assert {tuple(row) for row in J.page_transitions(visits).collect()} == {
+        (None, None, "com", "/a", 1), ("com", "/a", "com", "/b", 1), ("com", "/b", "tv", "/b", 1),
+        ("tv", "/b", None, None, 1), (None, None, "tv", "/a", 1), ("tv", "/a", None, None, 1),
+    }
+    assert J.page_transitions(visits.limit(0)).count() == 0
+
+
 def test_retention_counts_users_once_a_day(spark):
     found = J.audience_retention(_visits(spark, [
         ("com", "2026-03-04T10:00:00+00:00", "ana"),

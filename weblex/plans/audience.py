@@ -207,6 +207,11 @@ def run_page_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.page_audience(_visits(spark, data_dir))
 
 
+def run_page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves from page to page within sessions, with the pages where sessions begin and end."""
+    return J.page_transitions(_visits(spark, data_dir))
+
+
 def run_source_silent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which a listed log source recorded no visit."""
     return J.source_silent_periods(_visits(spark, data_dir), read_table(spark, data_dir, "log_sources"))
