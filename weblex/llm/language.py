@@ -198,7 +198,8 @@ def predict_language(text: Column, model) -> Column:
             rows = list(scorer.predict(texts.tolist()))
             yield pd.DataFrame(rows, columns=["lang_pred", "score", "languages", "shares"])
 
-    return predict(text)
+    # Spark copies a deterministic function into every filter on its result and runs it again there.
+    return predict.asNondeterministic()(text)
 
 
 def held_out(doc_id: Column) -> Column:
