@@ -128,6 +128,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 found.append(list(zip(places.tolist(), hashes[places].tolist())))
             yield pd.Series(found, dtype=object)
 
+    # Spark copies a deterministic function into every filter on its result and runs it again there.
+    likely = likely.asNondeterministic()
     hits = documents.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), likely("text").alias("seeds")
     ).select("doc_id", "text_hash", F.inline("seeds"))
@@ -136,7 +138,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .groupBy("doc_id", "text_hash", "item_id", "item_words")
         .agg(F.collect_set(F.struct("position", "item_position")).alias("matches"))
     )
-    covered = F.pandas_udf(_covered, "int")("matches")
+    covered = F.pandas_udf(_covered, "int").asNondeterministic()("matches")
     return (
         matches.withColumn("covered_words", covered)
         .withColumn("coverage", F.col("covered_words") / F.col("item_words"))

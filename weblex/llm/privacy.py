@@ -248,7 +248,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         F.when(F.size("found.spans") > 0, F.col("text")).alias("text"),
     )
     found = store_table(found, f"{folder}/found")
-    mark = F.pandas_udf(_term_spans, f"array<{SPAN}>")
+    # Spark copies a deterministic function into every filter on its result and runs it again there.
+    mark = F.pandas_udf(_term_spans, f"array<{SPAN}>").asNondeterministic()
     order = F.array(*map(F.lit, KINDS))
     spans = F.concat("spans", mark("text", "spans", "revealing"))
     keyed = F.transform(
