@@ -1,6 +1,7 @@
 """BPE encoding against the reference library, streaming decoding, and packing round trips."""
 
 import os
+import random
 
 import numpy as np
 import tiktoken
@@ -34,6 +35,32 @@ def test_odd_texts_and_a_full_state_table():
         assert ids == LIBRARY.encode_ordinary(piece)
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.none() | st.text(alphabet="aeinrst'TH 0\n\t\x1c\xa0é中😀.,-", max_size=30), max_size=6))
+def test_texts_encoded_together_have_the_ids_of_each(texts):
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in ENCODER.encode_all(texts)]
+    assert found == [LIBRARY.encode_ordinary(text or "") for text in texts]
+
+
+def test_each_distinct_word_is_read_once_for_all_texts(monkeypatch):
+    read, encode_pieces = [], bpe.MergeTransducer.encode_pieces
+    monkeypatch.setattr(
+        bpe.MergeTransducer, "encode_pieces", lambda self, data, sizes: read.append(data) or encode_pieces(self, data, sizes)
+    )
+    ENCODER.encode_all(["One edouen, two edouen,"] * 50 + ["Two edouen, one"])
+    assert len(read) == 1 and read[0].count(b"edouen") == 1
+
+
+def test_long_words_are_joined_from_parts():
+    letters = random.Random(5)
+    words = ["".join(letters.choices("abcdefghij", k=size)) for size in (256, 512, 513, 769, 20_000)]
+    small = bpe.MergeTransducer(RANKS, max_states=500)
+    for word in [*words, "ab" * 3_001, "a" * 2_999, "-" * 1_999, "ha" * 700 + "!" * 700]:
+        assert np.frombuffer(ENCODER.encode(word), "<u4").tolist() == LIBRARY.encode_ordinary(word)
+    for word in words:
+        assert np.frombuffer(small.encode(word.encode()), "<u4").tolist() == LIBRARY.encode_ordinary(word)
+
+
 def test_streaming_decoder_never_cuts_a_character():
     tokens = bpe._token_list(RANKS)
     for text in ODD:

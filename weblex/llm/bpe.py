@@ -3,21 +3,20 @@
 The merge ranks of a vocabulary are compiled, as far as texts need it, into a deterministic
 finite-state transducer that reads bytes and emits token ids. A prefix of a piece has one
 encoding, and that encoding is the one of a shorter prefix plus one token. So the transducer's
-state holds the prefixes that some vocabulary token could still continue, each with the tokens
-not yet emitted; whatever all of them share is final and is emitted. The longest token bounds
-the lookahead. States and transitions are made when first used and dropped when there are too
-many, so memory stays bounded whatever the corpus.
+state holds the prefixes that some vocabulary token could still continue, each with its last
+token, and emits the last token of what was read. A second pass, from the end of a piece to its
+start, keeps the tokens that make up the whole piece. Many pieces are read side by side, one
+byte of each at a time. States and transitions are made when first used and dropped when there
+are too many, so memory stays bounded whatever the corpus.
 """
 
 from __future__ import annotations
 
 import base64
-import gc
-import marshal
 import os
 import re
-import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,22 +24,21 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblex.llm.words import Memo
-
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
-MAX_STATES = 250_000
-MAX_PAIRS = 400_000
-# Texts encoded before their results leave the worker, and ids decoded at a time.
-ROWS_AT_ONCE = 500
+# A state takes 1 KB for its transitions.
+MAX_STATES = 200_000
+# Characters of texts encoded together, and ids decoded at a time.
+CHARS_AT_ONCE = 4_000_000
 IDS_AT_ONCE = 4096
 NEVER = 1 << 40
+UNKNOWN = -2
 
 # A single space between two other characters always begins a new piece.
 _FREE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_BOUND_SPACE = re.compile(r"\s | \s|\A | \Z")
+_BOUND_SPACE = re.compile(r" (?:(?!\S)|(?<!\S ))")
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -52,192 +50,285 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
 
 
 class MergeTransducer:
-    """Encodes one piece of text at a time, as repeated lowest-rank merges would."""
+    """Encodes pieces of text as repeated lowest-rank merges would."""
 
     def __init__(self, ranks: dict[bytes, int], max_states: int = MAX_STATES):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        # The tokens as a trie: child nodes by node * 256 + byte, and the token at each node.
-        self.children: dict[int, int] = {}
-        self.token_at = [-1]
-        self.has_more = [True]
-        for token, rank in ranks.items():
-            self._insert(token, rank)
+        self.tokens = _token_list(ranks)
+        self.lengths = np.array([len(token) for token in self.tokens])
+        # Long pieces are read in parts that overlap by this, twice the longest token.
+        self.part = 2 * int(self.lengths.max())
+        self._build_trie()
+        self._build_merges()
         self.max_states = max_states
-        self.halves: dict[int, tuple[int, int] | None] = {}
-        self.edges: dict[int, list[tuple[bytes, int]]] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
         self._reset()
 
-    def _insert(self, token: bytes, rank: int) -> None:
-        node = 0
-        for byte in token:
-            self.has_more[node] = True
-            child = self.children.get(node << 8 | byte)
-            if child is None:
-                child = self.children[node << 8 | byte] = len(self.token_at)
-                self.token_at.append(-1)
-                self.has_more.append(False)
-            node = child
-        self.token_at[node] = rank
+    def _build_trie(self) -> None:
+        """The tokens as a trie: child nodes by node * 256 + byte, and the token at each node."""
+        children: dict[int, int] = {}
+        ends = {}
+        for token, rank in self.ranks.items():
+            node = 0
+            for byte in token:
+                node = children.setdefault(node << 8 | byte, len(children) + 1)
+            ends[node] = rank
+        self.children = _SortedMap(children)
+        self.token_at = np.full(len(children) + 1, -1)
+        self.token_at[list(ends)] = list(ends.values())
+        self.has_more = np.zeros(len(children) + 1, bool)
+        self.has_more[self.children.keys >> 8] = True
+
+    def _build_merges(self) -> None:
+        """Ranks of all pairs of tokens that merge, by left * 2^32 + right."""
+        merges, rank_of = {}, self.ranks.get
+        for token, rank in self.ranks.items():
+            for cut in range(1, len(token)):
+                left = rank_of(token[:cut])
+                right = rank_of(token[cut:]) if left is not None else None
+                if right is not None:
+                    merges[left << 32 | right] = rank
+        self.merges = _SortedMap(merges)
+        # The two tokens that each one was merged from, and its rank; -1 for a single byte.
+        self.halves = np.full((len(self.tokens), 2), -1)
+        self.merged_at = np.full(len(self.tokens), UNKNOWN)
 
     def _reset(self) -> None:
-        # Each live prefix: the trie node of what was read since, its last token, and its
-        # tokens not yet emitted. Kept as bytes, which take a fifth of the memory of tuples.
-        start = _freeze(((0, -1, ()),))
+        # Each live prefix: the trie node of what was read since, and its last token.
+        start = np.array([0, -1], np.int32).tobytes()
         self.states = [start]
         self.numbers = {start: 0}
-        # By state * 256 + byte: the next state, and the ids emitted on the way if any.
-        self.moves: dict[int, int] = {}
-        self.emits: dict[int, bytes] = {}
-        self.ends = [b""]
+        # By state * 256 + byte: the next state, 0 if not made yet. By state: the token emitted.
+        self.moves = np.zeros(self.max_states << 8, np.int32)
+        self.emits = np.zeros(self.max_states, np.int32)
 
     def encode(self, piece: bytes) -> bytes:
         """Token ids of ``piece`` as little-endian 32-bit integers."""
-        whole = self.ranks.get(piece)
-        if whole is not None:
-            return struct.pack("<I", whole)
-        if len(self.states) > self.max_states:
-            self._reset()
-        state, out, moves, emits = 0, b"", self.moves, self.emits
-        for byte in piece:
-            move = state << 8 | byte
-            if move not in moves:
-                self._advance(state, byte)
-            state = moves[move]
-            if move in emits:
-                out += emits[move]
-        return out + self.ends[state]
-
-    def _advance(self, state: int, byte: int) -> None:
-        """Add the transition that ``byte`` makes from ``state``."""
-        live, latest = [], None
-        children, token_at, has_more = self.children, self.token_at, self.has_more
-        for node, last, pending in marshal.loads(self.states[state]):
-            node = children.get(node << 8 | byte)
-            if node is None:
-                continue
-            token = token_at[node]
-            if token >= 0 and latest is None and self._may_follow(last, token):
-                latest = (0, token, (*pending, token))
-            if has_more[node]:
-                live.append((node, last, pending))
-        if latest is None:
-            raise ValueError(f"the vocabulary has no token for byte {byte}")
-        live.append(latest)
-        shared = self._shared([pending for _, _, pending in live])
-        target = _freeze(tuple([(node, last, pending[shared:]) for node, last, pending in live]))
-        number = self.numbers.get(target)
-        if number is None:
-            number = self.numbers[target] = len(self.states)
-            self.states.append(target)
-            self.ends.append(_pack(latest[2][shared:]))
+        found = self.encode_pieces(piece, np.array([len(piece)]))
+        return found[found >= 0].astype("<u4").tobytes()
+
+    def encode_pieces(self, data: bytes, sizes: np.ndarray) -> np.ndarray:
+        """For each byte of ``data``, the token that ends there, or -1.
+
+        ``sizes`` are the lengths of the pieces that lie in ``data`` one after the other.
+        """
+        values = np.frombuffer(data, np.uint8)
+        starts = np.cumsum(sizes) - sizes
+        latest = np.zeros(len(values), np.int32)
+        long = sizes > 2 * self.part
+        for start, size in zip(starts[long].tolist(), sizes[long].tolist()):
+            latest[start : start + size] = self._read_long(values[start : start + size])
+        self._read_all(values, starts[~long], sizes[~long], latest)
+        found = np.full(len(values), -1, np.int32)
+        starts = starts[sizes > 0]
+        at = starts + sizes[sizes > 0] - 1
+        while len(at):
+            found[at] = latest[at]
+            at = at - self.lengths[latest[at]]
+            left = at >= starts
+            at, starts = at[left], starts[left]
+        return found
+
+    def _read_long(self, values: np.ndarray) -> np.ndarray:
+        """The token emitted after each byte of a long piece, read in overlapping parts at once.
+
+        What comes next depends on the tokens emitted over the length of the longest token only.
+        So where two parts agree for that long, the later one goes on as the whole piece would.
+        """
+        part = self.part
+        starts = np.arange(0, len(values) - part, part)
+        parts = np.concatenate([values[start : start + 2 * part] for start in starts])
+        sizes = np.minimum(2 * part, len(values) - starts)
+        latest = np.zeros(len(parts), np.int32)
+        self._read_all(parts, 2 * starts, sizes, latest)
+        shared = np.arange(part // 2, part)
+        if (latest[2 * starts[:-1, None] + part + shared] == latest[2 * starts[1:, None] + shared]).all():
+            return np.concatenate([latest[:part], *[latest[2 * start + part : 2 * start + 2 * part] for start in starts]])
+        latest = np.zeros(len(values), np.int32)
+        self._read_all(values, np.array([0]), np.array([len(values)]), latest)
+        return latest
+
+    def _read_all(self, values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, latest: np.ndarray) -> None:
+        # Longest first, so that those with bytes left always stand in front. As many at once
+        # as leave room for one new state each.
+        order = np.argsort(-sizes, kind="stable")
+        room = (self.max_states - 1) // 2
+        for first in range(0, len(order), room):
+            group = order[first : first + room]
+            self._read(values, starts[group], sizes[group], latest)
+
+    def _read(self, values: np.ndarray, at: np.ndarray, sizes: np.ndarray, latest: np.ndarray) -> None:
+        """Read pieces from the start state, noting the token emitted after each byte."""
+        state = np.zeros(len(at), np.int64)
+        for step in range(sizes[0]):
+            count = np.searchsorted(-sizes, -step)
+            place = at[:count] + step
+            state = self._next(state[:count], values[place])
+            latest[place] = self.emits[state]
+
+    def _next(self, state: np.ndarray, byte: np.ndarray) -> np.ndarray:
         move = state << 8 | byte
-        self.moves[move] = number
-        if shared:
-            self.emits[move] = _pack(latest[2][:shared])
+        after = self.moves[move]
+        new = np.flatnonzero(after == 0)
+        if len(new):
+            if len(self.states) + len(new) > self.max_states:
+                new, move = slice(None), self._keep_only(state) << 8 | byte
+            made, which = np.unique(move[new], return_inverse=True)
+            after[new] = self._advance(made)[which]
+        return after.astype(np.int64)
+
+    def _keep_only(self, state: np.ndarray) -> np.ndarray:
+        """Drop all other states and all transitions; returns the new numbers of these."""
+        used, which = np.unique(state, return_inverse=True)
+        kept = [(self.states[number], self.emits[number]) for number in used]
+        self._reset()
+        return np.array([self._number(*one) for one in kept])[which]
 
-    @staticmethod
-    def _shared(paths: list[tuple[int, ...]]) -> int:
-        """Length of the longest start that all paths have."""
-        low, high = min(paths), max(paths)
-        for i, token in enumerate(low):
-            if token != high[i]:
-                return i
-        return len(low)
-
-    def _split(self, token: int) -> tuple[int, int] | None:
-        """The two tokens whose merge makes ``token``; None for a single byte."""
-        if token not in self.halves:
-            data = self.tokens[token]
-            parts = [data[i : i + 1] for i in range(len(data))]
-            while len(parts) > 2:
-                at = min(
-                    range(len(parts) - 1),
-                    key=lambda i: self.ranks.get(parts[i] + parts[i + 1], NEVER),
-                )
-                parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            known = len(parts) == 2 and all(part in self.ranks for part in parts)
-            self.halves[token] = tuple(self.ranks[part] for part in parts) if known else None
-        return self.halves[token]
-
-    def _edge(self, token: int, side: int) -> list[tuple[bytes, int]]:
-        """Parts that stood at one end of ``token``, each with the rank that merged it away."""
-        parts = self.edges.get(token << 1 | side)
-        if parts is None:
-            parts = self.edges[token << 1 | side] = []
-            halves, merged_at = (token, token), NEVER
-            while halves is not None:
-                part = halves[side]
-                parts.append((self.tokens[part], merged_at))
-                halves, merged_at = self._split(part), part
-        return parts
-
-    def _may_follow(self, left: int, right: int) -> bool:
-        """Whether merging leaves a border between the two tokens.
+    def _number(self, prefixes: bytes, token: int) -> int:
+        number = self.numbers.get(prefixes)
+        if number is None:
+            number = self.numbers[prefixes] = len(self.states)
+            self.states.append(prefixes)
+            self.emits[number] = token
+        return number
+
+    def _advance(self, moves: np.ndarray) -> np.ndarray:
+        """Make the transitions of distinct ``moves`` (state * 256 + byte); returns their ends."""
+        states = [self.states[number] for number in (moves >> 8).tolist()]
+        node, last = np.frombuffer(b"".join(states), np.int32).reshape(-1, 2).T.astype(np.int64)
+        owner = np.repeat(np.arange(len(moves)), [len(prefixes) // 8 for prefixes in states])
+        node = self.children.get(node << 8 | moves[owner] & 255, 0)
+        going = node > 0
+        owner, node, last = owner[going], node[going], last[going]
+        ends = np.flatnonzero(self.token_at[node] >= 0)
+        ends = ends[self._may_follow(last[ends], self.token_at[node[ends]])]
+        latest = np.full(len(moves), -1)
+        # The longest token comes first, and of several values the last one written stays.
+        latest[owner[ends[::-1]]] = self.token_at[node[ends[::-1]]]
+        if latest.min() < 0:
+            raise ValueError(f"the vocabulary has no token for byte {moves[latest.argmin()] & 255}")
+        live = self.has_more[node]
+        owner = np.concatenate([owner[live], np.arange(len(moves))])
+        prefixes = np.zeros((len(owner), 2), np.int32)
+        prefixes[: -len(moves), 0] = node[live]
+        prefixes[:, 1] = np.concatenate([last[live], latest])
+        packed = prefixes[np.argsort(owner, kind="stable")].tobytes()
+        bounds = pairwise([0, *(8 * np.cumsum(np.bincount(owner))).tolist()])
+        after = np.array([
+            self._number(packed[start:end], token) for (start, end), token in zip(bounds, latest.tolist())
+        ])
+        self.moves[moves] = after
+        return after
+
+    def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging leaves a border between two tokens; always after no token (-1).
 
         It doesn't if a part at the end of the left one and a part at the start of the right
         one existed at the same time and their own merge ranks before those that took them.
-        Of equal ranks the leftmost merge comes first.
+        Of equal ranks the leftmost merge comes first. Such parts are met by undoing the merges
+        of both tokens, the latest first.
         """
-        if left < 0:
-            return True
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= MAX_PAIRS:
-                self.pairs.clear()
-            known = self.pairs[left, right] = not self._merge_across(left, right)
-        return known
-
-    def _merge_across(self, left: int, right: int) -> bool:
-        rights, rank_of = self._edge(right, 0), self.ranks.get
-        for left_part, left_end in self._edge(left, 1):
-            for right_part, right_end in rights:
-                rank = rank_of(left_part + right_part, NEVER)
-                if rank < left_end and rank <= right_end:
-                    return True
-        return False
+        follows = np.ones(len(left), bool)
+        at = np.flatnonzero(left >= 0)
+        left, right = left[at], right[at]
+        self._split_all(np.concatenate([left, right]))
+        left_end, right_end = np.full(len(at), NEVER), np.full(len(at), NEVER)
+        while len(at):
+            rank = self.merges.get(left << 32 | right, NEVER)
+            crossed = (rank < left_end) & (rank <= right_end)
+            follows[at[crossed]] = False
+            left_rank, right_rank = self.merged_at[left], self.merged_at[right]
+            on = ~crossed & (np.maximum(left_rank, right_rank) >= 0)
+            undo = left_rank > right_rank
+            left_end, right_end = np.where(undo, left_rank, left_end)[on], np.where(undo, right_end, right_rank)[on]
+            left, right = np.where(undo, self.halves[left, 1], left)[on], np.where(undo, right, self.halves[right, 0])[on]
+            at = at[on]
+        return follows
+
+    def _split_all(self, tokens: np.ndarray) -> None:
+        """Find the halves of these tokens, of their halves, and so on."""
+        todo = np.unique(tokens[self.merged_at[tokens] == UNKNOWN]).tolist()
+        while todo:
+            token = todo.pop()
+            if self.merged_at[token] == UNKNOWN:
+                halves = self._split(token)
+                self.merged_at[token] = token if halves else -1
+                if halves:
+                    self.halves[token] = halves
+                    todo.extend(halves)
+
+    def _split(self, token: int) -> tuple[int, ...] | None:
+        """The two tokens whose merge makes ``token``; None for a single byte."""
+        data = self.tokens[token]
+        parts = [data[i : i + 1] for i in range(len(data))]
+        while len(parts) > 2:
+            at = min(
+                range(len(parts) - 1),
+                key=lambda i: self.ranks.get(parts[i] + parts[i + 1], NEVER),
+            )
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        known = len(parts) == 2 and all(part in self.ranks for part in parts)
+        return tuple(self.ranks[part] for part in parts) if known else None
 
 
-def _freeze(prefixes: tuple) -> bytes:
-    """Bytes of a state's live prefixes; equal ones give equal bytes in this format version."""
-    return marshal.dumps(prefixes, 2)
+class _SortedMap:
+    """Whole numbers by whole number, looked up many at a time."""
 
+    def __init__(self, items: dict[int, int]):
+        keys = np.fromiter(items, np.int64, len(items))
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.values = np.fromiter(items.values(), np.int64, len(items))[order]
 
-def _pack(tokens: tuple[int, ...]) -> bytes:
-    return struct.pack(f"<{len(tokens)}I", *tokens)
+    def get(self, keys: np.ndarray, default: int) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.values[at], default)
 
 
 class TextEncoder:
     """Encodes texts run by run, a run reaching from one free space to the next.
 
-    A piece never crosses a free space and runs repeat, so the ids of each are remembered. A new
-    run is split into pieces, and the transducer encodes each new piece.
+    A piece never crosses a free space and runs repeat, so each distinct run of the texts that
+    are encoded together is split into pieces and read by the transducer once.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.first = Memo(self._encode_run)
-        self.later = Memo(lambda run: self._encode_run(" " + run))
         self.transducer = MergeTransducer(ranks)
         self.pieces = regex.compile(pattern).findall
-        self.piece_ids = Memo(lambda piece: self.transducer.encode(piece.encode("utf-8")))
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of ``text`` as little-endian 32-bit integers; none for null."""
-        if not text:
-            return b""
-        runs = _FREE_SPACE.split(text) if _BOUND_SPACE.search(text) else text.split(" ")
-        head = self.first[runs[0]]
-        return head + b"".join(map(self.later.__getitem__, runs[1:]))
-
-    def _encode_run(self, run: str) -> bytes:
-        pieces = self.pieces(run)
-        if len(pieces) == 1:
-            return self.transducer.encode(run.encode("utf-8"))
-        # A word before a comma is also a run of its own, so it is remembered as that only.
-        head = pieces[0]
-        known = self.later[head[1:]] if head[0] == " " and head[1:2].isalnum() else self.piece_ids[head]
-        return known + b"".join(map(self.piece_ids.__getitem__, pieces[1:]))
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """Token ids of each text, as ``encode`` gives them."""
+        split = [
+            _FREE_SPACE.split(text) if _BOUND_SPACE.search(text) else text.split(" ")
+            for text in (text or "" for text in texts)
+        ]
+        # Only the first run of a text has no space before it.
+        first = [runs.pop(0) for runs in split]
+        later = list(set().union(*split))
+        ids = self._encode_runs(first, later)
+        known = dict(zip(later, ids[len(first) :]))
+        return [head + b"".join(map(known.__getitem__, runs)) for head, runs in zip(ids, split)]
+
+    def _encode_runs(self, first: list[str], later: list[str]) -> list[bytes]:
+        spaced = " ".join(["", *later])
+        pieces = [*chain.from_iterable(map(self.pieces, first)), *self.pieces(spaced)]
+        data = ("".join(first) + spaced).encode()
+        # Where each character starts in the bytes, and the end.
+        places = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80), len(data))
+        found = self.transducer.encode_pieces(data, np.diff(places[_ends(pieces)]))
+        ends = _ends(first + later)
+        ends[len(first) + 1 :] += np.arange(1, len(later) + 1)
+        ids = found[found >= 0].astype("<u4").tobytes()
+        counts = np.append(0, np.cumsum(found >= 0))[places[ends]]
+        return [ids[start:end] for start, end in pairwise((4 * counts).tolist())]
+
+
+def _ends(texts: list[str]) -> np.ndarray:
+    """0, and where each text ends when they stand one after the other."""
+    return np.append(0, np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts))))
 
 
 class StreamingDecoder:
@@ -291,6 +382,19 @@ def read_vocabulary(spark: SparkSession, path: str | None = None):
         return spark.sparkContext.broadcast(file.read())
 
 
+def _groups(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """Texts in order, in groups that end once they hold ``CHARS_AT_ONCE`` characters."""
+    group, held = [], 0
+    for text in texts:
+        group.append(text)
+        held += len(text or "")
+        if held >= CHARS_AT_ONCE:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
 def encode_texts(text: Column, vocabulary) -> Column:
     """``token_ids`` of a text column, as little-endian unsigned 32-bit integers in one binary,
     and ``decoded``, the text that they give when read in chunks.
@@ -303,12 +407,9 @@ def encode_texts(text: Column, vocabulary) -> Column:
         ranks = parse_ranks(vocabulary.value)
         encoder, tokens = TextEncoder(ranks), _token_list(ranks)
         for batch in batches:
-            for start in range(0, len(batch), ROWS_AT_ONCE):
-                ids = [encoder.encode(one) for one in batch[start : start + ROWS_AT_ONCE]]
+            for texts in _groups(batch):
+                ids = encoder.encode_all(texts)
                 yield pd.DataFrame({"token_ids": ids, "decoded": [decode_ids(one, tokens) for one in ids]})
-        # The encoder's tables refer to each other, so only a collection frees them at once.
-        del encoder
-        gc.collect()
 
     return encode(text)
 
