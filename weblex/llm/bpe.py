@@ -28,10 +28,10 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
-# A state takes 1 KB for its transitions.
+# A state takes 4 bytes for each different byte that texts hold.
 MAX_STATES = 200_000
 # Characters of texts encoded together, and ids decoded at a time.
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 1_500_000
 IDS_AT_ONCE = 4096
 NEVER = 1 << 40
 UNKNOWN = -2
@@ -97,8 +97,10 @@ class MergeTransducer:
         start = np.array([0, -1], np.int32).tobytes()
         self.states = [start]
         self.numbers = {start: 0}
-        # By state * 256 + byte: the next state, 0 if not made yet. By state: the token emitted.
-        self.moves = np.zeros(self.max_states << 8, np.int32)
+        # By byte * max_states + state: the next state, 0 if not made yet. Bytes that never occur
+        # leave their part of the table untouched, which then takes no memory.
+        self.moves = np.zeros(self.max_states * 256, np.int32)
+        # By state: the token emitted.
         self.emits = np.zeros(self.max_states, np.int32)
 
     def encode(self, piece: bytes) -> bytes:
@@ -166,12 +168,13 @@ class MergeTransducer:
             latest[place] = self.emits[state]
 
     def _next(self, state: np.ndarray, byte: np.ndarray) -> np.ndarray:
-        move = state << 8 | byte
+        row = byte.astype(np.int64) * self.max_states
+        move = row + state
         after = self.moves[move]
         new = np.flatnonzero(after == 0)
         if len(new):
             if len(self.states) + len(new) > self.max_states:
-                new, move = slice(None), self._keep_only(state) << 8 | byte
+                new, move = slice(None), row + self._keep_only(state)
             made, which = np.unique(move[new], return_inverse=True)
             after[new] = self._advance(made)[which]
         return after.astype(np.int64)
@@ -192,11 +195,12 @@ class MergeTransducer:
         return number
 
     def _advance(self, moves: np.ndarray) -> np.ndarray:
-        """Make the transitions of distinct ``moves`` (state * 256 + byte); returns their ends."""
-        states = [self.states[number] for number in (moves >> 8).tolist()]
+        """Make the transitions of distinct ``moves`` (byte * max_states + state); returns their ends."""
+        byte, state = np.divmod(moves, self.max_states)
+        states = [self.states[number] for number in state.tolist()]
         node, last = np.frombuffer(b"".join(states), np.int32).reshape(-1, 2).T.astype(np.int64)
         owner = np.repeat(np.arange(len(moves)), [len(prefixes) // 8 for prefixes in states])
-        node = self.children.get(node << 8 | moves[owner] & 255, 0)
+        node = self.children.get(node << 8 | byte[owner], 0)
         going = node > 0
         owner, node, last = owner[going], node[going], last[going]
         ends = np.flatnonzero(self.token_at[node] >= 0)
@@ -205,7 +209,7 @@ class MergeTransducer:
         # The longest token comes first, and of several values the last one written stays.
         latest[owner[ends[::-1]]] = self.token_at[node[ends[::-1]]]
         if latest.min() < 0:
-            raise ValueError(f"the vocabulary has no token for byte {moves[latest.argmin()] & 255}")
+            raise ValueError(f"the vocabulary has no token for byte {byte[latest.argmin()]}")
         live = self.has_more[node]
         owner = np.concatenate([owner[live], np.arange(len(moves))])
         prefixes = np.zeros((len(owner), 2), np.int32)
