@@ -218,6 +218,20 @@ def test_near_copies_are_alike_in_any_script_and_without_anchors(spark):
     assert len(a & b) > 0.7 * len(a | b)
 
 
+def test_unspaced_characters_are_words_and_lie_in_the_range_looked_up_first(spark):
+    assert spotsigs.UNSPACED.startswith(r"[\x{E00}-\x{10FFFF}&&")
+    below = "".join(map(chr, range(1, 0xE00)))
+    # Made-up text: Thai, Han (one from a supplementary plane) and Hiragana among Latin and Cyrillic.
+    mixed = "Ab\u0e01\u0e02 \u044f\u4e00\U00020000c\u3042 \u2019 d"
+    rows = spark.createDataFrame([(below,), (mixed,), (None,), ("",)], "text string")
+    found = rows.select(
+        F.col("text").rlike(spotsigs.UNSPACED_SCRIPTS), spotsigs.split_words(F.col("text"))
+    ).collect()
+    assert found[0][0] is False
+    assert found[1][1] == ["ab", "\u0e01", "\u0e02", "\u044f", "\u4e00", "\U00020000", "c", "\u3042", "d"]
+    assert found[2][1] == found[3][1] == [""]
+
+
 def test_captures_meet_the_entries_of_their_day(spark):
     day = datetime.date
     entries = [

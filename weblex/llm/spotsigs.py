Test a character's range before its script when cutting words (op3_spot_signatures)

Symptom: op3_spot_signatures spends most of its CPU time on cutting texts into words.
Evidence: On 51,282 documents in a local session, the search for scripts without spaces took 8.6 s and cutting words 18.3 s, against 3.6 s for the split alone. The search looked up each character's script once for every script in the pattern.
Fix: The pattern first tests whether a character lies above U+0E00, where all those scripts are. Words stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1982 -> 887 s, shuffle 1.26 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 49 -> 23 s, peak JVM execution memory of a task 204 -> 204 MB; at 6 GB of input CPU 14700 -> 6589 s, shuffle 12.08 -> 13.76 GB, spill 0.00 -> 0.00 GB, read 18.25 -> 18.25 GB, longest task 89 -> 57 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 0.6 GB of input CPU 794 -> 506 s, shuffle 0.46 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -19,7 +19,9 @@ CHAIN = 2
 # Words after an anchor among which its chain is looked for.
 REACH = 8
 # Characters of scripts without spaces between words; each counts as a word.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+UNSPACED_SCRIPTS = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+# All of them lie above U+0E00. Looking up a character's script is slow, so the range comes first.
+UNSPACED = rf"[\x{{E00}}-\x{{10FFFF}}&&{UNSPACED_SCRIPTS}]"
 
 
 def once(value: Column) -> Column:
