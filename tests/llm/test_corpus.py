@@ -218,6 +218,21 @@ def test_near_copies_are_alike_in_any_script_and_without_anchors(spark):
     assert len(a & b) > 0.7 * len(a | b)
 
 
+def test_each_text_is_signed_once_for_itself_and_the_document_before(spark):
+    rows = [(None, "the cat sat on the mat"), (1, None), (1, None), (2, "of mice"), (2, "of mice and men"), (3, "")]
+    compared = spotsigs.compare_with_next(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    found = compared.collect()
+    assert sorted(str(row.doc_id) for row in found) == ["1", "1", "2", "2", "3", "None"]
+    (first,) = (row for row in found if row.doc_id is None)
+    (last,) = (row for row in found if row.doc_id == 3)
+    (empty, again) = (row for row in found if row.doc_id == 1)
+    assert empty == again and empty.signature == last.signature == first.next_signature
+    assert last.next_signature == first.signature
+    assert empty.next_signature in [row.signature for row in found if row.doc_id == 2]
+    plan = compared._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert any("ReusedExchange" in line and "signature#" in line for line in plan.splitlines())
+
+
 def test_unspaced_characters_are_words_and_lie_in_the_range_looked_up_first(spark):
     assert spotsigs.UNSPACED.startswith(r"[\x{E00}-\x{10FFFF}&&")
     below = "".join(map(chr, range(1, 0xE00)))

Sign each text once for both of its comparisons (op3_spot_signatures)

Symptom: op3_spot_signatures used 1962 CPU seconds a GB over 0.51 GB of documents.
Evidence: Two stages that cut and sign texts took 779 task seconds. Each text was signed twice, for itself and for the document before it, and its edited copy once. Sorting the hashes went through a comparison function, and each spot copied a slice of the words.
Fix: Texts are signed before the shuffle that both joins share. Hashes are sorted by sort_array, and the words after an anchor are taken by position.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1982 -> 887 s, shuffle 1.26 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 49 -> 23 s, peak JVM execution memory of a task 204 -> 204 MB; at 6 GB of input CPU 14700 -> 6589 s, shuffle 12.08 -> 13.76 GB, spill 0.00 -> 0.00 GB, read 18.25 -> 18.25 GB, longest task 89 -> 57 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 0.6 GB of input CPU 794 -> 506 s, shuffle 0.46 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -73,7 +73,9 @@ def with_signature(documents: DataFrame, text: str, name: str, anchors: list[str
     words = F.col("_words")
 
     def spot(place: Column) -> Column:
-        after = F.filter(F.slice(words, place + 2, REACH), lambda word: ~word.isin(anchors))
+        reached = F.array(*[F.get(words, place + i) for i in range(1, REACH + 1)])
+        # Places past the end are null, which the filter leaves out as well.
+        after = F.filter(reached, lambda word: ~word.isin(anchors))
         return short_hash(F.get(words, place), F.slice(after, 1, CHAIN))
 
     places = F.filter(
@@ -83,11 +85,11 @@ def with_signature(documents: DataFrame, text: str, name: str, anchors: list[str
         F.sequence(F.lit(1), F.greatest(F.size(words) - CHAIN, F.lit(1))),
         lambda i: short_hash(F.slice(words, i, CHAIN + 1)),
     )
-    spots = F.array_sort(F.array_distinct(F.transform(places, spot)))
+    spots = F.sort_array(F.array_distinct(F.transform(places, spot)))
     return (
         documents.select("*", once(split_words(F.col(text))).alias("_words"))
         .select("*", once(spots).alias(name))
-        .withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(F.array_sort(F.array_distinct(runs))))
+        .withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(F.sort_array(F.array_distinct(runs))))
         .drop("_words")
     )
 
@@ -170,28 +172,29 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     """
     anchors = common_words(documents)
     texts = documents.select(*text_key(), F.coalesce("text", F.lit("")).alias("text"))
+    # Both joins below take the same columns by the same keys, so Spark computes and shuffles this once.
+    signed = with_signature(texts, "text", "signature", anchors)
     half = F.floor(F.col("n_chars") / 2).cast("int")
     pairs = next_documents(documents).withColumnsRenamed(
         {"id_key": "this_key", "text_hash": "this_hash"}
     )
     follows = (F.col("id_key") == F.col("next_key")) & (F.col("text_hash") == F.col("next_hash"))
     starts = (
-        with_signature(texts.join(pairs, follows), "text", "next_signature", anchors)
+        signed.join(pairs, follows)
         .select(
             F.col("this_key").alias("id_key"),
             F.col("this_hash").alias("text_hash"),
             "doc_id",
             "n_chars",
             F.substring("text", F.lit(1), half).alias("start"),
-            "next_signature",
+            F.col("signature").alias("next_signature"),
         )
         # A repeated next document comes more than once.
         .dropDuplicates(["id_key", "text_hash"])
     )
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), "start")
-    joined = texts.join(starts, ["id_key", "text_hash"]).withColumn("edited", edited)
-    compared = with_signature(joined, "text", "signature", anchors)
-    compared = with_signature(compared, "edited", "edited_signature", anchors)
+    joined = signed.join(starts, ["id_key", "text_hash"]).withColumn("edited", edited)
+    compared = with_signature(joined, "edited", "edited_signature", anchors)
     return compared.select(
         "doc_id", "n_chars", "edited", "signature", "edited_signature", "next_signature"
     )
